@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from selftrace.operators.load import upsert
-from selftrace.session import warehouse_dir, work_dir
+from selftrace.session import materialize, warehouse_dir
 from selftrace.sources.store import VersionedTable
 from selftrace.sources.tables import read_table
 
@@ -14,12 +14,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{warehouse_dir(spark, data_dir)}/{name}")
 

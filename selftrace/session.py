@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -70,3 +70,9 @@ def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the working folder for one run of one job."""
     return f"{work_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there (cuts lineage)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
