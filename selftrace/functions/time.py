@@ -32,23 +32,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _offset_text(text: Column) -> tuple[Column, Column]:
-    """Split a trailing zone token off ``text``; return (wall-clock text, ±hh:mm)."""
-    numeric = r"\s*([+-])(\d{2}):?(\d{2})$"
-    named = r"\s*(Z|GMT|UTC|BST)$"
-    has_numeric = text.rlike(numeric)
-    has_named = text.rlike(named)
-    token = F.regexp_extract(text, named, 1)
-    named_offset = F.coalesce(*[F.when(token == k, F.lit(v)) for k, v in ZONE_OFFSETS.items()])
-    offset = (
-        F.when(has_numeric, F.concat(F.regexp_extract(text, numeric, 1), F.regexp_extract(text, numeric, 2),
-                                     F.lit(":"), F.regexp_extract(text, numeric, 3)))
-        .when(has_named, named_offset)
-        .otherwise(F.lit("+00:00"))
-    )
-    wall = F.when(has_numeric, F.regexp_replace(text, numeric, "")).when(
-        has_named, F.regexp_replace(text, named, "")).otherwise(text)
-    return F.trim(wall), offset
+# Wall-clock text, then an optional trailing zone token.
+_ZONE_SPLIT = r"^(.*?)\s*(Z|GMT|UTC|BST|[+-]\d{2}:?\d{2})?$"
+
+
+def _stamped_text(c) -> Column:
+    """``<wall clock> <+hh:mm>``: the text with its zone token mapped to an explicit offset."""
+    text = F.trim(F.regexp_replace(_col(c), _NARROW_NBSP, " "))
+    wall = F.regexp_extract(text, _ZONE_SPLIT, 1)
+    zone = F.regexp_extract(text, _ZONE_SPLIT, 2)
+    named = F.coalesce(*[F.when(zone == k, F.lit(v)) for k, v in ZONE_OFFSETS.items()])
+    numeric = F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, -2, 2))
+    offset = F.when(zone == "", F.lit("+00:00")).otherwise(F.coalesce(named, numeric))
+    return F.concat(wall, F.lit(" "), offset)
 
 
 def parse_timestamp(c) -> Column:
@@ -56,12 +52,13 @@ def parse_timestamp(c) -> Column:
 
     A trailing ``Z``/``GMT``/``UTC`` means +00:00, ``BST`` +01:00, ``+hhmm`` or
     ``+hh:mm`` that offset (minutes honoured); no token means UTC.  U+202F counts
-    as a space.  Texts that fit no layout give NULL.
+    as a space.  Texts that fit no layout give NULL.  The normalised text is bound
+    once (through a one-element array) so the layouts do not each re-derive it.
     """
-    text = F.trim(F.regexp_replace(_col(c), _NARROW_NBSP, " "))
-    wall, offset = _offset_text(text)
-    stamped = F.concat(wall, F.lit(" "), offset)
-    parsed = F.coalesce(*[F.try_to_timestamp(stamped, F.lit(f"{layout} XXX")) for layout in TIMESTAMP_LAYOUTS])
+    def try_layouts(stamped: Column) -> Column:
+        return F.coalesce(*[F.try_to_timestamp(stamped, F.lit(f"{layout} XXX")) for layout in TIMESTAMP_LAYOUTS])
+
+    parsed = F.element_at(F.transform(F.array(_stamped_text(c)), try_layouts), 1)
     return F.date_trunc("second", parsed)
 
 
