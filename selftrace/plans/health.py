@@ -67,10 +67,19 @@ def enrich_samples(records: DataFrame) -> DataFrame:
 def best_source_samples(records: DataFrame, ranks: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Samples of rollup metrics, keeping per person, metric and day the best-ranked source."""
     enriched = enrich_samples(records).where(F.col("metric").isin(metrics or ROLLUP_METRICS))
+    return best_of(enriched, ranks)
+
+
+def best_of(enriched: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Best-source choice over samples that are already enriched."""
     partitioned = enriched.repartition(*ENTITY, "date")
     return select_priority_source(partitioned, ranks, [*ENTITY, "metric", "date"]).select(*ENRICHED_COLUMNS)
 
 
+def metric_facts_of(best: DataFrame) -> DataFrame:
+    return metric_facts(best, ENTITY)
+
+
 def health_facts(records: DataFrame, ranks: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     return metric_facts(best_source_samples(records, ranks, metrics), ENTITY)
 
