@@ -107,8 +107,10 @@ def load_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = video_plan.subscriptions_clean(read(spark, data_dir, "video_subscriptions"))
     history = video_plan.history_clean(read(spark, data_dir, "watch_history"))
     staged["video_timeline"] = (video_plan.timeline(history, likes, subs), ["person_id", "id"])
-    _, loaded_spend = _spend_views(spark, data_dir)
-    staged["spend"] = (loaded_spend, ["transaction_id"])
+    cleaned = spend_plan.clean_rows(read(spark, data_dir, "spending"))
+    staged["spend"] = (spend_plan.load_winners(cleaned).select(*spend_plan.LOAD_COLUMNS, "export_id", "row_no"),
+                       ["transaction_id"])
+    order = {"spend": ["export_id", "row_no"]}
 
     foreign = {"journal_tags": ("journal_mood", ["person_id", "date_time"]),
                "workout_metrics": ("workout_events", ["activity_id"])}
@@ -126,7 +128,7 @@ def load_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
             store = table(spark, data_dir, name)
             loaded[name] = store.read(store.write(accepted))
         else:
-            loaded[name] = publish(spark, data_dir, name, accepted, keys)
+            loaded[name] = publish(spark, data_dir, name, accepted, keys, order.get(name))
         counts = plan.reconcile({name: (staged_rows, loaded[name], keys)})
         mismatches = plan.sampled_mismatches(staged_rows, loaded[name], keys).count()
         reports.append(counts.withColumn("orphans", F.lit(orphans).cast("long"))
