@@ -19,9 +19,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
 
 
 def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, keys: list[str],
-            order: list[str] | None = None) -> DataFrame:
-    """Upsert ``df`` by ``keys`` into the warehouse table ``name`` and return the new version."""
+            order: list[str] | None = None, unique: bool = True) -> DataFrame:
+    """Upsert ``df`` by ``keys`` into the warehouse table ``name`` and return the new version.
+
+    ``unique`` says ``df`` already holds one row per key, as every table built by
+    an aggregate or a latest-per-key step does.
+    """
     store = table(spark, data_dir, name)
-    merged = upsert(store.read(), df, keys, order)
+    merged = upsert(store.read(), df, keys, order, batch_unique=unique)
     version = store.write(merged)
     return store.read(version)

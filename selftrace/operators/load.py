@@ -79,14 +79,22 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return best.select(*keys, *[F.col("_row").getField(c).alias(c) for c in others]).select(*df.columns)
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
+def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], order: list[str] | None = None,
+           batch_unique: bool = False) -> DataFrame:
     """Insert new keys, overwrite every column of existing ones (NULLs included); delete nothing.
 
     With ``order`` (columns stored in the table, such as an export id) the larger
     order wins, so reapplying an old batch changes nothing; equal order lets the batch
     win.  Without it the batch always wins.  Within the batch the largest order wins.
+    When the batch is known to hold one row per key and there is no order, the
+    table's other keys are kept with an anti-join and the batch is appended.
     """
     order = list(order or [])
+    if batch_unique and not order:
+        if target is None:
+            return batch
+        kept = target.join(batch.select(*keys), keys, "left_anti")
+        return kept.unionByName(batch.select(*target.columns))
     if target is None:
         return latest_per_key(batch, keys, order)
     combined = target.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(1)))

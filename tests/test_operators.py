@@ -175,6 +175,8 @@ def test_upsert_and_stats(spark):
     batch = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k int, v string")
     merged = sorted(tuple(r) for r in upsert(target, batch, ["k"]).collect())
     assert merged == [(1, "a"), (2, None), (3, "c"), (4, "d")]
+    unique = sorted(tuple(r) for r in upsert(target, batch, ["k"], batch_unique=True).collect())
+    assert unique == merged
     stats = upsert_stats(target, batch, ["k"], ["v"]).first()
     assert (stats.added, stats.updated, stats.unchanged) == (1, 1, 1)
 
