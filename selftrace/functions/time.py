@@ -32,6 +32,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The two ISO layouts (with 'T', optionally with a fraction) and the 24-hour layout,
+# once an explicit offset is appended; Spark's cast reads these without a formatter.
+_ISO_STAMPED = (r"^\d{4}-\d{1,2}-\d{1,2}(T\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?| \d{1,2}:\d{1,2}:\d{1,2})"
+                r" [+-]\d{2}:\d{2}$")
+
 # Wall-clock text, then an optional trailing zone token.
 _ZONE_SPLIT = r"^(.*?)\s*(Z|GMT|UTC|BST|[+-]\d{2}:?\d{2})?$"
 
@@ -56,21 +61,34 @@ def parse_timestamp(c) -> Column:
     once (through a one-element array) so the layouts do not each re-derive it.
     """
     def try_layouts(stamped: Column) -> Column:
-        return F.coalesce(*[F.try_to_timestamp(stamped, F.lit(f"{layout} XXX")) for layout in TIMESTAMP_LAYOUTS])
+        iso = F.when(stamped.rlike(_ISO_STAMPED), stamped.try_cast("timestamp"))
+        return F.coalesce(iso, *[F.try_to_timestamp(stamped, F.lit(f"{layout} XXX")) for layout in TIMESTAMP_LAYOUTS])
 
     parsed = F.element_at(F.transform(F.array(_stamped_text(c)), try_layouts), 1)
     return F.date_trunc("second", parsed)
 
 
+# Date, 24-hour time and a numeric offset: the health export layout (``yyyy-MM-dd HH:mm:ss
+# +hhmm``), unpadded fields and ``+hh:mm`` included.
+_OFFSET_LAYOUT = r"^\s*\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\s*[+-]\d{2}:?\d{2}\s*$"
+
+
 def parse_offset_timestamp(c) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss ±hhmm`` (the health export layout) to a UTC instant."""
-    text = F.regexp_replace(F.trim(_col(c)), r"([+-]\d{2}):(\d{2})$", "$1$2")
-    return F.try_to_timestamp(text, F.lit("y-M-d H:m:s Z"))
+    """Parse ``yyyy-MM-dd HH:mm:ss ±hhmm`` (the health export layout) to a UTC instant.
+
+    Text that has the layout is read by Spark's own string-to-timestamp cast, which
+    honours the written offset and needs no pattern formatter; impossible dates give
+    NULL, as does text without the layout.
+    """
+    text = _col(c)
+    return F.when(text.rlike(_OFFSET_LAYOUT), F.trim(text).try_cast("timestamp"))
 
 
 def wall_clock_date(c) -> Column:
     """Calendar date of a ``yyyy-MM-dd ...`` text as written, ignoring its offset."""
-    return F.try_to_date(F.regexp_extract(_col(c), r"^\s*(\d{4}-\d{1,2}-\d{1,2})", 1), "y-M-d")
+    text = _col(c)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}(\s|$)"),
+                  F.regexp_extract(text, r"^\s*(\S+)", 1).try_cast("date"))
 
 
 def wall_clock_hour(c) -> Column:
