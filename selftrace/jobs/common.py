@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from selftrace.operators.load import upsert
@@ -29,3 +33,17 @@ def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, keys:
     merged = upsert(store.read(), df, keys, order, batch_unique=unique)
     version = store.write(merged)
     return store.read(version)
+
+
+T = TypeVar("T")
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:
+    """Run independent Spark actions from a few driver threads so their jobs share the cluster.
+
+    Each task submits its own jobs; Spark schedules them side by side.  Results come
+    back keyed like ``tasks``; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}

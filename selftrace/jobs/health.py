@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selftrace.jobs.common import materialize, publish, read
+from selftrace.jobs.common import materialize, publish, read, run_concurrently
 from selftrace.operators.ranking import sample_per_group
 from selftrace.operators.rollup import value_counts
 from selftrace.plans import health as plan
@@ -116,8 +116,14 @@ def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts = materialize(_facts(spark, data_dir))
     tables = plan.health_tables(facts, read(spark, data_dir, "activity_summaries"))
-    report = []
-    for name, df in tables.items():
-        published = _publish(spark, data_dir, name, df)
-        report.append((name, published.count()))
-    return spark.createDataFrame(report, "table_name string, row_count bigint")
+
+    def load(name: str, df: DataFrame):
+        return lambda: _publish(spark, data_dir, name, df).count()
+
+    counts = run_concurrently({name: load(name, df) for name, df in tables.items()})
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days, samples and chosen days per person, metric and source."""
+    return plan.source_coverage(read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks"))

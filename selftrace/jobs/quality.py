@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selftrace.jobs import health as health_jobs
-from selftrace.jobs.common import publish, read, table
+from selftrace.jobs.common import publish, read, run_concurrently, table
 from selftrace.plans import daily as daily_plan
 from selftrace.plans import health as health_plan
 from selftrace.plans import journal as journal_plan
@@ -115,25 +113,38 @@ def load_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     foreign = {"journal_tags": ("journal_mood", ["person_id", "date_time"]),
                "workout_metrics": ("workout_events", ["activity_id"])}
     loaded: dict[str, DataFrame] = {}
-    reports = []
-    for name, (df, keys) in staged.items():
-        staged_rows = materialize(df)
-        if name in foreign:
-            parent, fk = foreign[name]
-            accepted = staged_rows.join(loaded[parent].select(*fk).distinct(), fk, "left_semi")
-            orphans = staged_rows.join(loaded[parent].select(*fk).distinct(), fk, "left_anti").count()
-        else:
-            accepted, orphans = staged_rows, 0
-        if name == "journal_tags":
-            store = table(spark, data_dir, name)
-            loaded[name] = store.read(store.write(accepted))
-        else:
-            loaded[name] = publish(spark, data_dir, name, accepted, keys, order.get(name))
-        counts = plan.reconcile({name: (staged_rows, loaded[name], keys)})
-        mismatches = plan.sampled_mismatches(staged_rows, loaded[name], keys).count()
-        reports.append(counts.withColumn("orphans", F.lit(orphans).cast("long"))
-                       .withColumn("sampled_mismatches", F.lit(mismatches).cast("long")))
-    return reduce(DataFrame.unionByName, reports)
+
+    def load(name: str):
+        df, keys = staged[name]
+
+        def run():
+            staged_rows = materialize(df)
+            if name in foreign:
+                parent, fk = foreign[name]
+                parents = loaded[parent].select(*fk).distinct()
+                accepted = staged_rows.join(parents, fk, "left_semi")
+                orphans = staged_rows.join(parents, fk, "left_anti").count()
+            else:
+                accepted, orphans = staged_rows, 0
+            if name == "journal_tags":
+                store = table(spark, data_dir, name)
+                result = store.read(store.write(accepted))
+            else:
+                result = publish(spark, data_dir, name, accepted, keys, order.get(name))
+            loaded[name] = result
+            counts = plan.reconcile({name: (staged_rows, result, keys)}).first()
+            mismatches = plan.sampled_mismatches(staged_rows, result, keys).count()
+            return (*counts, orphans, mismatches)
+
+        return run
+
+    parents_first = [n for n in staged if n not in foreign]
+    report = run_concurrently({n: load(n) for n in parents_first})
+    report.update(run_concurrently({n: load(n) for n in foreign}))
+    return spark.createDataFrame(
+        [report[n] for n in staged],
+        "table_name string, staged_rows bigint, loaded_rows bigint, missing bigint, extra bigint, changed bigint, "
+        "orphans bigint, sampled_mismatches bigint")
 
 
 def table_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:

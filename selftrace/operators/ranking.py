@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from selftrace.session import materialize
+
 BROADCAST_ROW_LIMIT = 100_000
 
 
@@ -73,7 +75,8 @@ def sample_per_group(df: DataFrame, group_col: str, n: int, seed: int = 42) -> D
     candidates = (keyed.join(sizes, group_col, "inner")
                   .where(unit <= F.col("_p")))
     order = Window.partitionBy(group_col).orderBy("_h", *hash_cols)
-    picked = candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n)
+    # The picks are small (about n per group) and used twice below; keep them once.
+    picked = materialize(candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n))
     got = picked.groupBy(group_col).agg(F.count(F.lit(1)).alias("_got"))
     short = sizes.join(got, group_col, "left").where(
         F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_size"), F.lit(n))).select(group_col)

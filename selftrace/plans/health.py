@@ -11,7 +11,7 @@ over their days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from selftrace.functions.numbers import to_number
@@ -181,3 +181,24 @@ def health_tables(facts: DataFrame, summaries: DataFrame) -> dict[str, DataFrame
 __all__ = ["METRICS", "HEALTH_TABLE_KEYS", "activity_summary", "best_source_samples", "daily_activity",
            "daily_table", "enrich_samples", "health_facts", "health_tables", "hourly_table", "metric_rollup",
            "mindful_totals", "sleep_bounds", "sleep_daily", "sleep_stage_hours", "sparse_rows_dropped"]
+
+
+def source_coverage(records: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per person, metric and source: days with samples, samples, and days it is the chosen source.
+
+    Shows how the source ranking plays out: which devices a person's days rely on and
+    how often a source's samples are discarded.  Unranked sources count their days
+    and samples but never win.  Samples are partitioned once by (person, date), which
+    serves both the per-day grouping and the per-day choice.
+    """
+    enriched = enrich_samples(records).where(F.col("metric").isin(ROLLUP_METRICS))
+    per_day = (enriched.repartition(*ENTITY, "date")
+               .groupBy(*ENTITY, "metric", "date", "source").agg(F.count(F.lit(1)).alias("n")))
+    ranked = per_day.join(ranks.select(F.col("source_name").alias("source"), "priority"), "source", "left")
+    best = F.min("priority").over(Window.partitionBy(*ENTITY, "metric", "date"))
+    flagged = ranked.withColumn("chosen", F.col("priority").isNotNull() & (F.col("priority") == best))
+    return flagged.groupBy(*ENTITY, "metric", "source").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("n").alias("samples"),
+        F.count_if("chosen").alias("chosen_days"),
+    )

@@ -193,3 +193,15 @@ FROM best WHERE metric IN ('BloodGlucose', 'HeartRate') GROUP BY person_id, metr
 UNION ALL
 SELECT person_id, metric, date, hour, 'sum' AS agg, sum(value) AS value
 FROM best WHERE metric IN ('LowHeartRateEvent', 'StepCount') GROUP BY person_id, metric, date, hour"""
+
+HEALTH_SOURCE_COVERAGE_SQL = f"""WITH {_ENRICHED.strip()},
+per_day AS (
+  SELECT person_id, metric, date, source, count(*) AS n FROM enriched WHERE metric IN ({_METRICS}) GROUP BY ALL
+),
+ranked AS (
+  SELECT p.*, r.priority, min(r.priority) OVER (PARTITION BY p.person_id, p.metric, p.date) AS best
+  FROM per_day p LEFT JOIN source_ranks r ON p.source = r.source_name
+)
+SELECT person_id, metric, source, count(*) AS days, sum(n) AS samples,
+       count(*) FILTER (WHERE priority IS NOT NULL AND priority = best) AS chosen_days
+FROM ranked GROUP BY ALL"""

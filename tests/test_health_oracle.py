@@ -25,6 +25,7 @@ CASES = [
     ("activity_summary", "HEALTH_ACTIVITY_SUMMARY_SQL"),
     ("metric_rollup", "HEALTH_METRIC_ROLLUP_SQL"),
     ("type_counts", "HEALTH_TYPE_COUNTS_SQL"),
+    ("source_coverage", "HEALTH_SOURCE_COVERAGE_SQL"),
 ]
 
 
