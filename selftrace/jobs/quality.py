@@ -49,14 +49,14 @@ def column_name_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spend_views(spark, data_dir):
-    cleaned = spend_plan.clean_rows(read(spark, data_dir, "spending"))
+    cleaned = materialize(spend_plan.clean_rows(read(spark, data_dir, "spending")))
     loaded = spend_plan.load_winners(cleaned).select(*spend_plan.LOAD_COLUMNS)
     return cleaned, loaded
 
 
 def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged against loaded rows for the workout events and the spending table."""
-    wide = workout_plan.wide_table(read(spark, data_dir, "workouts"))
+    wide = materialize(workout_plan.wide_table(read(spark, data_dir, "workouts")))
     events = workout_plan.events(wide).where(F.col("start_date").isNotNull())
     cleaned, loaded = _spend_views(spark, data_dir)
     return plan.reconcile({
@@ -75,7 +75,7 @@ def validation_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = health_jobs._facts(spark, data_dir)
+    facts = materialize(health_jobs._facts(spark, data_dir))
     mood = journal_plan.mood_table(journal_plan.entries(read(spark, data_dir, "journal_entries")))
     _, loaded = _spend_views(spark, data_dir)
     wide = workout_plan.wide_table(read(spark, data_dir, "workouts"))
@@ -101,9 +101,9 @@ def load_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = materialize(workout_plan.wide_table(read(spark, data_dir, "workouts")))
     staged["workout_events"] = (workout_plan.events(wide), ["activity_id"])
     staged["workout_metrics"] = (workout_plan.metrics(wide), ["activity_id"])
-    likes = video_plan.likes_clean(read(spark, data_dir, "video_likes"))
-    subs = video_plan.subscriptions_clean(read(spark, data_dir, "video_subscriptions"))
-    history = video_plan.history_clean(read(spark, data_dir, "watch_history"))
+    likes = materialize(video_plan.likes_clean(read(spark, data_dir, "video_likes")))
+    subs = materialize(video_plan.subscriptions_clean(read(spark, data_dir, "video_subscriptions")))
+    history = materialize(video_plan.history_clean(read(spark, data_dir, "watch_history")))
     staged["video_timeline"] = (video_plan.timeline(history, likes, subs), ["person_id", "id"])
     cleaned = spend_plan.clean_rows(read(spark, data_dir, "spending"))
     staged["spend"] = (spend_plan.load_winners(cleaned).select(*spend_plan.LOAD_COLUMNS, "export_id", "row_no"),

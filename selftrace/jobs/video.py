@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from selftrace.jobs.common import publish, read, table
 from selftrace.operators.ranking import order_timeline
 from selftrace.plans import video as plan
-from selftrace.session import run_dir
+from selftrace.session import materialize, run_dir
 from selftrace.sources.files import append_evolving, read_evolving
 
 
@@ -23,6 +23,17 @@ def _history(spark, data_dir) -> DataFrame:
     return plan.history_clean(read(spark, data_dir, "watch_history"))
 
 
+def _inputs(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean history, likes and subscriptions, each computed once and checkpointed.
+
+    The merge reads each of them several times (lookups, backfill, union); cutting
+    them to files keeps the HTML parse and the de-duplicating shuffles from running
+    once per use.
+    """
+    return (materialize(_history(spark, data_dir)), materialize(_likes(spark, data_dir)),
+            materialize(_subs(spark, data_dir)))
+
+
 def likes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean like activities, written as a table."""
     df = _likes(spark, data_dir)
@@ -58,11 +69,11 @@ def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.backfill_rows(_history(spark, data_dir), _likes(spark, data_dir), _subs(spark, data_dir))
+    return plan.backfill_rows(*_inputs(spark, data_dir))
 
 
 def _timeline(spark, data_dir) -> DataFrame:
-    return plan.timeline(_history(spark, data_dir), _likes(spark, data_dir), _subs(spark, data_dir))
+    return plan.timeline(*_inputs(spark, data_dir))
 
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:

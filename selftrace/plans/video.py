@@ -210,6 +210,8 @@ def timeline(history: DataFrame, likes: DataFrame, subscriptions: DataFrame) ->
     union = rows[0].select("person_id", *body)
     for part in rows[1:]:
         union = union.unionByName(part.select("person_id", *body))
+    union = (union.withColumn("content_id", nullif_empty(F.col("content_id")))
+             .withColumn("channel_id", nullif_empty(F.col("channel_id"))))
     keyed = union.withColumn("id", composite_key(F.col("activity_type"), format_iso_utc("published_at"),
                                                  F.col("content_id"), F.col("channel_id")))
     one = keyed.groupBy("person_id", "id").agg(F.max(F.struct(*body)).alias("_r"))
