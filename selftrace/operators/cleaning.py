@@ -115,3 +115,11 @@ def explode_delimited(df: DataFrame, col: str, sep: str, out_col: str | None = N
     pieces = F.when(F.col(col).isNotNull() & (F.col(col) != ""), F.split(F.col(col), re.escape(sep)))
     others = [c for c in df.columns if c != col]
     return df.select(*others, F.posexplode(pieces).alias(pos_col, out_col))
+
+
+def union_evolving(frames: list[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; a column missing from a frame is NULL there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -47,9 +47,35 @@ def conform_column(c: Column, rule: ColumnRule) -> Column:
     raise ValueError(f"unknown column kind {rule.kind!r}")
 
 
-def conform_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Pick the declared columns of ``spec`` and coerce each to its declared type."""
-    return df.select(*[conform_column(F.col(r.name), r).alias(r.name) for r in spec.columns])
+def fits_column(c: Column, rule: ColumnRule) -> Column:
+    """True when a value needs no clamping, truncation or failed cast to fit its column."""
+    if rule.kind == "decimal":
+        rounded = F.round(c.cast("double"), rule.scale)
+        return c.isNull() | (F.abs(rounded) <= F.lit(_decimal_bound(rule)))
+    if rule.kind == "unsigned":
+        rounded = F.round(c.cast("double"), 0)
+        top = float(rule.max_value if rule.max_value is not None else 2 ** 31 - 1)
+        return c.isNull() | ((rounded >= 0) & (rounded <= F.lit(top)))
+    if rule.kind == "text" and rule.length:
+        return c.isNull() | (F.length(c.cast("string")) <= rule.length)
+    return c.isNull() | conform_column(c, rule).isNotNull()
+
+
+def conform_to_schema(df: DataFrame, spec: TableSpec, mode: str = "coerce") -> DataFrame:
+    """Pick the declared columns of ``spec`` and coerce each to its declared type.
+
+    ``coerce`` rounds, clamps and truncates as a non-strict warehouse does.
+    ``reject`` coerces the same way but adds ``out_of_range``: the names of the
+    columns whose value did not fit, so such rows can be quarantined instead.
+    """
+    conformed = [conform_column(F.col(r.name), r).alias(r.name) for r in spec.columns]
+    if mode == "coerce":
+        return df.select(*conformed)
+    if mode != "reject":
+        raise ValueError(f"unknown mode {mode!r}")
+    misfits = F.filter(F.array(*[F.when(~fits_column(F.col(r.name), r), F.lit(r.name)) for r in spec.columns]),
+                       lambda x: x.isNotNull())
+    return df.select(*conformed, misfits.alias("out_of_range"))
 
 
 def split_rejects(df: DataFrame, not_null: list[str], failed_col: str = "failed") -> tuple[DataFrame, DataFrame]:

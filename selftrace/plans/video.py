@@ -26,7 +26,7 @@ from selftrace.functions.text import (
     strip_whitespace,
 )
 from selftrace.functions.time import format_iso_utc, parse_timestamp
-from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs
+from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs, union_evolving
 from selftrace.operators.rollup import value_counts
 
 WATCH_URL = "https://www.vidtube.example/watch?v="
@@ -239,4 +239,4 @@ def likes_flat(items: DataFrame, min_non_null: int = 5) -> DataFrame:
 
 def raw_union(likes_items: DataFrame, subscription_items: DataFrame) -> DataFrame:
     """Likes then subscriptions, flattened, aligned by name; absent columns are NULL."""
-    return flat_items(likes_items).unionByName(flat_items(subscription_items), allowMissingColumns=True)
+    return union_evolving([flat_items(likes_items), flat_items(subscription_items)])

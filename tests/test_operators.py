@@ -168,6 +168,8 @@ def test_conform_clamps_and_rounds(spark):
     out = conform_to_schema(spark.createDataFrame([row], schema), WORKOUT_METRICS_SPEC).first()
     assert out.max_heartrate == 255 and out.moving_time == Decimal("999.99") and out.suffer_score is None
     assert out.distance == Decimal("12.3")
+    flagged = conform_to_schema(spark.createDataFrame([row], schema), WORKOUT_METRICS_SPEC, mode="reject").first()
+    assert flagged.out_of_range == ["moving_time", "max_heartrate"]
 
 
 def test_upsert_and_stats(spark):
