@@ -15,10 +15,12 @@ from selftrace.sources.tables import read_table
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a landed source table of ``data_dir`` with its declared schema."""
     return read_table(spark, data_dir, name)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """The warehouse table ``name`` for the inputs in ``data_dir``."""
     return VersionedTable(spark, f"{warehouse_dir(spark, data_dir)}/{name}")
 
 

@@ -35,21 +35,25 @@ def sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walking_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means of the six walking measures per person (best source), written keyed by person and date."""
     return _publish(spark, data_dir, "health_walking_daily", plan.daily_table(_facts(spark, data_dir),
                                                                               "health_walking_daily"))
 
 
 def fitness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means of the six fitness measures per person (best source), written keyed by person and date."""
     return _publish(spark, data_dir, "health_fitness_daily", plan.daily_table(_facts(spark, data_dir),
                                                                               "health_fitness_daily"))
 
 
 def running_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means of the five running measures per person (best source), written keyed by person and date."""
     return _publish(spark, data_dir, "health_running_daily", plan.daily_table(_facts(spark, data_dir),
                                                                               "health_running_daily"))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily basal energy, flights, mindfulness and activity rings per person, written keyed by person and date."""
     df = plan.daily_activity(_facts(spark, data_dir), read(spark, data_dir, "activity_summaries"))
     return _publish(spark, data_dir, "health_daily_activity", df)
 
@@ -61,41 +65,50 @@ def steps_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heart_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean heart rate per person (best source of the day), written keyed by person, date and hour."""
     return _publish(spark, data_dir, "health_heart_rate_hourly", plan.hourly_table(_facts(spark, data_dir),
                                                                                    "health_heart_rate_hourly"))
 
 
 def blood_glucose_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean blood glucose per person (best source of the day), written keyed by person, date and hour."""
     return _publish(spark, data_dir, "health_blood_glucose_hourly",
                     plan.hourly_table(_facts(spark, data_dir), "health_blood_glucose_hourly"))
 
 
 def low_hr_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly count of low heart-rate events per person, written keyed by person, date and hour."""
     return _publish(spark, data_dir, "health_low_hr_hourly", plan.hourly_table(_facts(spark, data_dir),
                                                                                "health_low_hr_hourly"))
 
 
 def sleep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly sleep summary per person: bounds, time in bed, sleep, awake time and stage hours."""
     return _publish(spark, data_dir, "health_sleep_daily", plan.sleep_daily(_facts(spark, data_dir)))
 
 
 def sleep_stage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per sleep stage per person and day (a stage absent that day is NULL)."""
     return plan.sleep_stage_hours(_facts(spark, data_dir))
 
 
 def sleep_session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest start, latest end and their gap of each night's best-source sleep records."""
     return plan.sleep_bounds(_facts(spark, data_dir))
 
 
 def mindful_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mindful minutes and session count per person (no row for days without sessions)."""
     return plan.mindful_totals(_facts(spark, data_dir))
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed activity-ring figures, one row per person and day."""
     return plan.activity_summary(read(spark, data_dir, "activity_summaries"))
 
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All numeric rollups in one long table: person, metric, date, hour, aggregate and value."""
     return plan.metric_rollup(_facts(spark, data_dir))
 
 
@@ -105,6 +118,7 @@ def type_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int =
 
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per record type, to profile an export."""
     return value_counts(read(spark, data_dir, "health_records"), ["type"])
 
 

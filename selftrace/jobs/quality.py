@@ -19,6 +19,7 @@ from selftrace.sources.files import FORMATS, read_written, write_table
 
 
 def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and exact distinct natural ids of every raw source, to size loads and spot duplicates."""
     def r(name):
         return read(spark, data_dir, name)
 
@@ -35,6 +36,7 @@ def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct timestamp text of the sources parsed to UTC, with those that fit no layout flagged."""
     records = read(spark, data_dir, "health_records")
     return plan.timestamp_texts([
         records.select("startDate"), records.select("endDate"), records.select("creationDate"),
@@ -44,6 +46,7 @@ def timestamp_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_name_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and snake-case names of every column of the raw sources; a collision is an error."""
     names = ["health_records", "activity_summaries", "spending", "journal_entries", "workouts"]
     return plan.column_names(spark, {n: read(spark, data_dir, n) for n in names})
 
@@ -66,6 +69,7 @@ def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten distinct keys of the loaded workout events and spending table, for spot checks."""
     wide = workout_plan.wide_table(read(spark, data_dir, "workouts"))
     _, loaded = _spend_views(spark, data_dir)
     return plan.key_sample({
@@ -75,6 +79,7 @@ def validation_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person and day: steps, sleep, mood, spending and workouts."""
     facts = materialize(health_jobs._facts(spark, data_dir))
     mood = journal_plan.mood_table(journal_plan.entries(read(spark, data_dir, "journal_entries")))
     _, loaded = _spend_views(spark, data_dir)

@@ -24,6 +24,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending rows that break a NOT NULL rule, with the rules they break."""
     return plan.rejects(_clean(spark, data_dir))
 
 
@@ -43,18 +44,22 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export: transactions added, changed and left unchanged when exports apply in order."""
     return plan.upsert_counts(_clean(spark, data_dir))
 
 
 def export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export against the person's previous one: missing, extra and changed fields per key."""
     return plan.export_reconcile(_clean(spark, data_dir))
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean spending rows with every column filled."""
     return plan.complete_rows(_clean(spark, data_dir))
 
 
 def monthly_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per person and top category from the loaded transactions."""
     return plan.monthly_by_category(load(spark, data_dir))
 
 

@@ -42,33 +42,39 @@ def likes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriptions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean subscription activities, written as a table."""
     df = _subs(spark, data_dir)
     table(spark, data_dir, "video_subscriptions_clean").write(df)
     return df.select(*plan.SUB_COLUMNS)
 
 
 def history_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, dislikes, subscriptions, votes and saves from the history HTML, written as a table."""
     df = _history(spark, data_dir)
     table(spark, data_dir, "watch_history_clean").write(df)
     return df.select(*plan.HISTORY_COLUMNS)
 
 
 def history_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History entries per person and leading text, kept kinds and skipped ones alike."""
     return plan.history_type_counts(read(spark, data_dir, "watch_history"))
 
 
 def like_title_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History 'Liked' rows with the title of the person's first API like of the video."""
     df = plan.like_title_override(_history(spark, data_dir), _likes(spark, data_dir))
     return df.select("person_id", "doc_id", "activity_type", "published_at", "content_id", "content_title")
 
 
 def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows with the last like's description and the last subscription's channel details."""
     df = plan.lookup_enrich(_history(spark, data_dir), _likes(spark, data_dir), _subs(spark, data_dir))
     return df.select("person_id", "doc_id", "activity_type", "published_at", "content_id", "channel_title",
                      "content_desc", "channel_desc", "channel_thumbnail")
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API likes and subscriptions whose time the person's history lacks."""
     return plan.backfill_rows(*_inputs(spark, data_dir))
 
 
@@ -83,10 +89,12 @@ def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, dislikes, saves and first subscription per person and channel of the timeline."""
     return plan.channel_activity(_timeline(spark, data_dir))
 
 
 def likes_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw like items flattened to snake-case leaf columns, sparse rows dropped."""
     return plan.likes_flat(read(spark, data_dir, "video_likes"))
 
 
