@@ -3,7 +3,8 @@
 A late sample from a better source can replace a whole person-day, so results
 cannot be merged additively.  Each micro-batch lands its step samples, then
 recomputes every person-day it touches from all landed samples of that day, and
-replaces those days in the table: hours that vanish are deleted.
+replaces those days in the table: hours that vanish are deleted.  The table is
+bucketed by person and day, so a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -12,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selftrace.plans import health as plan
-from selftrace.sources.store import VersionedTable
+from selftrace.sources.store import BucketedTable
 from selftrace.sources.tables import SCHEMAS
-from selftrace.streaming.common import base_version, file_stream, run_batches
+from selftrace.streaming.common import file_stream, run_batches
 
 METRIC = "StepCount"
 DAY = ["person_id", "date"]
 
 
-def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target: VersionedTable):
+def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target: BucketedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
         steps = (plan.enrich_samples(batch).where(F.col("metric") == METRIC)
                  .withColumn("month", F.trunc("date", "month")))
@@ -33,11 +34,9 @@ def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target:
         touched = touched.drop("month")
         facts = plan.metric_facts_of(plan.best_of(day_rows, ranks))
         fresh = plan.hourly_table(facts, "health_steps_hourly")
-        base = base_version(target, batch_id)
-        current = target.read(base) if base is not None else None
-        kept = current.join(touched, DAY, "left_anti") if current is not None else None
-        result = fresh if kept is None else kept.unionByName(fresh)
-        target.write(result, version=batch_id + 1)
+        # Replace every touched person-day: hours that vanished are deleted.  A replay
+        # of this batch recomputes the same days from the same landed samples.
+        target.replace(fresh, touched)
 
     return handle
 
@@ -45,7 +44,7 @@ def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target:
 def stream_steps(spark: SparkSession, source: str, ranks: DataFrame, root: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything available; return the hourly step table."""
-    target = VersionedTable(spark, f"{root}/health_steps_hourly")
+    target = BucketedTable(spark, f"{root}/health_steps_hourly", DAY)
     stream = file_stream(spark, source, SCHEMAS["health_records"], max_files_per_trigger)
     run_batches(stream, batch_handler(spark, ranks, f"{root}/raw", target),
                 f"{root}/_checkpoint").awaitTermination()

@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from selftrace.operators.load import upsert
 from selftrace.plans import spend as plan
-from selftrace.sources.store import VersionedTable
+from selftrace.sources.store import BucketedTable, VersionedTable
 from selftrace.sources.tables import SCHEMAS
-from selftrace.streaming.common import base_version, file_stream, run_batches
+from selftrace.streaming.common import file_stream, run_batches
 
 STORED_COLUMNS = [*plan.LOAD_COLUMNS, "export_id", "row_no"]
 
 
-def batch_handler(target: VersionedTable, quarantine: VersionedTable):
-    """Upsert one batch of export rows; its rejected rows go to the quarantine."""
+def batch_handler(target: BucketedTable, quarantine: VersionedTable):
+    """Upsert one batch of export rows; its rejected rows go to the quarantine.
+
+    Only the buckets holding the batch's transactions are rewritten.  Stored rows
+    keep their export id and row number, so a replayed batch changes nothing.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = plan.clean_rows(batch)
         quarantine.write(plan.rejects(cleaned), version=batch_id + 1)
         winners = plan.load_winners(cleaned).select(*STORED_COLUMNS)
-        base = base_version(target, batch_id)
-        current = target.read(base) if base is not None else None
-        target.write(upsert(current, winners, ["transaction_id"], order=["export_id", "row_no"]),
-                     version=batch_id + 1)
+        target.upsert(winners, order=["export_id", "row_no"])
 
     return handle
 
@@ -35,7 +35,7 @@ def stream_upsert(spark: SparkSession, source: str, root: str, max_files_per_tri
     Rows keep their export id and row number, so an export applied again, or an
     older one applied after a newer, changes nothing.
     """
-    target = VersionedTable(spark, f"{root}/spend")
+    target = BucketedTable(spark, f"{root}/spend", ["transaction_id"])
     quarantine = VersionedTable(spark, f"{root}/spend_rejects")
     stream = file_stream(spark, source, SCHEMAS["spending"], max_files_per_trigger)
     run_batches(stream, batch_handler(target, quarantine), f"{root}/_checkpoint").awaitTermination()

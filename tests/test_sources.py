@@ -84,3 +84,38 @@ def test_versioned_table_never_overwrites_what_it_reads(spark, tmp_path):
     assert (v1, v2) == (1, 2)
     assert sorted(r.k for r in table.read().collect()) == [1, 2]
     assert sorted(r.k for r in table.read(v1).collect()) == [1]
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from selftrace.sources.store import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "b"), ["k"], buckets=4)
+    rows = spark.createDataFrame([(k, f"v{k}") for k in range(20)], "k int, v string")
+    table.replace(rows, rows.select("k"))
+    assert table.read().count() == 20
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "b").iterdir() if p.is_dir()}
+
+    one = spark.createDataFrame([(3, "new")], "k int, v string")
+    table.replace(one, one.select("k"))
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "b").iterdir() if p.is_dir()}
+    changed = [name for name in before if before[name] != after[name]]
+    assert len(changed) == 1
+    assert dict((r.k, r.v) for r in table.read().collect())[3] == "new"
+
+    # Clearing every key of one bucket leaves it empty: the keys must disappear.
+    bucket = table.read().withColumn("b", table.bucket_of()).where("k = 3").first().b
+    members = table.read().withColumn("b", table.bucket_of()).where(f"b = {bucket}").select("k")
+    member_keys = {r.k for r in members.collect()}
+    table.replace(spark.createDataFrame([], "k int, v string"), members)
+    left = {r.k for r in table.read().collect()}
+    assert not left & member_keys
+    assert len(left) == 20 - len(member_keys)
+
+
+def test_bucketed_upsert_keeps_the_larger_order(spark, tmp_path):
+    from selftrace.sources.store import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "u"), ["k"], buckets=3)
+    table.upsert(spark.createDataFrame([(1, "b", 2), (2, "x", 1)], "k int, v string, o int"), order=["o"])
+    table.upsert(spark.createDataFrame([(1, "a", 1), (3, "c", 1)], "k int, v string, o int"), order=["o"])
+    assert sorted(map(tuple, table.read().select("k", "v", "o").collect())) == [(1, "b", 2), (2, "x", 1), (3, "c", 1)]
