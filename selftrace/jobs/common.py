@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from selftrace.operators.load import upsert
 from selftrace.session import materialize, warehouse_dir
+
+__all__ = ["materialize", "publish", "read", "run_concurrently", "table"]
 from selftrace.sources.store import VersionedTable
 from selftrace.sources.tables import read_table
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from selftrace.jobs.common import materialize, publish, read, run_concurrently
 from selftrace.operators.ranking import sample_per_group
@@ -11,7 +10,8 @@ from selftrace.operators.rollup import value_counts
 from selftrace.plans import health as plan
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact per person, date, metric, hour and stage aggregate of the best-source samples."""
     return plan.health_facts(read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks"))
 
 
@@ -36,70 +36,70 @@ def sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walking_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means of the six walking measures per person (best source), written keyed by person and date."""
-    return _publish(spark, data_dir, "health_walking_daily", plan.daily_table(_facts(spark, data_dir),
+    return _publish(spark, data_dir, "health_walking_daily", plan.daily_table(metric_facts(spark, data_dir),
                                                                               "health_walking_daily"))
 
 
 def fitness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means of the six fitness measures per person (best source), written keyed by person and date."""
-    return _publish(spark, data_dir, "health_fitness_daily", plan.daily_table(_facts(spark, data_dir),
+    return _publish(spark, data_dir, "health_fitness_daily", plan.daily_table(metric_facts(spark, data_dir),
                                                                               "health_fitness_daily"))
 
 
 def running_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means of the five running measures per person (best source), written keyed by person and date."""
-    return _publish(spark, data_dir, "health_running_daily", plan.daily_table(_facts(spark, data_dir),
+    return _publish(spark, data_dir, "health_running_daily", plan.daily_table(metric_facts(spark, data_dir),
                                                                               "health_running_daily"))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily basal energy, flights, mindfulness and activity rings per person, written keyed by person and date."""
-    df = plan.daily_activity(_facts(spark, data_dir), read(spark, data_dir, "activity_summaries"))
+    df = plan.daily_activity(metric_facts(spark, data_dir), read(spark, data_dir, "activity_summaries"))
     return _publish(spark, data_dir, "health_daily_activity", df)
 
 
 def steps_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly step totals per person from the best source of each day."""
-    return _publish(spark, data_dir, "health_steps_hourly", plan.hourly_table(_facts(spark, data_dir),
+    return _publish(spark, data_dir, "health_steps_hourly", plan.hourly_table(metric_facts(spark, data_dir),
                                                                               "health_steps_hourly"))
 
 
 def heart_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean heart rate per person (best source of the day), written keyed by person, date and hour."""
-    return _publish(spark, data_dir, "health_heart_rate_hourly", plan.hourly_table(_facts(spark, data_dir),
+    return _publish(spark, data_dir, "health_heart_rate_hourly", plan.hourly_table(metric_facts(spark, data_dir),
                                                                                    "health_heart_rate_hourly"))
 
 
 def blood_glucose_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean blood glucose per person (best source of the day), written keyed by person, date and hour."""
     return _publish(spark, data_dir, "health_blood_glucose_hourly",
-                    plan.hourly_table(_facts(spark, data_dir), "health_blood_glucose_hourly"))
+                    plan.hourly_table(metric_facts(spark, data_dir), "health_blood_glucose_hourly"))
 
 
 def low_hr_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly count of low heart-rate events per person, written keyed by person, date and hour."""
-    return _publish(spark, data_dir, "health_low_hr_hourly", plan.hourly_table(_facts(spark, data_dir),
+    return _publish(spark, data_dir, "health_low_hr_hourly", plan.hourly_table(metric_facts(spark, data_dir),
                                                                                "health_low_hr_hourly"))
 
 
 def sleep_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly sleep summary per person: bounds, time in bed, sleep, awake time and stage hours."""
-    return _publish(spark, data_dir, "health_sleep_daily", plan.sleep_daily(_facts(spark, data_dir)))
+    return _publish(spark, data_dir, "health_sleep_daily", plan.sleep_daily(metric_facts(spark, data_dir)))
 
 
 def sleep_stage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per sleep stage per person and day (a stage absent that day is NULL)."""
-    return plan.sleep_stage_hours(_facts(spark, data_dir))
+    return plan.sleep_stage_hours(metric_facts(spark, data_dir))
 
 
 def sleep_session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest start, latest end and their gap of each night's best-source sleep records."""
-    return plan.sleep_bounds(_facts(spark, data_dir))
+    return plan.sleep_bounds(metric_facts(spark, data_dir))
 
 
 def mindful_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mindful minutes and session count per person (no row for days without sessions)."""
-    return plan.mindful_totals(_facts(spark, data_dir))
+    return plan.mindful_totals(metric_facts(spark, data_dir))
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All numeric rollups in one long table: person, metric, date, hour, aggregate and value."""
-    return plan.metric_rollup(_facts(spark, data_dir))
+    return plan.metric_rollup(metric_facts(spark, data_dir))
 
 
 def type_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
@@ -128,7 +128,7 @@ def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     The facts are computed once and written to the shared checkpoint folder; the
     nine tables are cheap regroupings of them.
     """
-    facts = materialize(_facts(spark, data_dir))
+    facts = materialize(metric_facts(spark, data_dir))
     tables = plan.health_tables(facts, read(spark, data_dir, "activity_summaries"))
 
     def load(name: str, df: DataFrame):

@@ -80,7 +80,7 @@ def validation_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and day: steps, sleep, mood, spending and workouts."""
-    facts = materialize(health_jobs._facts(spark, data_dir))
+    facts = materialize(health_jobs.metric_facts(spark, data_dir))
     mood = journal_plan.mood_table(journal_plan.entries(read(spark, data_dir, "journal_entries")))
     _, loaded = _spend_views(spark, data_dir)
     wide = workout_plan.wide_table(read(spark, data_dir, "workouts"))

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selftrace.functions.text import clean_column_name
 from selftrace.functions.time import parse_timestamp
 from selftrace.operators.cleaning import column_name_mapping
 from selftrace.operators.load import reconcile_counts, reconcile_values
@@ -63,5 +62,5 @@ def sampled_mismatches(expected: DataFrame, actual: DataFrame, keys: list[str],
                             keys, fields)
 
 
-__all__ = ["clean_column_name", "column_names", "distinct_key_counts", "key_sample", "reconcile",
+__all__ = ["column_names", "distinct_key_counts", "key_sample", "reconcile",
            "sampled_mismatches", "timestamp_texts"]

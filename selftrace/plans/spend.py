@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from selftrace.functions.text import strip_whitespace
 from selftrace.functions.time import normalise_date
 from selftrace.operators.cleaning import drop_incomplete_rows, drop_sparse_rows, standardise_columns
-from selftrace.operators.load import latest_per_key, split_rejects, upsert_stats
+from selftrace.operators.load import latest_per_key, split_rejects
 from selftrace.operators.rollup import profile_columns
 from selftrace.specs import SPEND_SPEC
 
@@ -136,4 +136,4 @@ def profile(clean: DataFrame) -> DataFrame:
 
 
 __all__ = ["accepted_rows", "clean_rows", "complete_rows", "export_reconcile", "last_export_staged",
-           "load_winners", "monthly_by_category", "profile", "rejects", "upsert_counts", "upsert_stats"]
+           "load_winners", "monthly_by_category", "profile", "rejects", "upsert_counts"]
