@@ -7,7 +7,7 @@ entry order, assigned without a window over a whole person (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selftrace.functions.text import combine_date_time, split_to_columns, strip_whitespace
@@ -21,6 +21,26 @@ TAG_SEPARATOR = " | "
 MOOD_COLUMNS = ["person_id", "date_time", "mood_score", "mood_category", "note_title", "note"]
 TAG_COLUMNS = ["person_id", "id", "date_time", "activities"]
 
+# Columns of a journal CSV export, all read as text.
+CSV_SCHEMA = ", ".join(f"{c} STRING" for c in TEXT_COLUMNS)
+
+
+def read_exports(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Journal CSV exports laid out as ``<path>/person_id=<id>/*.csv``, one row per entry.
+
+    Quoted notes may span lines.  ``line_no`` follows the order of rows in each file:
+    a multi-line CSV file is read by one task, so a per-task increasing id keeps that
+    order (the numbers are not contiguous, only ordered).
+    """
+    from selftrace.sources.files import scan_csv
+
+    options = {"basePath": path}
+    if null_value is not None:
+        options["nullValue"] = null_value
+    rows = scan_csv(spark, path, CSV_SCHEMA, **options)
+    return rows.select(F.col("person_id").cast("long").alias("person_id"),
+                       F.monotonically_increasing_id().alias("line_no"), *TEXT_COLUMNS)
+
 
 def entries(rows: DataFrame, min_non_null: int = 5) -> DataFrame:
     """Entries with enough filled text cells, with their UTC time and split mood."""
