@@ -73,10 +73,10 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, tol: float = 1e-6, colum
     want = duckdb_frame(sql, data_dir)
     columns = columns or list(got.columns)
     missing = [c for c in columns if c not in want.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     a = sorted(_rows(got, columns), key=_sort_key)
     b = sorted(_rows(want, columns), key=_sort_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs SQL {len(b)}"
     bad = []
     for ra, rb in zip(a, b):
         for c, va, vb in zip(columns, ra, rb):

@@ -30,10 +30,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_health_job_matches_reference(spark, sf_mid, job, sql):
+def test_health_job_matches_sql(spark, sf_mid, job, sql):
     assert_same_rows(getattr(health, job)(spark, sf_mid), getattr(health_sql, sql), sf_mid, tol=1e-9)
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in ("best_source", "sleep_daily", "daily_activity")])
-def test_health_job_matches_reference_on_odd_rows(spark, odd_dir, job, sql):
+def test_health_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(getattr(health, job)(spark, odd_dir), getattr(health_sql, sql), odd_dir, tol=1e-9)

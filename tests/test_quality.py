@@ -15,7 +15,7 @@ from tests.oracle import assert_same_rows
     ("reconcile_load_counts", "RECONCILE_LOAD_COUNTS_SQL"),
 ])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_quality_job_matches_reference(spark, request, which, job, sql):
+def test_quality_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(getattr(quality, job)(spark, data_dir), getattr(quality_sql, sql), data_dir)
 

@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES)
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_spend_job_matches_reference(spark, request, which, job, sql):
+def test_spend_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(getattr(spend, job)(spark, data_dir), getattr(spend_sql, sql), data_dir, tie_scale=None)
 

@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,cols", CASES)
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_video_job_matches_reference(spark, request, which, job, sql, cols):
+def test_video_job_matches_sql(spark, request, which, job, sql, cols):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(getattr(video, job)(spark, data_dir), getattr(video_sql, sql), data_dir, columns=cols)
 

@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES)
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_workout_job_matches_reference(spark, request, which, job, sql):
+def test_workout_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(getattr(workouts, job)(spark, data_dir), getattr(workouts_sql, sql), data_dir)
 
