@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Per-type samples keep up to 10,000 rows; let the per-group limit run map-side.
     "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
+    # Rows handed to Python carry whole export documents or workbooks; keep Arrow
+    # batches small so a worker holds a bounded number of them at once.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 
