@@ -141,3 +141,8 @@ def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days, samples and chosen days per person, metric and source."""
     return plan.source_coverage(read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks"))
+
+
+def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late samples per person and metric, and the days whose chosen source they change."""
+    return plan.late_samples(read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks"))

@@ -202,3 +202,36 @@ def source_coverage(records: DataFrame, ranks: DataFrame) -> DataFrame:
         F.sum("n").alias("samples"),
         F.count_if("chosen").alias("chosen_days"),
     )
+
+
+def late_samples(records: DataFrame, ranks: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per person and metric: samples recorded late, and the days late samples re-decide.
+
+    A sample is late when it was created more than ``late_after_hours`` after it
+    ended.  ``days_changed`` counts person-days whose chosen source differs between
+    all samples and on-time samples only: the days an incremental load must
+    recompute when late rows arrive.  One repartition by (person, date) serves the
+    per-day grouping and the per-day choice.
+    """
+    enriched = enrich_samples(records).where(F.col("metric").isin(ROLLUP_METRICS))
+    lag_hours = (F.unix_seconds("created_ts") - F.unix_seconds("end_ts")) / F.lit(3600.0)
+    flagged = enriched.withColumn("late", F.coalesce(lag_hours > F.lit(late_after_hours), F.lit(False)))
+    per_source = (flagged.repartition(*ENTITY, "date")
+                  .groupBy(*ENTITY, "metric", "date", "source")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late"),
+                       F.max(F.when(F.col("late"), lag_hours)).alias("max_lag_hours")))
+    ranked = per_source.join(ranks.select(F.col("source_name").alias("source"), "priority"), "source", "left")
+    day = Window.partitionBy(*ENTITY, "metric", "date")
+    on_time = F.when(F.col("n") > F.col("n_late"), F.col("priority"))
+    decided = ranked.select(*ENTITY, "metric", "date", "n", "n_late", "max_lag_hours",
+                            F.min("priority").over(day).alias("best_all"),
+                            F.min(on_time).over(day).alias("best_on_time"))
+    per_day = decided.groupBy(*ENTITY, "metric", "date").agg(
+        F.sum("n").alias("n"), F.sum("n_late").alias("n_late"), F.max("max_lag_hours").alias("max_lag_hours"),
+        (~F.first("best_all").eqNullSafe(F.first("best_on_time"))).alias("changed"))
+    return per_day.groupBy(*ENTITY, "metric").agg(
+        F.sum("n").alias("samples"),
+        F.sum("n_late").alias("late_samples"),
+        F.round(F.max("max_lag_hours") / F.lit(24.0), 2).alias("max_delay_days"),
+        F.count_if("changed").alias("days_changed"),
+    )

@@ -205,3 +205,24 @@ ranked AS (
 SELECT person_id, metric, source, count(*) AS days, sum(n) AS samples,
        count(*) FILTER (WHERE priority IS NOT NULL AND priority = best) AS chosen_days
 FROM ranked GROUP BY ALL"""
+
+HEALTH_LATE_SAMPLES_SQL = f"""WITH {_ENRICHED.strip()},
+flagged AS (
+  SELECT *, (epoch(created_ts) - epoch(end_ts)) / 3600.0 AS lag_hours,
+         coalesce((epoch(created_ts) - epoch(end_ts)) / 3600.0 > 24.0, false) AS late
+  FROM enriched WHERE metric IN ({_METRICS})
+),
+per_source AS (
+  SELECT person_id, metric, date, source, count(*) AS n, count(*) FILTER (WHERE late) AS n_late,
+         max(CASE WHEN late THEN lag_hours END) AS max_lag_hours
+  FROM flagged GROUP BY ALL
+),
+ranked AS (SELECT p.*, r.priority FROM per_source p LEFT JOIN source_ranks r ON p.source = r.source_name),
+per_day AS (
+  SELECT person_id, metric, date, sum(n) AS n, sum(n_late) AS n_late, max(max_lag_hours) AS max_lag_hours,
+         min(priority) IS DISTINCT FROM min(CASE WHEN n > n_late THEN priority END) AS changed
+  FROM ranked GROUP BY ALL
+)
+SELECT person_id, metric, sum(n) AS samples, sum(n_late) AS late_samples,
+       round(max(max_lag_hours) / 24.0, 2) AS max_delay_days, count(*) FILTER (WHERE changed) AS days_changed
+FROM per_day GROUP BY ALL"""

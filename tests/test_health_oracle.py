@@ -26,6 +26,7 @@ CASES = [
     ("metric_rollup", "HEALTH_METRIC_ROLLUP_SQL"),
     ("type_counts", "HEALTH_TYPE_COUNTS_SQL"),
     ("source_coverage", "HEALTH_SOURCE_COVERAGE_SQL"),
+    ("late_samples", "HEALTH_LATE_SAMPLES_SQL"),
 ]
 
 
