@@ -72,23 +72,26 @@ class VersionedTable:
     def _version_path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:09d}"
 
-    def versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.root):
-            if not name.startswith(VERSION_PREFIX):
-                continue
-            number = int(name[len(VERSION_PREFIX):])
-            if path_exists(self.spark, f"{self._version_path(number)}/_SUCCESS"):
-                found.append(number)
-        return sorted(found)
+    def _candidates(self) -> list[int]:
+        """Version numbers present under the root, newest first (committed or not)."""
+        names = list_children(self.spark, self.root)
+        return sorted((int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX)), reverse=True)
 
-    def current_version(self) -> int | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
+    def _committed(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self._version_path(version)}/_SUCCESS")
+
+    def versions(self) -> list[int]:
+        return sorted(v for v in self._candidates() if self._committed(v))
 
     def latest_before(self, version: int) -> int | None:
-        older = [v for v in self.versions() if v < version]
-        return older[-1] if older else None
+        """The newest committed version below ``version``; checks newest first and stops there."""
+        for candidate in self._candidates():
+            if candidate < version and self._committed(candidate):
+                return candidate
+        return None
+
+    def current_version(self) -> int | None:
+        return self.latest_before(2 ** 62)
 
     def read(self, version: int | None = None, schema=None) -> DataFrame | None:
         """Read a committed version (the latest by default); None when there is none."""
