@@ -27,7 +27,7 @@ CLEAN_COLUMNS = ["person_id", "export_id", "row_no", "transaction_id", "category
 LOAD_COLUMNS = ["transaction_id", "person_id", "category_a", "category_b", "outlet", "description", "amount",
                 "date", "period"]
 COMPARED = ["category_a", "category_b", "outlet", "description", "amount", "date", "period"]
-DATE_FORMATS = ("y-M-d H:m:s", "y-M-d", "d/M/y")
+DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy")
 
 
 def clean_rows(rows: DataFrame, min_non_null: int = 3) -> DataFrame:
