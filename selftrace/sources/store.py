@@ -9,6 +9,8 @@ their batch id, so a retried batch replaces only its own, possibly partial, outp
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,31 +65,49 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 class VersionedTable:
-    """A Parquet table whose every write is a new, complete version."""
+    """A Parquet table whose every write is a new, complete version.
+
+    Versions live in folders ``v=<number>-<tag>``.  A write without an explicit
+    version takes the next number and a fresh tag, so two writers racing for the same
+    number never share a folder (the newer folder wins, the other update is simply not
+    seen).  A write with an explicit version (a stream batch) uses a fixed tag, so a
+    replay replaces exactly what the first attempt wrote.
+    """
+
+    FIXED_TAG = "batch"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version:09d}"
-
-    def _candidates(self) -> list[int]:
-        """Version numbers present under the root, newest first (committed or not)."""
-        names = list_children(self.spark, self.root)
-        return sorted((int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX)), reverse=True)
-
-    def _committed(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self._version_path(version)}/_SUCCESS")
+    def _folders(self) -> list[tuple[int, str]]:
+        """(number, folder name) of the versions present, newest first (committed or not)."""
+        found = []
+        for name in list_children(self.spark, self.root):
+            if not name.startswith(VERSION_PREFIX):
+                continue
+            number, _, _ = name[len(VERSION_PREFIX):].partition("-")
+            if number.isdigit():
+                found.append((int(number), name))
+        return sorted(found, reverse=True)
+
+    def _committed(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")
+
+    def _folder_of(self, version: int) -> str | None:
+        for number, name in self._folders():
+            if number == version and self._committed(name):
+                return name
+        return None
 
     def versions(self) -> list[int]:
-        return sorted(v for v in self._candidates() if self._committed(v))
+        return sorted({n for n, name in self._folders() if self._committed(name)})
 
     def latest_before(self, version: int) -> int | None:
         """The newest committed version below ``version``; checks newest first and stops there."""
-        for candidate in self._candidates():
-            if candidate < version and self._committed(candidate):
-                return candidate
+        for number, name in self._folders():
+            if number < version and self._committed(name):
+                return number
         return None
 
     def current_version(self) -> int | None:
@@ -99,20 +119,26 @@ class VersionedTable:
             version = self.current_version()
         if version is None:
             return None
+        folder = self._folder_of(version)
+        if folder is None:
+            return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self._version_path(version))
+        return reader.parquet(f"{self.root}/{folder}")
 
     def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version (next number unless given) and return it."""
+        """Write ``df`` as a new version (next number unless given) and return its number."""
         if version is None:
-            current = self.current_version()
-            version = 1 if current is None else current + 1
+            current = self._folders()
+            version = (current[0][0] + 1) if current else 1
+            tag = uuid.uuid4().hex[:12]
+        else:
+            tag = self.FIXED_TAG
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._version_path(version))
+        writer.parquet(f"{self.root}/{VERSION_PREFIX}{version:09d}-{tag}")
         return version
 
 

@@ -119,3 +119,16 @@ def test_bucketed_upsert_keeps_the_larger_order(spark, tmp_path):
     table.upsert(spark.createDataFrame([(1, "b", 2), (2, "x", 1)], "k int, v string, o int"), order=["o"])
     table.upsert(spark.createDataFrame([(1, "a", 1), (3, "c", 1)], "k int, v string, o int"), order=["o"])
     assert sorted(map(tuple, table.read().select("k", "v", "o").collect())) == [(1, "b", 2), (2, "x", 1), (3, "c", 1)]
+
+
+def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.write(spark.createDataFrame([(1,)], "k int"))
+    # A folder left by a writer that stopped before committing: no _SUCCESS marker.
+    (tmp_path / "t" / "v=000000002-stopped").mkdir()
+    assert table.current_version() == 1
+    assert table.write(spark.createDataFrame([(2,)], "k int")) == 3
+    assert [r.k for r in table.read().collect()] == [2]
+    replay = table.write(spark.createDataFrame([(5,)], "k int"), version=7)
+    again = table.write(spark.createDataFrame([(5,)], "k int"), version=7)
+    assert replay == again == 7 and table.read(7).count() == 1
