@@ -70,3 +70,8 @@ def profile(spark: SparkSession, data_dir: str) -> DataFrame:
     if null_keys:
         log.warning("spend_clean has %d rows with a NULL transaction_id", null_keys)
     return report
+
+
+def vanished_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions missing from every later export of their person."""
+    return plan.vanished_transactions(_clean(spark, data_dir))

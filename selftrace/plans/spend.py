@@ -137,3 +137,18 @@ def profile(clean: DataFrame) -> DataFrame:
 
 __all__ = ["accepted_rows", "clean_rows", "complete_rows", "export_reconcile", "last_export_staged",
            "load_winners", "monthly_by_category", "profile", "rejects", "upsert_counts"]
+
+
+def vanished_transactions(clean: DataFrame) -> DataFrame:
+    """Transactions absent from every export of their person after the last one that carries them.
+
+    Exports hold the whole history up to their date, so a transaction missing from all
+    later exports was deleted or re-keyed at the source.  One aggregate per
+    transaction and one per person, joined on the person.
+    """
+    keyed = clean.where(F.col("transaction_id").isNotNull())
+    seen = keyed.groupBy("person_id", "transaction_id").agg(F.max("export_id").alias("last_seen_export"))
+    latest = clean.groupBy("person_id").agg(F.max("export_id").alias("last_export"))
+    return (seen.join(latest, "person_id")
+            .where(F.col("last_seen_export") < F.col("last_export"))
+            .select("person_id", "transaction_id", "last_seen_export", "last_export"))

@@ -111,3 +111,10 @@ FROM joined, LATERAL (
   ) AS v(field, expected, actual, differs) WHERE differs
 ) f
 WHERE in_cur AND in_old"""
+
+SPEND_VANISHED_TRANSACTIONS_SQL = f"""WITH {_CLEAN.strip()},
+seen AS (SELECT person_id, transaction_id, max(export_id) AS last_seen_export FROM clean
+         WHERE transaction_id IS NOT NULL GROUP BY ALL),
+latest AS (SELECT person_id, max(export_id) AS last_export FROM clean GROUP BY ALL)
+SELECT s.person_id, s.transaction_id, s.last_seen_export, l.last_export
+FROM seen s JOIN latest l USING (person_id) WHERE s.last_seen_export < l.last_export"""

@@ -6,12 +6,12 @@ those, and keeping the ledger as a set of id texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from selftrace.functions.numbers import round_half_even
 from selftrace.functions.text import recode, split_camel_case
-from selftrace.functions.time import parse_timestamp, seconds_to_minutes
+from selftrace.functions.time import parse_timestamp, seconds_to_minutes, utc_wall_clock
 from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs
 from selftrace.operators.load import check_foreign_key, conform_to_schema, latest_per_key
 from selftrace.operators.rollup import value_counts
@@ -156,3 +156,28 @@ def ingest_new(raw: DataFrame, ledger_store, raw_store: str, archive_root: str)
     taken = rows.select(F.col("id").alias("activity_id")).distinct()
     ledger_store.write(ledger_add(ledger, taken), version=base_version + 1)
     return rows
+
+
+def weekly_load(wide: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per person and week (Monday start, UTC): workouts, moving hours, distance and effort,
+    with the mean moving hours of the last ``weeks`` weeks (weeks without workouts count as 0).
+
+    The rolling mean is a range window over week starts within a person: a person's
+    weeks are few, so the window's partition stays small however many people there are.
+    """
+    dated = wide.where(F.col("start_date").isNotNull()).withColumn(
+        "week", F.to_date(F.date_trunc("week", utc_wall_clock("start_date"))))
+    per_week = dated.groupBy("person_id", "week").agg(
+        F.count("activity_id").alias("workouts"),
+        F.sum(F.col("moving_time") / F.lit(60.0)).alias("moving_hours"),
+        F.sum("distance").alias("distance"),
+        F.sum("suffer_score").alias("effort"))
+    day_number = F.datediff(F.col("week"), F.lit("1970-01-05"))
+    trailing = Window.partitionBy("person_id").orderBy(day_number).rangeBetween(-7 * (weeks - 1), 0)
+    return per_week.select(
+        "person_id", "week", "workouts",
+        F.round("moving_hours", 2).alias("moving_hours"),
+        F.round("distance", 2).alias("distance"),
+        F.round("effort", 2).alias("effort"),
+        F.round(F.sum("moving_hours").over(trailing) / F.lit(float(weeks)), 2).alias("rolling_moving_hours"),
+    )

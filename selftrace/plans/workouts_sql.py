@@ -84,3 +84,16 @@ WORKOUT_INCREMENTAL_INGEST_SQL = f"""WITH fresh AS (
 SELECT id, person_id, fetched_at, name, sport_type, start_date, distance, moving_time, elapsed_time,
        gear.name AS gear_name, map.polyline AS map_polyline
 FROM fresh WHERE {_FILLED} >= 20"""
+
+WORKOUT_WEEKLY_LOAD_SQL = f"""WITH {_WIDE.strip()},
+per_week AS (
+  SELECT person_id, date_trunc('week', start_date)::DATE AS week, count(activity_id) AS workouts,
+         sum(moving_time / 60.0) AS moving_hours, sum(distance) AS distance, sum(suffer_score) AS effort
+  FROM wide WHERE start_date IS NOT NULL GROUP BY ALL
+)
+SELECT person_id, week, workouts, round(moving_hours, 2) AS moving_hours, round(distance, 2) AS distance,
+       round(effort, 2) AS effort,
+       round(sum(moving_hours) OVER (PARTITION BY person_id ORDER BY week
+                                     RANGE BETWEEN INTERVAL 21 DAYS PRECEDING AND CURRENT ROW) / 4.0, 2)
+         AS rolling_moving_hours
+FROM per_week"""

@@ -14,6 +14,7 @@ CASES = [
     ("upsert_stats", "SPEND_UPSERT_STATS_SQL"),
     ("monthly_by_category", "SPEND_MONTHLY_BY_CATEGORY_SQL"),
     ("export_reconcile", "SPEND_EXPORT_RECONCILE_SQL"),
+    ("vanished_transactions", "SPEND_VANISHED_TRANSACTIONS_SQL"),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("ledger_remove", "WORKOUT_LEDGER_REMOVE_SQL"),
     ("snapshot_archive", "WORKOUT_SNAPSHOT_ARCHIVE_SQL"),
     ("incremental_ingest", "WORKOUT_INCREMENTAL_INGEST_SQL"),
+    ("weekly_load", "WORKOUT_WEEKLY_LOAD_SQL"),
 ]
 
 
