@@ -104,3 +104,8 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     append_evolving(plan.flat_items(read(spark, data_dir, "video_likes")), store, "likes")
     append_evolving(plan.flat_items(read(spark, data_dir, "video_subscriptions")), store, "subscriptions")
     return read_evolving(spark, store)
+
+
+def watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched entries of the history per person, channel and month."""
+    return plan.watch_counts(read(spark, data_dir, "watch_history"))

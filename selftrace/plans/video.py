@@ -25,7 +25,7 @@ from selftrace.functions.text import (
     strip_tags,
     strip_whitespace,
 )
-from selftrace.functions.time import format_iso_utc, parse_timestamp
+from selftrace.functions.time import format_iso_utc, parse_timestamp, utc_date
 from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs, union_evolving
 from selftrace.operators.rollup import value_counts
 
@@ -128,6 +128,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
     return entries.select(
         "person_id", "doc_id", "entry_pos",
+        lead.alias("lead"),
         F.lit("HTML").alias("source"),
         nullif_empty(F.regexp_extract(lead, f"^({verbs})", 1)).alias("activity_type"),
         parse_timestamp(last_node).alias("published_at"),
@@ -145,6 +146,14 @@ def history_clean(files: DataFrame) -> DataFrame:
     return parse_entries(history_entries(files)).where(F.col("activity_type").isNotNull())
 
 
+def watch_counts(files: DataFrame) -> DataFrame:
+    """Watched entries per person, channel and month (UTC) of the history files."""
+    watched = parse_entries(history_entries(files)).where(F.col("lead") == "Watched")
+    return (watched.withColumn("month", F.trunc(utc_date("published_at"), "month"))
+            .groupBy("person_id", "channel_id", "month")
+            .agg(F.count(F.lit(1)).alias("watched")))
+
+
 def history_type_counts(files: DataFrame) -> DataFrame:
     entries = history_entries(files).select("person_id", entry_lead(F.col("entry")).alias("lead"))
     return value_counts(entries, ["person_id", "lead"], "n_entries")

@@ -60,7 +60,7 @@ picked AS (
   FROM links GROUP BY entry_no
 ),
 parsed AS (
-  SELECT n.person_id, n.doc_id, 'HTML' AS source,
+  SELECT n.entry_no, n.person_id, n.doc_id, 'HTML' AS source,
          nullif(regexp_extract({_visible("split_part(n.entry, '<a', 1)")}, '^(Liked|Disliked|Subscribed|Voted|Saved)', 1),
                 '') AS activity_type,
          {_stamp(_unescape("list_filter(string_split_regex(n.entry, '<[^>]*>'), lambda x: trim(x) <> '')[-1]"))}
@@ -75,7 +75,7 @@ parsed AS (
          p.channel_url
   FROM numbered n LEFT JOIN picked p USING (entry_no)
 ),
-history AS (SELECT * FROM parsed WHERE activity_type IS NOT NULL)"""
+history AS (SELECT * EXCLUDE (entry_no) FROM parsed WHERE activity_type IS NOT NULL)"""
 
 _LIKES = f"""
 likes AS (
@@ -200,3 +200,12 @@ SELECT person_id, channel_id, count(*) FILTER (WHERE activity_type = 'Liked') AS
        count(*) FILTER (WHERE activity_type = 'Saved') AS saves,
        min(published_at) FILTER (WHERE activity_type = 'Subscribed') AS first_subscribed
 FROM timeline WHERE channel_id IS NOT NULL GROUP BY ALL"""
+
+VIDEO_WATCH_COUNTS_SQL = f"""WITH {_HISTORY.strip()},
+watched AS (
+  SELECT p.*, {_visible("split_part(n.entry, '<a', 1)")} AS lead
+  FROM parsed p JOIN numbered n ON p.person_id = n.person_id AND p.doc_id = n.doc_id
+       AND p.entry_no = n.entry_no
+)
+SELECT person_id, channel_id, date_trunc('month', published_at)::DATE AS month, count(*) AS watched
+FROM watched WHERE lead = 'Watched' GROUP BY ALL"""

@@ -16,6 +16,7 @@ CASES = [
     ("backfill", "VIDEO_BACKFILL_SQL", None),
     ("timeline", "VIDEO_TIMELINE_SQL", ["person_id", "id"]),
     ("channel_activity", "VIDEO_CHANNEL_ACTIVITY_SQL", None),
+    ("watch_counts", "VIDEO_WATCH_COUNTS_SQL", None),
 ]
 
 
