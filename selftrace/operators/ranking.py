@@ -16,26 +16,43 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def select_priority_source(df: DataFrame, ranks: DataFrame, group_cols: list[str], source_col: str = "source",
-                           rank_source_col: str = "source_name", priority_col: str = "priority") -> DataFrame:
+                           rank_source_col: str = "source_name", priority_col: str = "priority",
+                           compact: bool = False) -> DataFrame:
     """Per group keep every row of the best-ranked source present; unranked sources drop out.
 
     ``ranks`` maps source names to priorities (1 is best).  It is a small,
     configured table, so it is broadcast behind a size check.
+
+    For row-level input the best priority of each group is a ``min`` aggregate,
+    computed partially before its shuffle, and joined back on the group keys: a
+    group holding a large share of the rows becomes a skewed join key, which
+    adaptive execution splits, rather than one window task.  With ``compact`` the
+    input is already pre-aggregated (a few rows per source and group), and a window
+    over each group is cheaper than a second pass.
     """
     ranked = df.join(
         checked_broadcast(ranks.select(F.col(rank_source_col).alias("_rank_source"),
                                        F.col(priority_col).alias("_priority"))),
         F.col(source_col) == F.col("_rank_source"), "inner",
     ).drop("_rank_source")
-    best = F.min("_priority").over(Window.partitionBy(*group_cols))
-    return ranked.withColumn("_best", best).where(F.col("_priority") == F.col("_best")).drop("_best", "_priority")
+    if compact:
+        best = F.min("_priority").over(Window.partitionBy(*group_cols))
+        return ranked.withColumn("_best", best).where(F.col("_priority") == F.col("_best")).drop("_best", "_priority")
+    best = ranked.groupBy(*group_cols).agg(F.min("_priority").alias("_best"))
+    return (ranked.join(best, group_cols, "inner")
+            .where(F.col("_priority") == F.col("_best")).drop("_best", "_priority"))
 
 
 def dedupe_keep_first(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
-    """One row per key: the first by ``order`` (ties broken by the remaining columns)."""
+    """One row per key: the first by ``order`` (ties broken by the other columns).
+
+    A ``min_by`` aggregate, so a key with many rows is reduced on the map side.
+    """
+    others = [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    window = Window.partitionBy(*keys).orderBy(*order_cols)
-    return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")
+    row = F.struct(*[F.col(f"`{c}`") for c in others])
+    first = df.groupBy(*keys).agg(F.min_by(row, F.struct(*order_cols, row)).alias("_row"))
+    return first.select(*keys, *[F.col("_row").getField(c).alias(c) for c in others]).select(*df.columns)
 
 
 def assign_sequence_id(df: DataFrame, entity_cols: list[str], order_cols: list[str], id_col: str = "id",

@@ -20,20 +20,41 @@ SLEEP_METRIC = "SleepAnalysis"
 MINDFUL_METRIC = "MindfulSession"
 
 
-def metric_facts(samples: DataFrame, entity_cols: list[str]) -> DataFrame:
-    """Partial aggregate of samples by entity, date, metric, hour and sleep stage."""
+FACT_KEYS = ["date", "metric", "hour", "stage"]
+
+
+def metric_facts(samples: DataFrame, entity_cols: list[str], by_source: bool = False) -> DataFrame:
+    """Partial aggregate of samples by entity, date, metric, hour and sleep stage.
+
+    With ``by_source`` the source is a key too, so a source choice can be made on
+    these compact rows afterwards (see :func:`merge_facts`).
+    """
     hour_key = F.when(F.col("metric").isin(HOURLY_METRICS), F.col("hour")).cast("int")
     stage_key = F.when(F.col("metric") == SLEEP_METRIC, suffix_after(F.col("original_value"), SLEEP_METRIC))
+    keys = [*entity_cols, *FACT_KEYS, *(["source"] if by_source else [])]
+    aggs = [F.count(F.lit(1)).alias("n"),
+            F.sum("value").alias("value_sum"),
+            F.sum(duration("start_ts", "end_ts", "seconds")).alias("seconds"),
+            F.min("start_ts").alias("first_start"),
+            F.max("end_ts").alias("last_end")]
+    if not by_source:
+        aggs.append(F.min("source").alias("source"))
     return (samples
             .withColumn("hour", hour_key)
             .withColumn("stage", stage_key)
-            .groupBy(*entity_cols, "date", "metric", "hour", "stage")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("value").alias("value_sum"),
-                 F.sum(duration("start_ts", "end_ts", "seconds")).alias("seconds"),
-                 F.min("start_ts").alias("first_start"),
-                 F.max("end_ts").alias("last_end"),
-                 F.min("source").alias("source")))
+            .groupBy(*keys)
+            .agg(*aggs))
+
+
+def merge_facts(facts: DataFrame, entity_cols: list[str]) -> DataFrame:
+    """Combine per-source facts of the same entity, date, metric, hour and stage."""
+    return facts.groupBy(*entity_cols, *FACT_KEYS).agg(
+        F.sum("n").alias("n"),
+        F.sum("value_sum").alias("value_sum"),
+        F.sum("seconds").alias("seconds"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_end").alias("last_end"),
+        F.min("source").alias("source"))
 
 
 def _metric_value(spec: MetricSpec) -> Column:

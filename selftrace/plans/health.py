@@ -3,10 +3,11 @@
     samples --enrich--> tidy samples --best source per (person, metric, day)-->
     best samples --facts--> compact long aggregate --> nine keyed tables
 
-The best-source window and every rollup group by person and date (plus finer keys),
-so the samples are hash-partitioned once by (person, date) and every later step
-reuses that partitioning: one shuffle for the whole plan.  A heavy person spreads
-over their days.
+Samples are aggregated per source into facts before anything is shuffled (partial
+aggregation), the best source of each (person, metric, day) is chosen on those compact
+rows, and every table is a regrouping of the chosen facts.  No shuffle carries raw
+samples, so a heavy person or a hot person-day costs map-side work, not one task.
+The row-level best-source output joins a partial ``min`` aggregate back instead.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from selftrace.functions.time import local_date_hour, parse_offset_timestamp, wa
 from selftrace.operators.cleaning import drop_sparse_rows
 from selftrace.operators.ranking import select_priority_source
 from selftrace.operators.rollup import (
+    merge_facts,
     metric_facts,
     pivot_stage_durations,
     rollup_daily,
@@ -72,16 +74,29 @@ def best_source_samples(records: DataFrame, ranks: DataFrame, metrics: list[str]
 
 def best_of(enriched: DataFrame, ranks: DataFrame) -> DataFrame:
     """Best-source choice over samples that are already enriched."""
-    partitioned = enriched.repartition(*ENTITY, "date")
-    return select_priority_source(partitioned, ranks, [*ENTITY, "metric", "date"]).select(*ENRICHED_COLUMNS)
+    return select_priority_source(enriched, ranks, [*ENTITY, "metric", "date"]).select(*ENRICHED_COLUMNS)
 
 
 def metric_facts_of(best: DataFrame) -> DataFrame:
+    """Facts of samples whose source has already been chosen."""
     return metric_facts(best, ENTITY)
 
 
+def best_source_facts(enriched: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Facts of the best-ranked source per person, metric and day, chosen on pre-aggregated rows.
+
+    Samples are first aggregated per source (partially, before any shuffle); the
+    source choice then runs over those compact rows, a handful per person-day, and
+    the chosen rows are merged.  One scan of the samples, and only aggregates move.
+    """
+    per_source = metric_facts(enriched, ENTITY, by_source=True)
+    chosen = select_priority_source(per_source, ranks, [*ENTITY, "metric", "date"], compact=True)
+    return merge_facts(chosen, ENTITY)
+
+
 def health_facts(records: DataFrame, ranks: DataFrame, metrics: list[str] | None = None) -> DataFrame:
-    return metric_facts(best_source_samples(records, ranks, metrics), ENTITY)
+    enriched = enrich_samples(records).where(F.col("metric").isin(metrics or ROLLUP_METRICS))
+    return best_source_facts(enriched, ranks)
 
 
 def activity_summary(summaries: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target:
         # lets Spark prune to the months this batch touches.
         day_rows = landed.join(touched, [*DAY, "month"], "left_semi").drop("month")
         touched = touched.drop("month")
-        facts = plan.metric_facts_of(plan.best_of(day_rows, ranks))
+        facts = plan.best_source_facts(day_rows, ranks)
         fresh = plan.hourly_table(facts, "health_steps_hourly")
         # Replace every touched person-day: hours that vanished are deleted.  A replay
         # of this batch recomputes the same days from the same landed samples.

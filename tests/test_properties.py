@@ -59,6 +59,10 @@ def test_health_rollups_do_not_depend_on_partitioning(spark, rows, parts):
 
     assert steps(df) == steps(df.repartition(parts)) == steps(df.coalesce(1))
 
+    row_level = health_plan.metric_facts_of(health_plan.best_of(df, ranks))
+    compact = health_plan.best_source_facts(df.repartition(parts), ranks)
+    assert sorted(map(tuple, row_level.collect()), key=str) == sorted(map(tuple, compact.collect()), key=str)
+
 
 history_rows = st.lists(st.tuples(st.integers(1, 2), st.sampled_from(["Liked", "Disliked", "Saved"]),
                                   st.one_of(st.none(), st.sampled_from(["v1", "v2", "v3"])),
