@@ -203,12 +203,11 @@ def source_coverage(records: DataFrame, ranks: DataFrame) -> DataFrame:
 
     Shows how the source ranking plays out: which devices a person's days rely on and
     how often a source's samples are discarded.  Unranked sources count their days
-    and samples but never win.  Samples are partitioned once by (person, date), which
-    serves both the per-day grouping and the per-day choice.
+    and samples but never win.  Samples are counted per source and day map-side first;
+    the per-day choice then runs over those few rows per day.
     """
     enriched = enrich_samples(records).where(F.col("metric").isin(ROLLUP_METRICS))
-    per_day = (enriched.repartition(*ENTITY, "date")
-               .groupBy(*ENTITY, "metric", "date", "source").agg(F.count(F.lit(1)).alias("n")))
+    per_day = enriched.groupBy(*ENTITY, "metric", "date", "source").agg(F.count(F.lit(1)).alias("n"))
     ranked = per_day.join(ranks.select(F.col("source_name").alias("source"), "priority"), "source", "left")
     best = F.min("priority").over(Window.partitionBy(*ENTITY, "metric", "date"))
     flagged = ranked.withColumn("chosen", F.col("priority").isNotNull() & (F.col("priority") == best))
@@ -225,14 +224,13 @@ def late_samples(records: DataFrame, ranks: DataFrame, late_after_hours: float =
     A sample is late when it was created more than ``late_after_hours`` after it
     ended.  ``days_changed`` counts person-days whose chosen source differs between
     all samples and on-time samples only: the days an incremental load must
-    recompute when late rows arrive.  One repartition by (person, date) serves the
-    per-day grouping and the per-day choice.
+    recompute when late rows arrive.  Samples are aggregated per source and day
+    map-side before the per-day choice, so no raw rows are shuffled.
     """
     enriched = enrich_samples(records).where(F.col("metric").isin(ROLLUP_METRICS))
     lag_hours = (F.unix_seconds("created_ts") - F.unix_seconds("end_ts")) / F.lit(3600.0)
     flagged = enriched.withColumn("late", F.coalesce(lag_hours > F.lit(late_after_hours), F.lit(False)))
-    per_source = (flagged.repartition(*ENTITY, "date")
-                  .groupBy(*ENTITY, "metric", "date", "source")
+    per_source = (flagged.groupBy(*ENTITY, "metric", "date", "source")
                   .agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late"),
                        F.max(F.when(F.col("late"), lag_hours)).alias("max_lag_hours")))
     ranked = per_source.join(ranks.select(F.col("source_name").alias("source"), "priority"), "source", "left")
