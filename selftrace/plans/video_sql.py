@@ -121,7 +121,7 @@ SELECT person_id, source, activity_type, published_at, channel_id, channel_title
 
 _OVERRIDE = """
 first_like AS (
-  SELECT person_id, content_id, arg_min(content_title, (page, position)) AS like_title
+  SELECT person_id, content_id, (array_agg(content_title ORDER BY page, position))[1] AS like_title
   FROM likes WHERE content_id IS NOT NULL GROUP BY ALL
 ),
 overridden AS (
@@ -135,12 +135,13 @@ SELECT person_id, doc_id, activity_type, published_at, content_id, content_title
 
 _ENRICH = """
 last_desc AS (
-  SELECT person_id, content_id, arg_max(content_desc, (page, position)) AS content_desc
+  SELECT person_id, content_id, (array_agg(content_desc ORDER BY page DESC, position DESC))[1] AS content_desc
   FROM likes WHERE content_id IS NOT NULL GROUP BY ALL
 ),
 last_chan AS (
-  SELECT person_id, channel_title, arg_max(channel_desc, (page, position)) AS channel_desc,
-         arg_max(channel_thumbnail, (page, position)) AS channel_thumbnail
+  SELECT person_id, channel_title,
+         (array_agg(channel_desc ORDER BY page DESC, position DESC))[1] AS channel_desc,
+         (array_agg(channel_thumbnail ORDER BY page DESC, position DESC))[1] AS channel_thumbnail
   FROM subs WHERE channel_title IS NOT NULL GROUP BY ALL
 )"""
 

@@ -214,3 +214,18 @@ def test_sample_per_group_is_exact_and_reproducible(spark):
     again = sample_per_group(df, "g", 100, seed=42)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     assert first.exceptAll(df).isEmpty()
+
+
+def test_title_override_keeps_a_null_first_title(spark):
+    from selftrace.plans import video as video_plan
+
+    history = spark.createDataFrame([(1, 1, "Liked", dt.datetime(2024, 1, 1), "v1", "html title", None)],
+                                    "person_id bigint, doc_id bigint, activity_type string, published_at timestamp, "
+                                    "content_id string, content_title string, channel_title string")
+    likes = spark.createDataFrame([(1, 0, 0, "v1", None, "d-old"), (1, 0, 1, "v1", "later", None)],
+                                  "person_id bigint, page int, position int, content_id string, content_title string, "
+                                  "content_desc string")
+    subs = spark.createDataFrame([], "person_id bigint, page int, position int, channel_title string, "
+                                     "channel_desc string, channel_thumbnail string")
+    assert video_plan.like_title_override(history, likes).first().content_title is None
+    assert video_plan.lookup_enrich(history, likes, subs).first().content_desc is None
