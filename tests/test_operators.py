@@ -229,3 +229,19 @@ def test_title_override_keeps_a_null_first_title(spark):
                                      "channel_desc string, channel_thumbnail string")
     assert video_plan.like_title_override(history, likes).first().content_title is None
     assert video_plan.lookup_enrich(history, likes, subs).first().content_desc is None
+
+
+def test_type_sample_on_real_rows(spark, sf_mid):
+    from selftrace.jobs.common import read
+
+    records = read(spark, sf_mid, "health_records")
+    sizes = {r.type: r["count"] for r in records.groupBy("type").count().collect()}
+    assert any(n > 1000 for n in sizes.values())
+    sample = sample_per_group(records, "type", 1000, seed=42)
+    got = {r.type: r["count"] for r in sample.groupBy("type").count().collect()}
+    assert got == {t: min(n, 1000) for t, n in sizes.items()}
+    assert sample.exceptAll(records).isEmpty()
+    again = sample_per_group(records, "type", 1000, seed=42)
+    assert sample.exceptAll(again).isEmpty() and again.exceptAll(sample).isEmpty()
+    other = sample_per_group(records, "type", 1000, seed=7)
+    assert not other.exceptAll(sample).isEmpty()
