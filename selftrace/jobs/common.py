@@ -42,7 +42,7 @@ def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, keys:
 T = TypeVar("T")
 
 
-def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 6) -> dict[str, T]:
     """Run independent Spark actions from a few driver threads so their jobs share the cluster.
 
     Each task submits its own jobs; Spark schedules them side by side.  Results come
