@@ -83,7 +83,8 @@ def _decoder(sheet: str, columns: list[str]):
                     out["row_no"].append(number - 1)
                     for c in columns:
                         out[c].append(cells.get(position[c]) if c in position else None)
-            yield pandas_lib.DataFrame(out)
+            if out["path"]:
+                yield pandas_lib.DataFrame(out)
 
     return decode
 
