@@ -48,10 +48,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables; creates a private one only when unset."""
+    """Shared folder for intermediate tables; creates a private one only when unset.
+
+    A folder named only in the session's settings is registered with the Spark
+    context, so ``checkpoint()`` writes there too.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     found = checkpoint_dir(spark)
     if found:
-        return found.rstrip("/")
+        spark.sparkContext.setCheckpointDir(found)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     local = tempfile.mkdtemp(prefix="selftrace-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
