@@ -75,6 +75,8 @@ def sweep(rows: Iterator[pd.DataFrame], default: str) -> Iterator[pd.DataFrame]:
             at.append(k)
             found.append(best[2])
             verdicts.append(best[3])
+        if not at:
+            continue
         yield batch.iloc[at].assign(rule=pd.Series(found, index=batch.index[at], dtype=object), verdict=verdicts)
 
 
