@@ -103,21 +103,15 @@ def combine_date_time(date_col, time_col) -> Column:
     return F.regexp_replace(joined, r"[^A-Z0-9: \-]", "")
 
 
-# HTML entities decoded by :func:`html_unescape`: the named ones that history exports
-# and common escapers write, and the numeric forms of the escaped ASCII characters.
-HTML_ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"),
-    ("&#34;", '"'), ("&#60;", "<"), ("&#62;", ">"), ("&nbsp;", " "), ("&#160;", " "),
-    ("&ensp;", " "), ("&emsp;", " "), ("&thinsp;", " "), ("&#38;", "&"), ("&amp;", "&"),
-]
+def html_unescape(c) -> Column:
+    """Decode every HTML entity, named or numeric, once: ``&amp;lt;`` gives ``&lt;``."""
 
+    def decoded(texts):
+        from html import unescape
 
-def html_unescape(c) -> Column:
-    """Decode the entities in :data:`HTML_ENTITIES`; ``&amp;`` last, so ``&amp;lt;`` gives ``&lt;``."""
-    out = _col(c)
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+        return texts.map(unescape, na_action="ignore")
+
+    return F.pandas_udf(decoded, "string", functionType=F.PandasUDFType.SCALAR)(_col(c))
 
 
 def strip_tags(c) -> Column:

@@ -133,8 +133,12 @@ def seconds_to_minutes(c) -> Column:
 
 
 def utc_wall_clock(c) -> Column:
-    """The UTC wall clock of an instant as ``timestamp_ntz``, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    """The UTC wall clock of an instant as ``timestamp_ntz``, whatever the session zone.
+
+    Counted from the epoch, as the local time of a session repeats an hour in autumn.
+    """
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def format_iso_utc(c) -> Column:
@@ -149,4 +153,4 @@ def utc_date(c) -> Column:
 
 def zone_date(c, zone: str) -> Column:
     """Calendar date of an instant in a named zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone), _col(c).cast("timestamp_ntz")))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(c)))

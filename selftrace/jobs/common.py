@@ -27,16 +27,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
 
 
 def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, keys: list[str],
-            order: list[str] | None = None, unique: bool = True) -> DataFrame:
-    """Upsert ``df`` by ``keys`` into the warehouse table ``name`` and return the new version.
+            order: list[str] | None = None, unique: bool = True, keep_absent: bool = False) -> DataFrame:
+    """Store ``df`` as the new version of the warehouse table ``name`` and return its rows.
 
+    Jobs that recompute their whole input replace the table, so keys that the input no
+    longer yields go.  With ``keep_absent`` the rows are upserted by ``keys`` instead:
+    stored keys that ``df`` lacks stay in the table, but only the keys of ``df`` are returned.
     ``unique`` says ``df`` already holds one row per key, as every table built by
     an aggregate or a latest-per-key step does.
     """
     store = table(spark, data_dir, name)
-    merged = upsert(store.read(), df, keys, order, batch_unique=unique)
-    version = store.write(merged)
-    return store.read(version)
+    if not keep_absent:
+        return store.read(store.write(df if unique else upsert(None, df, keys, order, batch_unique=False)))
+    current = materialize(df)
+    merged = upsert(store.read(), current, keys, order, batch_unique=unique)
+    return store.read(store.write(merged)).join(current.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
 
 
 T = TypeVar("T")

@@ -10,9 +10,13 @@ from selftrace.operators.rollup import value_counts
 from selftrace.plans import health as plan
 
 
-def metric_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact per person, date, metric, hour and stage aggregate of the best-source samples."""
-    return plan.health_facts(read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks"))
+def metric_facts(spark: SparkSession, data_dir: str, metrics: list[str] | None = None) -> DataFrame:
+    """Compact per person, date, metric, hour and stage aggregate of the best-source samples.
+
+    ``metrics`` limits the samples to those metrics; by default all rollup metrics count.
+    """
+    limit = {"metrics": metrics} if metrics else {}
+    return plan.health_facts(read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks"), **limit)
 
 
 def _publish(spark, data_dir, name, df) -> DataFrame:

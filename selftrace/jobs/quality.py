@@ -48,7 +48,8 @@ def timestamp_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_name_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and snake-case names of every column of the raw sources; a collision is an error."""
     names = ["health_records", "activity_summaries", "spending", "journal_entries", "workouts"]
-    return plan.column_names(spark, {n: read(spark, data_dir, n) for n in names})
+    # The files' own schemas, not the declared ones: added and removed columns must show.
+    return plan.column_names(spark, {n: spark.read.parquet(f"{data_dir}/{n}.parquet") for n in names})
 
 
 def _spend_views(spark, data_dir):
@@ -80,7 +81,7 @@ def validation_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and day: steps, sleep, mood, spending and workouts."""
-    facts = materialize(health_jobs.metric_facts(spark, data_dir))
+    facts = materialize(health_jobs.metric_facts(spark, data_dir, ["StepCount", "SleepAnalysis"]))
     mood = journal_plan.mood_table(journal_plan.entries(read(spark, data_dir, "journal_entries")))
     _, loaded = _spend_views(spark, data_dir)
     wide = workout_plan.wide_table(read(spark, data_dir, "workouts"))
@@ -135,7 +136,7 @@ def load_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
                 store = table(spark, data_dir, name)
                 result = store.read(store.write(accepted))
             else:
-                result = publish(spark, data_dir, name, accepted, keys, order.get(name))
+                result = publish(spark, data_dir, name, accepted, keys, order.get(name), keep_absent=True)
             loaded[name] = result
             counts = plan.reconcile({name: (staged_rows, result, keys)}).first()
             mismatches = plan.sampled_mismatches(staged_rows, result, keys).count()

@@ -39,7 +39,7 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.write(plan.rejects(cleaned))
     winners = plan.load_winners(cleaned)
     stored = publish(spark, data_dir, "spend", winners.select(*plan.LOAD_COLUMNS, "export_id", "row_no"),
-                     ["transaction_id"], order=["export_id", "row_no"])
+                     ["transaction_id"], order=["export_id", "row_no"], keep_absent=True)
     return stored.select(*plan.LOAD_COLUMNS)
 
 

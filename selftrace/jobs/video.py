@@ -84,7 +84,8 @@ def _timeline(spark, data_dir) -> DataFrame:
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged timeline upserted by (person_id, id), and exported newest first."""
-    stored = publish(spark, data_dir, "video_timeline", _timeline(spark, data_dir), ["person_id", "id"])
+    stored = publish(spark, data_dir, "video_timeline", _timeline(spark, data_dir), ["person_id", "id"],
+                     keep_absent=True)
     return order_timeline(stored.select(*plan.TIMELINE_COLUMNS), "published_at", ["person_id", "id"])
 
 

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from selftrace.session import materialize
-
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs join by shuffle instead."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+from selftrace.session import materialize, run_dir
 
 
 def select_priority_source(df: DataFrame, ranks: DataFrame, group_cols: list[str], source_col: str = "source",
@@ -20,8 +13,8 @@ def select_priority_source(df: DataFrame, ranks: DataFrame, group_cols: list[str
                            compact: bool = False) -> DataFrame:
     """Per group keep every row of the best-ranked source present; unranked sources drop out.
 
-    ``ranks`` maps source names to priorities (1 is best).  It is a small,
-    configured table, so it is broadcast behind a size check.
+    ``ranks`` maps source names to priorities (1 is best).  Spark broadcasts it as long as
+    its files are below the broadcast threshold.
 
     For row-level input the best priority of each group is a ``min`` aggregate,
     computed partially before its shuffle, and joined back on the group keys: a
@@ -31,8 +24,7 @@ def select_priority_source(df: DataFrame, ranks: DataFrame, group_cols: list[str
     over each group is cheaper than a second pass.
     """
     ranked = df.join(
-        checked_broadcast(ranks.select(F.col(rank_source_col).alias("_rank_source"),
-                                       F.col(priority_col).alias("_priority"))),
+        ranks.select(F.col(rank_source_col).alias("_rank_source"), F.col(priority_col).alias("_priority")),
         F.col(source_col) == F.col("_rank_source"), "inner",
     ).drop("_rank_source")
     if compact:
@@ -89,6 +81,11 @@ def sample_per_group(df: DataFrame, group_col: str, n: int, seed: int = 42) -> D
     sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
     margin = F.lit(float(n)) + F.lit(8.0) * F.sqrt(F.lit(float(n))) + F.lit(64.0)
     sizes = sizes.withColumn("_p", F.least(F.lit(1.0), margin / F.col("_size")))
+    # Written and read back, the thresholds (one row per group) have a known size: Spark
+    # broadcasts them and thins the rows where they are scanned, before any shuffle.
+    path = run_dir(df.sparkSession, "sample-thresholds")
+    sizes.write.parquet(path)
+    sizes = df.sparkSession.read.schema(sizes.schema).parquet(path)
     candidates = (keyed.join(sizes, group_col, "inner")
                   .where(unit <= F.col("_p")))
     order = Window.partitionBy(group_col).orderBy("_h", *hash_cols)
@@ -97,6 +94,8 @@ def sample_per_group(df: DataFrame, group_col: str, n: int, seed: int = 42) -> D
     got = picked.groupBy(group_col).agg(F.count(F.lit(1)).alias("_got"))
     short = sizes.join(got, group_col, "left").where(
         F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_size"), F.lit(n))).select(group_col)
+    if short.isEmpty():
+        return picked.select(*df.columns)
     redo = (keyed.join(short, group_col, "left_semi")
             .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n))
     kept = picked.join(short, group_col, "left_anti").select(*df.columns)

@@ -115,13 +115,15 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     entry = F.col("entry")
     lead = entry_lead(entry)
     verbs = "|".join(KEPT_VERBS)
-    nodes = F.filter(F.split(entry, r"<[^>]*>"), lambda x: F.trim(x) != "")
-    last_node = html_unescape(F.try_element_at(nodes, F.lit(-1)))
+    nodes = F.filter(F.split(entry, r"<[^>]*>"), lambda x: strip_whitespace(x) != "")
+    last_node = strip_whitespace(html_unescape(F.try_element_at(nodes, F.lit(-1))))
     links = F.zip_with(F.regexp_extract_all(entry, F.lit(LINK), 1), F.regexp_extract_all(entry, F.lit(LINK), 2),
-                       lambda u, t: F.struct(html_unescape(u).alias("url"), t.alias("text")))
+                       lambda u, t: F.struct(u.alias("url"), t.alias("text")))
     channel = F.try_element_at(F.filter(links, lambda x: x.getField("url").contains("/channel/")), F.lit(-1))
     content = F.try_element_at(F.filter(links, lambda x: ~x.getField("url").contains("/channel/")), F.lit(-1))
 
+    content_url, channel_url = html_unescape(content.getField("url")), html_unescape(channel.getField("url"))
+
     def title(link: Column) -> Column:
         t = _visible(link.getField("text"))
         return nullif_empty(F.when(t.startswith("http"), F.lit("")).otherwise(t))
@@ -132,12 +134,12 @@ def parse_entries(entries: DataFrame) -> DataFrame:
         F.lit("HTML").alias("source"),
         nullif_empty(F.regexp_extract(lead, f"^({verbs})", 1)).alias("activity_type"),
         parse_timestamp(last_node).alias("published_at"),
-        extract_content_id(content.getField("url")).alias("content_id"),
+        extract_content_id(content_url).alias("content_id"),
         title(content).alias("content_title"),
-        content.getField("url").alias("content_url"),
-        extract_channel_id(channel.getField("url")).alias("channel_id"),
+        content_url.alias("content_url"),
+        extract_channel_id(channel_url).alias("channel_id"),
         title(channel).alias("channel_title"),
-        channel.getField("url").alias("channel_url"),
+        channel_url.alias("channel_url"),
     )
 
 

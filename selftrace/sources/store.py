@@ -69,8 +69,8 @@ class VersionedTable:
 
     Versions live in folders ``v=<number>-<tag>``.  A write without an explicit
     version takes the next number and a fresh tag, so two writers racing for the same
-    number never share a folder (the newer folder wins, the other update is simply not
-    seen).  A write with an explicit version (a stream batch) uses a fixed tag, so a
+    number never share a folder; the one that finishes second fails and takes its folder
+    back, so that no update is lost without a word.  A write with an explicit version (a stream batch) uses a fixed tag, so a
     replay replaces exactly what the first attempt wrote.
     """
 
@@ -138,9 +138,20 @@ class VersionedTable:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{VERSION_PREFIX}{version:09d}-{tag}")
+        own = f"{VERSION_PREFIX}{version:09d}-{tag}"
+        writer.parquet(f"{self.root}/{own}")
+        others = [name for number, name in self._folders() if number == version and name != own and self._committed(name)]
+        if others:
+            fs, path = _fs_path(self.spark, f"{self.root}/{own}")
+            fs.delete(path, True)
+            raise RuntimeError(f"another writer has stored version {version} of {self.root}; run this write again")
         return version
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of every committed version together, as for rejects that each batch writes apart."""
+        folders = [f"{self.root}/{name}" for _, name in self._folders() if self._committed(name)]
+        return self.spark.read.parquet(*folders) if folders else None
+
 
 class BucketedTable:
     """A Parquet table hash-partitioned into buckets by key columns.

@@ -15,6 +15,8 @@ STORED_COLUMNS = [*plan.LOAD_COLUMNS, "export_id", "row_no"]
 def batch_handler(target: BucketedTable, quarantine: VersionedTable):
     """Upsert one batch of export rows; its rejected rows go to the quarantine.
 
+    The quarantine has one version per batch; ``read_all()`` gives the rejects of all batches.
+
     Only the buckets holding the batch's transactions are rewritten.  Stored rows
     keep their export id and row number, so a replayed batch changes nothing.
     """
