@@ -134,4 +134,4 @@ def mixed(docs: DataFrame) -> DataFrame:
     own = F.struct(*[F.col(c) for c in docs.columns]).alias("document")
     named = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("source", "lang")]
     placed = docs.select(own, "doc_id", *named, words_and_topic("text").alias("m")).select("*", "m.*")
-    return placed.join(F.broadcast(rates), list(DIMENSIONS)).where(drawn()).select("document.*")
+    return placed.join(rates, list(DIMENSIONS)).where(drawn()).select("document.*")
