@@ -29,7 +29,7 @@ from selftrace.llm.common import table, tokenizer_file
 from selftrace.llm.token_counts import byte_letters
 
 #: Texts of this many characters share one index; bounds its memory.
-INDEX_CHARS = 16_000_000
+INDEX_CHARS = 8_000_000
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Up to here, case mapping and character classes are the same in every Unicode version, and all text is composed.
 LATIN_END = 0x24F
