@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from selftrace.functions.numbers import round_half_even
 from selftrace.functions.text import recode, split_camel_case
 from selftrace.functions.time import parse_timestamp, seconds_to_minutes, utc_wall_clock
-from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs
+from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs, non_null_count
 from selftrace.operators.load import check_foreign_key, conform_to_schema, latest_per_key
-from selftrace.operators.rollup import value_counts
 from selftrace.session import materialize
 from selftrace.sources.files import append_evolving, archive_snapshot
 from selftrace.specs import WORKOUT_METRICS_SPEC
@@ -36,20 +35,19 @@ _DOUBLES = ["distance", "moving_time", "elapsed_time", "average_speed", "max_spe
             "average_cadence", "average_heartrate", "max_heartrate", "calories", "suffer_score"]
 
 
-def latest_details(raw: DataFrame) -> DataFrame:
-    """Per activity id the row fetched last, then only rows with enough filled leaf fields."""
-    latest = latest_per_key(raw, ["id"], ["fetched_at"])
-    return drop_sparse_rows(latest, MIN_LEAVES, leaves=True)
-
-
 def clean_sport_type(c) -> F.Column:
     return split_camel_case(recode(c, SPORT_RECODES))
 
 
-def wide_table(raw: DataFrame) -> DataFrame:
-    """One cleaned row per activity: names, UTC start, minutes, doubles to 2 places."""
-    rows = latest_details(raw)
-    projected = rows.select(
+def wide_table(raw: DataFrame, columns: list[str] = WIDE_COLUMNS) -> DataFrame:
+    """One cleaned row per activity: names, UTC start, minutes, doubles to 2 places.
+
+    The row fetched last counts, if enough of its leaf fields are filled.  Only
+    ``columns`` are shuffled to find it; name few where few are used.
+    """
+    projected = raw.select(
+        "fetched_at",
+        non_null_count(raw, leaves=True).alias("n_filled"),
         "person_id",
         F.col("id").alias("activity_id"),
         "external_id",
@@ -67,8 +65,10 @@ def wide_table(raw: DataFrame) -> DataFrame:
         "private_note",
         F.col("map.polyline").alias("map_polyline"),
     )
-    return projected.select(*[round_half_even(F.col(c), 2).alias(c) if c in _DOUBLES else F.col(c)
-                              for c in WIDE_COLUMNS])
+    cleaned = projected.select("fetched_at", "n_filled", *[
+        round_half_even(F.col(c), 2).alias(c) if c in _DOUBLES else F.col(c) for c in columns])
+    latest = latest_per_key(cleaned, ["activity_id"], ["fetched_at"])
+    return latest.where(F.col("n_filled") >= MIN_LEAVES).select(*columns)
 
 
 def events(wide: DataFrame) -> DataFrame:
@@ -133,10 +133,6 @@ def ids_of_sport(raw: DataFrame, sport_type: str) -> DataFrame:
     return raw.where(F.col("sport_type") == sport_type).select(F.col("id").alias("activity_id")).distinct()
 
 
-def sports(raw: DataFrame) -> DataFrame:
-    return value_counts(raw, ["sport_type"])
-
-
 def ingest_new(raw: DataFrame, ledger_store, raw_store: str, archive_root: str) -> DataFrame:
     """Take in only unseen workouts: land their rows, archive them, then record their ids.
 
@@ -152,7 +148,7 @@ def ingest_new(raw: DataFrame, ledger_store, raw_store: str, archive_root: str)
         return rows
     batch = f"b{base_version + 1:09d}"
     append_evolving(rows, raw_store, batch)
-    archive_snapshot(rows, archive_root, "workouts_raw")
+    archive_snapshot(rows, archive_root, "workouts_raw", label=batch)
     taken = rows.select(F.col("id").alias("activity_id")).distinct()
     ledger_store.write(ledger_add(ledger, taken), version=base_version + 1)
     return rows

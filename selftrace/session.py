@@ -68,12 +68,13 @@ def work_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession, data_dir: str) -> str:
     """Warehouse root for tables derived from ``data_dir``.
 
-    ``selftrace.warehouse.dir`` wins when set; otherwise a folder under the shared
-    working folder, one per input location so that different inputs never mix.
+    ``selftrace.warehouse.dir`` wins when set; otherwise a folder under
+    ``spark.checkpoint.dir``, which later applications find again, or, where that is
+    unset too, under the private working folder.  Each input location has its own.
     """
     root = spark.conf.get("selftrace.warehouse.dir", None)
     if not root:
-        root = f"{work_dir(spark)}/warehouse"
+        root = f"{(spark.conf.get('spark.checkpoint.dir', None) or work_dir(spark)).rstrip('/')}/warehouse"
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{tag}"
 

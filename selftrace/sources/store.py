@@ -12,9 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from selftrace.session import materialize
 
 VERSION_PREFIX = "v="
 
@@ -38,32 +35,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs_path(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 class VersionedTable:
     """A Parquet table whose every write is a new, complete version.
 
@@ -151,68 +122,3 @@ class VersionedTable:
         """The rows of every committed version together, as for rejects that each batch writes apart."""
         folders = [f"{self.root}/{name}" for _, name in self._folders() if self._committed(name)]
         return self.spark.read.parquet(*folders) if folders else None
-
-
-class BucketedTable:
-    """A Parquet table hash-partitioned into buckets by key columns.
-
-    An update rewrites only the buckets it touches (dynamic partition overwrite), so
-    a micro-batch that changes a few keys costs a few buckets, not the table.  The
-    merged buckets are checkpointed before they are written, because a job may not
-    overwrite the files it reads.  A touched bucket left with no rows keeps one
-    placeholder row whose key columns are NULL; reads skip it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, bucket_cols: list[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.bucket_cols = list(bucket_cols)
-        self.buckets = buckets
-
-    def bucket_of(self):
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_cols]), F.lit(self.buckets)).cast("int")
-
-    def _raw(self) -> DataFrame | None:
-        if not any(name.startswith("bucket=") for name in list_children(self.spark, self.root)):
-            return None
-        return self.spark.read.parquet(self.root)
-
-    def read(self) -> DataFrame | None:
-        raw = self._raw()
-        if raw is None:
-            return None
-        present = F.lit(True)
-        for c in self.bucket_cols:
-            present = present & F.col(c).isNotNull()
-        return raw.where(present).drop("bucket")
-
-    def replace(self, fresh: DataFrame, cleared: DataFrame) -> None:
-        """Delete the rows whose bucket columns match a row of ``cleared``; add ``fresh``."""
-        # The keys are fixed before anything is written: they may derive from this table.
-        cleared = materialize(cleared.select(*self.bucket_cols).distinct().withColumn("bucket", self.bucket_of()))
-        touched = cleared.select("bucket").distinct()
-        fresh = fresh.withColumn("bucket", self.bucket_of())
-        raw = self._raw()
-        if raw is None:
-            merged = fresh
-        else:
-            current = raw.join(touched, "bucket", "left_semi")
-            kept = current.join(cleared, [*self.bucket_cols, "bucket"], "left_anti")
-            merged = kept.unionByName(fresh.select(*raw.columns))
-        merged = materialize(merged)
-        empty = touched.join(merged.select("bucket").distinct(), "bucket", "left_anti")
-        placeholders = empty.select(*[F.lit(None).cast(merged.schema[c].dataType).alias(c)
-                                      for c in merged.columns if c != "bucket"], "bucket")
-        (merged.unionByName(placeholders.select(*merged.columns))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.root))
-
-    def upsert(self, batch: DataFrame, order: list[str] | None = None) -> None:
-        """Upsert ``batch`` keyed by the bucket columns (larger ``order`` wins; see ``upsert``)."""
-        from selftrace.operators.load import upsert
-
-        raw = self.read()
-        keys = batch.select(*self.bucket_cols).distinct()
-        current = None if raw is None else raw.join(keys, self.bucket_cols, "left_semi")
-        merged = upsert(current, batch, self.bucket_cols, order)
-        self.replace(merged, keys)

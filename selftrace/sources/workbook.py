@@ -2,7 +2,8 @@
 
 Files are listed and read by Spark's ``binaryFile`` source, so many workbooks spread
 over tasks; each is decoded in ``mapInPandas`` with the standard library (a workbook
-is a zip of XML parts).  Cells come out as text and are typed by Spark afterwards.
+is a zip of XML parts).  Cells come out as text, dates in ISO form, and are typed by Spark
+afterwards.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ def _decoder(sheet: str, columns: list[str]):
     """Per-batch workbook decoder, built as a closure so workers need only the standard library."""
 
     def decode(batches):
+        import datetime
         import io
         import posixpath
         import re
@@ -35,6 +37,23 @@ def _decoder(sheet: str, columns: list[str]):
                 index = index * 26 + (ord(ch) - 64)
             return index - 1
 
+        def date_styles(book, names):
+            """Numbers of the cell styles that show a number as a date."""
+            if "xl/styles.xml" not in names:
+                return set()
+            styles = ET.fromstring(book.read("xl/styles.xml"))
+            # Built-in formats with a day; own formats have a d or y outside quotes and brackets.
+            dates = {*range(14, 18), 22}
+            for own in styles.iter(f"{main}numFmt"):
+                if re.search("[dy]", re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", own.get("formatCode").lower())):
+                    dates.add(int(own.get("numFmtId")))
+            used = styles.find(f"{main}cellXfs")
+            return {str(k) for k, xf in enumerate(used if used is not None else ()) if int(xf.get("numFmtId", 0)) in dates}
+
+        def iso_date(serial, first_day):
+            at = first_day + datetime.timedelta(seconds=round(float(serial) * 86400))
+            return at.isoformat(" ") if at.time() != datetime.time() else at.date().isoformat()
+
         def sheet_rows(content):
             book = zipfile.ZipFile(io.BytesIO(content))
             names = set(book.namelist())
@@ -48,6 +67,9 @@ def _decoder(sheet: str, columns: list[str]):
             rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
             target = next(r.get("Target") for r in rels.iter(f"{pkg}Relationship") if r.get("Id") == rid)
             part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}")
+            dated = date_styles(book, names)
+            counts_from_1904 = any(p.get("date1904") in ("1", "true") for p in workbook.iter(f"{main}workbookPr"))
+            first_day = datetime.datetime(1904, 1, 1) if counts_from_1904 else datetime.datetime(1899, 12, 30)
             shared = []
             if "xl/sharedStrings.xml" in names:
                 for item in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{main}si"):
@@ -64,6 +86,8 @@ def _decoder(sheet: str, columns: list[str]):
                         value = None if v is None else v.text
                         if kind == "s" and value is not None:
                             value = shared[int(value)]
+                        elif kind in (None, "n") and value is not None and cell.get("s") in dated:
+                            value = iso_date(value, first_day)
                     cells[column_index(cell.get("r"))] = value
                 rows.append((int(row.get("r")), cells))
             return rows

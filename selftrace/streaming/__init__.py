@@ -1,8 +1,8 @@
 """Structured Streaming versions of the incremental jobs.
 
 Each job reads a file stream with a declared schema and applies every micro-batch
-in ``foreachBatch``.  Writes are versioned by batch id (batch ``b`` writes version
-``b + 1`` and reads the latest version before it), so when Spark replays a batch
-after a failure the replay rewrites the same version with the same content:
-progress is checkpointed and no effect is applied twice.
+in ``foreachBatch``.  A batch only adds files, in a folder named after its id, and
+readers choose the row that counts for each key.  When Spark replays a batch after a
+failure, the replay rewrites that folder with the same content: progress is
+checkpointed, no effect is applied twice and no earlier result is at risk.
 """

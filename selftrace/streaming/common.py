@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from selftrace.sources.store import VersionedTable
-
 
 def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema (``path`` is a folder or a glob)."""
@@ -27,9 +26,18 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return writer.start()
 
 
-def base_version(store: VersionedTable, batch_id: int) -> int | None:
-    """The version a batch builds on: the latest one written before it."""
-    return store.latest_before(batch_id + 1)
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write what a micro-batch adds to the table in ``path``.
+
+    A replay replaces this batch only; what other batches wrote is never touched, so a
+    stop in the middle of a write costs nothing but the replay.
+    """
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches in ``path``, with the number of their ``batch``."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
 
 
 def single_file_glob(data_dir: str, name: str) -> str:

@@ -3,8 +3,8 @@
 A late sample from a better source can replace a whole person-day, so results
 cannot be merged additively.  Each micro-batch lands its step samples, then
 recomputes every person-day it touches from all landed samples of that day, and
-replaces those days in the table: hours that vanish are deleted.  The table is
-bucketed by person and day, so a batch rewrites only the buckets it touches.
+appends one row per day with its hours.  Readers take each day from the newest batch
+that holds it, so hours that vanish are gone.
 """
 
 from __future__ import annotations
@@ -13,39 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selftrace.plans import health as plan
-from selftrace.sources.store import BucketedTable
 from selftrace.sources.tables import SCHEMAS
-from selftrace.streaming.common import file_stream, run_batches
+from selftrace.streaming.common import file_stream, read_batches, run_batches, write_batch
 
 METRIC = "StepCount"
 DAY = ["person_id", "date"]
 
 
-def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target: BucketedTable):
+def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         steps = (plan.enrich_samples(batch).where(F.col("metric") == METRIC)
                  .withColumn("month", F.trunc("date", "month")))
-        steps.write.mode("overwrite").partitionBy("month").parquet(f"{raw_store}/batch={batch_id}")
-        landed = spark.read.parquet(raw_store).where(F.col("batch") <= batch_id).drop("batch")
-        touched = steps.select(*DAY, "month").distinct()
+        write_batch(steps, raw_store, batch_id, ("month",))
+        landed = read_batches(spark, raw_store, steps.schema).where(F.col("batch") <= batch_id)
+        touched = landed.where(F.col("batch") == batch_id).select(*DAY, "month").distinct()
         # The month is a partition column of the landed samples, so joining on it
         # lets Spark prune to the months this batch touches.
-        day_rows = landed.join(touched, [*DAY, "month"], "left_semi").drop("month")
-        touched = touched.drop("month")
-        facts = plan.best_source_facts(day_rows, ranks)
-        fresh = plan.hourly_table(facts, "health_steps_hourly")
-        # Replace every touched person-day: hours that vanished are deleted.  A replay
-        # of this batch recomputes the same days from the same landed samples.
-        target.replace(fresh, touched)
+        day_rows = landed.drop("batch").join(touched, [*DAY, "month"], "left_semi").drop("month")
+        fresh = plan.hourly_table(plan.best_source_facts(day_rows, ranks), "health_steps_hourly")
+        hour = F.struct(*[F.col(c) for c in fresh.columns if c not in DAY]).alias("hour_row")
+        # A touched day without hours is stored too: it hides what earlier batches say of it.
+        days = fresh.select(*DAY, hour).unionByName(touched.select(*DAY), allowMissingColumns=True)
+        write_batch(days.groupBy(*DAY).agg(F.collect_list("hour_row").alias("hours")), target, batch_id)
 
     return handle
 
 
+def read_steps(spark: SparkSession, target: str) -> DataFrame:
+    """Each person-day as the newest batch has it, one row per hour."""
+    days = spark.read.parquet(target)
+    return days.groupBy(*DAY).agg(F.max_by("hours", "batch").alias("hours")).select(*DAY, F.inline("hours"))
+
+
 def stream_steps(spark: SparkSession, source: str, ranks: DataFrame, root: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything available; return the hourly step table."""
-    target = BucketedTable(spark, f"{root}/health_steps_hourly", DAY)
+    target = f"{root}/health_steps_hourly"
     stream = file_stream(spark, source, SCHEMAS["health_records"], max_files_per_trigger)
     run_batches(stream, batch_handler(spark, ranks, f"{root}/raw", target),
                 f"{root}/_checkpoint").awaitTermination()
-    return target.read()
+    return read_steps(spark, target)

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from selftrace.operators.load import latest_per_key
 from selftrace.plans import spend as plan
-from selftrace.sources.store import BucketedTable, VersionedTable
+from selftrace.sources.store import VersionedTable
 from selftrace.sources.tables import SCHEMAS
-from selftrace.streaming.common import file_stream, run_batches
+from selftrace.streaming.common import file_stream, run_batches, write_batch
 
 STORED_COLUMNS = [*plan.LOAD_COLUMNS, "export_id", "row_no"]
 
 
-def batch_handler(target: BucketedTable, quarantine: VersionedTable):
+def batch_handler(target: str, quarantine: VersionedTable):
     """Upsert one batch of export rows; its rejected rows go to the quarantine.
 
     The quarantine has one version per batch; ``read_all()`` gives the rejects of all batches.
 
-    Only the buckets holding the batch's transactions are rewritten.  Stored rows
-    keep their export id and row number, so a replayed batch changes nothing.
+    The batch's transactions are appended with their export id and row number, by which
+    readers choose, so a replayed batch changes nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = plan.clean_rows(batch)
         quarantine.write(plan.rejects(cleaned), version=batch_id + 1)
-        winners = plan.load_winners(cleaned).select(*STORED_COLUMNS)
-        target.upsert(winners, order=["export_id", "row_no"])
+        write_batch(plan.load_winners(cleaned).select(*STORED_COLUMNS), target, batch_id)
 
     return handle
 
@@ -37,8 +37,9 @@ def stream_upsert(spark: SparkSession, source: str, root: str, max_files_per_tri
     Rows keep their export id and row number, so an export applied again, or an
     older one applied after a newer, changes nothing.
     """
-    target = BucketedTable(spark, f"{root}/spend", ["transaction_id"])
+    target = f"{root}/spend"
     quarantine = VersionedTable(spark, f"{root}/spend_rejects")
     stream = file_stream(spark, source, SCHEMAS["spending"], max_files_per_trigger)
     run_batches(stream, batch_handler(target, quarantine), f"{root}/_checkpoint").awaitTermination()
-    return target.read().select(*plan.LOAD_COLUMNS)
+    stored = latest_per_key(spark.read.parquet(target), ["transaction_id"], ["export_id", "row_no", "batch"])
+    return stored.select(*plan.LOAD_COLUMNS)

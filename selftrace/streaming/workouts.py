@@ -7,31 +7,34 @@ from pyspark.sql import functions as F
 
 from selftrace.plans import workouts as plan
 from selftrace.sources.files import read_evolving
-from selftrace.sources.store import VersionedTable
+from selftrace.sources.store import VersionedTable, path_exists
 from selftrace.sources.tables import SCHEMAS
-from selftrace.streaming.common import base_version, file_stream, run_batches
+from selftrace.streaming.common import file_stream, run_batches
 
 
-def batch_handler(ledger: VersionedTable, raw_store: str):
-    """Land the rows of ids the ledger has not seen, then record those ids."""
+def batch_handler(spark: SparkSession, start: DataFrame, raw_store: str):
+    """Land the rows of ids that neither the starting ledger nor an earlier batch has."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.read(base_version(ledger, batch_id))
-        rows = plan.landed_rows(batch, plan.new_ids(batch, seen))
-        rows.write.mode("overwrite").parquet(f"{raw_store}/batch=b{batch_id:09d}")
-        taken = rows.select(F.col("id").alias("activity_id")).distinct()
-        ledger.write(plan.ledger_add(seen, taken), version=batch_id + 1)
+        name, seen = f"b{batch_id:09d}", start
+        if path_exists(spark, raw_store):
+            landed = spark.read.schema("id BIGINT, batch STRING").parquet(raw_store).where(F.col("batch") < name)
+            seen = seen.unionByName(landed.select(plan.id_text("id").alias("activity_id")))
+        plan.landed_rows(batch, plan.new_ids(batch, seen)).write.mode("overwrite").parquet(f"{raw_store}/batch={name}")
 
     return handle
 
 
 def stream_ingest(spark: SparkSession, source: str, starting_ledger: DataFrame, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the ingest over everything available; return the ids taken in."""
+    """Run the ingest over everything available; return the ids taken in.
+
+    The ledger is the starting one, kept in ``root`` for later runs, and the ids landed since.
+    """
     ledger = VersionedTable(spark, f"{root}/ledger")
     if ledger.current_version() is None:
         ledger.write(starting_ledger.select("activity_id"), version=0)
     stream = file_stream(spark, source, SCHEMAS["workouts"], max_files_per_trigger)
-    run_batches(stream, batch_handler(ledger, f"{root}/raw"), f"{root}/_checkpoint").awaitTermination()
+    run_batches(stream, batch_handler(spark, ledger.read(), f"{root}/raw"), f"{root}/_checkpoint").awaitTermination()
     landed = read_evolving(spark, f"{root}/raw")
     return landed.select("id").distinct()

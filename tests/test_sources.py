@@ -86,41 +86,6 @@ def test_versioned_table_never_overwrites_what_it_reads(spark, tmp_path):
     assert sorted(r.k for r in table.read(v1).collect()) == [1]
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
-    from selftrace.sources.store import BucketedTable
-
-    table = BucketedTable(spark, str(tmp_path / "b"), ["k"], buckets=4)
-    rows = spark.createDataFrame([(k, f"v{k}") for k in range(20)], "k int, v string")
-    table.replace(rows, rows.select("k"))
-    assert table.read().count() == 20
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "b").iterdir() if p.is_dir()}
-
-    one = spark.createDataFrame([(3, "new")], "k int, v string")
-    table.replace(one, one.select("k"))
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "b").iterdir() if p.is_dir()}
-    changed = [name for name in before if before[name] != after[name]]
-    assert len(changed) == 1
-    assert dict((r.k, r.v) for r in table.read().collect())[3] == "new"
-
-    # Clearing every key of one bucket leaves it empty: the keys must disappear.
-    bucket = table.read().withColumn("b", table.bucket_of()).where("k = 3").first().b
-    members = table.read().withColumn("b", table.bucket_of()).where(f"b = {bucket}").select("k")
-    member_keys = {r.k for r in members.collect()}
-    table.replace(spark.createDataFrame([], "k int, v string"), members)
-    left = {r.k for r in table.read().collect()}
-    assert not left & member_keys
-    assert len(left) == 20 - len(member_keys)
-
-
-def test_bucketed_upsert_keeps_the_larger_order(spark, tmp_path):
-    from selftrace.sources.store import BucketedTable
-
-    table = BucketedTable(spark, str(tmp_path / "u"), ["k"], buckets=3)
-    table.upsert(spark.createDataFrame([(1, "b", 2), (2, "x", 1)], "k int, v string, o int"), order=["o"])
-    table.upsert(spark.createDataFrame([(1, "a", 1), (3, "c", 1)], "k int, v string, o int"), order=["o"])
-    assert sorted(map(tuple, table.read().select("k", "v", "o").collect())) == [(1, "b", 2), (2, "x", 1), (3, "c", 1)]
-
-
 def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     table.write(spark.createDataFrame([(1,)], "k int"))
@@ -146,6 +111,8 @@ def _workbook(path, sheets):
             return ""
         if isinstance(value, (int, float)):
             return f'<c r="{ref}"><v>{value}</v></c>'
+        if value.startswith("date:"):
+            return f'<c r="{ref}" s="1"><v>{value[5:]}</v></c>'
         if value.startswith("inline:"):
             return f'<c r="{ref}" t="inlineStr"><is><t>{escape(value[7:])}</t></is></c>'
         shared.append(value)
@@ -164,6 +131,8 @@ def _workbook(path, sheets):
             rels.append(f'<Relationship Id="rId{n}" Type="{rel}/worksheet" Target="worksheets/sheet{n}.xml"/>')
         book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>{"".join(entries)}</sheets></workbook>')
         book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}">{"".join(rels)}</Relationships>')
+        book.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/></numFmts>'
+                      '<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/></cellXfs></styleSheet>')
         items = "".join(f"<si><t>{escape(s)}</t></si>" for s in shared)
         book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{items}</sst>')
 
@@ -192,3 +161,13 @@ def test_command_line_runs_one_job(spark, sf_small, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["type", "n_rows"]
     assert written.agg({"n_rows": "sum"}).first()[0] == spark.read.parquet(f"{sf_small}/health_records.parquet").count()
+
+
+def test_workbook_date_cells_become_dates(spark, tmp_path):
+    from datetime import date, datetime
+
+    from selftrace.sources.workbook import scan_workbooks
+
+    _workbook(tmp_path / "d.xlsx", {"Data": [["Day", "At", "Amount"], ["date:45292", "date:45292.5", 45292]]})
+    got = scan_workbooks(spark, str(tmp_path), "Data", "Day date, At timestamp, Amount double").first()
+    assert (got.Day, got.At, got.Amount) == (date(2024, 1, 1), datetime(2024, 1, 1, 12), 45292.0)

@@ -87,3 +87,29 @@ def test_stream_jobs_run_over_landed_tables(spark, sf_small):
     assert streams.spend_stream_upsert(spark, sf_small).count() == spend.load(spark, sf_small).count()
     assert streams.workout_stream_ingest(spark, sf_small).count() == workouts.incremental_ingest(
         spark, sf_small).select("id").distinct().count()
+
+
+def test_steps_stream_starts_without_steps_and_survives_a_stopped_write(spark, sf_small, tmp_path):
+    source, root = tmp_path / "landing", tmp_path / "state"
+    source.mkdir()
+    rows = read(spark, sf_small, "health_records")
+    steps = F.col("type").endswith("StepCount")
+    ranks = read(spark, sf_small, "source_ranks")
+    _land(rows.where(~steps), str(source), "part-0")
+    assert stream_steps(spark, str(source), ranks, str(root)).count() == 0
+    _land(rows.where(steps), str(source), "part-1")
+    # What a writer leaves that stopped before it committed its batch.
+    stopped = root / "health_steps_hourly" / "batch=1" / "_temporary" / "0"
+    stopped.mkdir(parents=True)
+    (stopped / "part-00000.parquet").write_bytes(b"half a file")
+    got = stream_steps(spark, str(source), ranks, str(root))
+    cols = ["person_id", "date", "hour", "step_count"]
+    assert _rows(got, cols) == _rows(health.steps_hourly(spark, sf_small), cols)
+
+
+def test_ingest_with_a_state_folder_takes_each_row_in_once(spark, sf_small, tmp_path):
+    state = str(tmp_path / "ingest")
+    assert workouts.incremental_ingest(spark, sf_small, state).count() > 0
+    assert workouts.incremental_ingest(spark, sf_small, state).count() == 0
+    archives = [d for _, dirs, _ in os.walk(os.path.join(state, "archive")) for d in dirs if d.startswith("snapshot=")]
+    assert len(archives) == 1
