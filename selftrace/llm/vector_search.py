@@ -140,7 +140,8 @@ def nearest(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     points = staged(few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vector-points")
     shards = max(1, -(-points.count() // SHARD_POINTS))
     dealt = points.withColumn("shard", F.concat_ws("-", F.size("vector"), F.pmod(F.xxhash64("vector"), F.lit(shards))))
-    index = staged(dealt.groupBy("shard").applyInPandas(
+    # A shard is small but takes long to index: a fixed number keeps Spark from merging partitions.
+    index = staged(dealt.repartition(2 * shards, "shard").groupBy("shard").applyInPandas(
         index_shard, "shard string, size int, vectors array<double>, ids array<array<long>>, neighbours array<array<int>>"
     ), "vector-index")
     asked = clean(queries).distinct()
