@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from selftrace.llm.common import staged, table
 
-SHARD_POINTS = 5_000
+SHARD_POINTS = 10_000
 QUERY_BLOCK = 2_000
 LINKS = 12
 BUILD_WIDTH = 48
+BUILD_BLOCK = 512
 SEARCH_WIDTH = 96
+#: Points kept on the levels above the lowest; one alone gets stuck where vectors form tight groups.
+UPPER_WIDTH = 24
 NEAREST = 10
 
 
@@ -55,52 +58,80 @@ def search_level(vectors, links, query, entry: list[tuple[float, int]], width: i
     return sorted((-d, p) for d, p in best)
 
 
-def spread_out(vectors, found: list[tuple[float, int]], most: int) -> list[int]:
-    """Neighbours for a point among ``found``: nearest first, those nearer to a chosen one only to fill up."""
-    points = [p for _, p in found]
-    own = vectors[points]
-    squares = np.einsum("ij,ij->i", own, own)
-    between = squares[:, None] + squares[None, :] - 2 * (own @ own.T)
-    chosen, rest = [], []
-    for k, (distance, _) in enumerate(found):
-        (chosen if len(chosen) < most and (not chosen or between[k, chosen].min() > distance) else rest).append(k)
-    return [points[k] for k in (chosen + rest)[:most]]
+def spread_out(vectors, near: np.ndarray, gaps: np.ndarray, most: int) -> np.ndarray:
+    """For each row of ``near`` (points, nearest first, -1 at the end) the ``most`` to link with.
+
+    Points come first that are nearer to the row's own point than to any taken before; others fill up.
+    """
+    found = vectors[near]
+    squares = np.einsum("ijk,ijk->ij", found, found)
+    between = squares[:, :, None] + squares[:, None, :] - 2 * (found @ found.transpose(0, 2, 1))
+    real = near >= 0
+    taken = np.zeros(near.shape, dtype=bool)
+    for k in range(near.shape[1]):
+        hidden = (taken & (between[:, k] <= gaps[:, k, None])).any(axis=1)
+        taken[:, k] = real[:, k] & ~hidden & (taken.sum(axis=1) < most)
+    order = np.argsort(np.where(real, ~taken, 2), axis=1, kind="stable")[:, :most]
+    return np.take_along_axis(near, order, axis=1)
+
+
+def earlier_links(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links (point, other, squared distance) of each point with nearest ones among those before it."""
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    links = []
+    for start in range(0, len(vectors), BUILD_BLOCK):
+        end = min(start + BUILD_BLOCK, len(vectors))
+        gaps = squares[start:end, None] + squares[:end] - 2 * (vectors[start:end] @ vectors[:end].T)
+        gaps[np.arange(end) >= np.arange(start, end)[:, None]] = np.inf
+        near = np.argpartition(gaps, min(BUILD_WIDTH, end) - 1, axis=1)[:, :BUILD_WIDTH]
+        near = np.take_along_axis(near, np.argsort(np.take_along_axis(gaps, near, axis=1), axis=1), axis=1)
+        own = np.take_along_axis(gaps, near, axis=1)
+        chosen = spread_out(vectors, np.where(np.isinf(own), -1, near), own, LINKS)
+        row, slot = np.nonzero(chosen >= 0)
+        links.append((row + start, chosen[row, slot], gaps[row, chosen[row, slot]]))
+    return tuple(np.concatenate(part) for part in zip(*links))
+
+
+def link_level(vectors: np.ndarray, slots: int) -> np.ndarray:
+    """Neighbours (points, slots) on one level: links both ways, the crowded points' thinned out."""
+    point, other, gap = earlier_links(vectors)
+    ends, others, gaps = np.concatenate([point, other]), np.concatenate([other, point]), np.concatenate([gap, gap])
+    order = np.lexsort((gaps, ends))
+    ends, others, gaps = ends[order], others[order], gaps[order]
+    at = np.arange(len(ends)) - np.searchsorted(ends, ends)
+    held = at < 3 * slots
+    near = np.full((len(vectors), 3 * slots), -1)
+    far = np.full(near.shape, np.inf)
+    near[ends[held], at[held]], far[ends[held], at[held]] = others[held], gaps[held]
+    blocks = range(0, len(vectors), BUILD_BLOCK)
+    return np.concatenate([spread_out(vectors, near[b : b + BUILD_BLOCK], far[b : b + BUILD_BLOCK], slots) for b in blocks])
 
 
 def build_graph(vectors: np.ndarray, seed: int = 5) -> list[np.ndarray]:
     """Neighbours per level, lowest first, each an array (points, slots) with -1 in free slots.
 
-    Points are numbered so that the first one reaches the top level: searches start there.
+    The points enter one after the other and link with near ones among those before them.  A
+    shard is small enough to find these exactly, for a block of points at a time, instead of
+    by a walk for each.  Point 0 reaches the top level: searches start there.
     """
     n = len(vectors)
     heights = np.minimum(np.random.default_rng(seed).exponential(1 / np.log(LINKS), n).astype(int), 8)
-    heights[0] = max(heights.max(), 0)
-    levels = [np.full((n, LINKS * 2 if level == 0 else LINKS), -1, dtype=np.int32) for level in range(heights[0] + 1)]
-    for point in range(1, n):
-        query = vectors[point]
-        near = [(float(((vectors[0] - query) ** 2).sum()), 0)]
-        for level in range(heights[0], -1, -1):
-            links = levels[level]
-            near = search_level(vectors, links, query, near, BUILD_WIDTH if level <= heights[point] else 1)
-            if level > heights[point]:
-                continue
-            for other in spread_out(vectors, near[: LINKS * 3], LINKS):
-                links[point, np.argmin(links[point])] = other
-                free = np.flatnonzero(links[other] < 0)
-                if len(free):
-                    links[other, free[0]] = point
-                    continue
-                known = [*links[other].tolist(), point]
-                gap = ((vectors[known] - vectors[other]) ** 2).sum(axis=1)
-                kept = spread_out(vectors, sorted(zip(gap.tolist(), known)), links.shape[1])
-                links[other] = kept
+    heights[0] = heights.max()
+    levels = []
+    for level in range(heights[0] + 1):
+        members = np.flatnonzero(heights >= level)
+        slots = LINKS if level else LINKS * 2
+        own = link_level(vectors[members], slots)
+        links = np.full((n, slots), -1, dtype=np.int32)
+        links[members] = np.where(own >= 0, members[own], -1)
+        levels.append(links)
     return levels
 
 
 def search_graph(vectors, levels, query, width: int) -> list[int]:
     near = [(float(((vectors[0] - query) ** 2).sum()), 0)]
     for level in range(len(levels) - 1, -1, -1):
-        near = search_level(vectors, levels[level], query, near, width if level == 0 else 1)
+        near = search_level(vectors, levels[level], query, near, width if level == 0 else UPPER_WIDTH)
     return [p for _, p in near]
 
 
