@@ -150,3 +150,8 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late samples per person and metric, and the days whose chosen source they change."""
     return plan.late_samples(read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks"))
+
+
+def daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures against the person's own preceding four weeks, to spot unusual days."""
+    return plan.daily_baseline(metric_rollup(spark, data_dir))

@@ -42,3 +42,8 @@ def tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses and entries per person and tag, ignoring case and edge white space."""
     return plan.tag_counts(plan.tag_table(_entries(spark, data_dir)))
+
+
+def tag_moods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mood of the entries with each tag of a person against that of the others."""
+    return plan.tag_moods(_entries(spark, data_dir))

@@ -248,3 +248,19 @@ def late_samples(records: DataFrame, ranks: DataFrame, late_after_hours: float =
         F.round(F.max("max_lag_hours") / F.lit(24.0), 2).alias("max_delay_days"),
         F.count_if("changed").alias("days_changed"),
     )
+
+
+def daily_baseline(rollup: DataFrame, days: int = 28) -> DataFrame:
+    """Each daily figure of a metric rollup against the person's own preceding ``days`` calendar days."""
+    before = (Window.partitionBy("person_id", "metric").orderBy(F.unix_date("date")).rangeBetween(-days, -1))
+    mean, spread = F.col("baseline_mean"), F.col("spread")
+    deviation = (F.col("value") - mean) / F.col("baseline_sd")
+    return (rollup.where(F.col("hour").isNull())
+            .select("person_id", "metric", "date", "value",
+                    F.count("value").over(before).cast("int").alias("baseline_days"),
+                    F.avg("value").over(before).alias("baseline_mean"),
+                    F.stddev_samp("value").over(before).alias("spread"))
+            .withColumn("baseline_sd", F.when(spread < F.abs(mean) * 1e-6, 0.0).otherwise(spread))
+            .withColumn("deviation", F.when(F.col("baseline_sd") > 0,
+                                            F.when(F.abs(deviation) < 1e-9, 0.0).otherwise(deviation)))
+            .drop("spread"))

@@ -226,3 +226,20 @@ per_day AS (
 SELECT person_id, metric, sum(n) AS samples, sum(n_late) AS late_samples,
        round(max(max_lag_hours) / 24.0, 2) AS max_delay_days, count(*) FILTER (WHERE changed) AS days_changed
 FROM per_day GROUP BY ALL"""
+
+HEALTH_DAILY_BASELINE_SQL = f"""WITH daily AS (
+  SELECT person_id, metric, date, value FROM ({HEALTH_METRIC_ROLLUP_SQL}) WHERE hour IS NULL
+),
+spread AS (
+  SELECT d.person_id, d.metric, d.date, d.value, count(b.value)::INT AS baseline_days,
+         avg(b.value) AS baseline_mean, stddev_samp(b.value) AS sd
+  FROM daily d LEFT JOIN daily b
+    ON b.person_id = d.person_id AND b.metric = d.metric AND b.date BETWEEN d.date - 28 AND d.date - 1
+  GROUP BY ALL
+),
+rated AS (SELECT *, CASE WHEN sd < abs(baseline_mean) * 1e-6 THEN 0 ELSE sd END AS baseline_sd FROM spread)
+SELECT person_id, metric, date, value, baseline_days, baseline_mean, baseline_sd,
+       CASE WHEN baseline_sd > 0 THEN
+         CASE WHEN abs((value - baseline_mean) / baseline_sd) < 1e-9 THEN 0
+              ELSE (value - baseline_mean) / baseline_sd END END AS deviation
+FROM rated"""

@@ -73,3 +73,20 @@ def tag_counts(tags: DataFrame) -> DataFrame:
     return (tags.withColumn("tag", F.lower(strip_whitespace("activities")))
             .groupBy("person_id", "tag")
             .agg(F.count(F.lit(1)).alias("n_uses"), F.count_distinct("date_time").alias("n_entries")))
+
+
+def tag_moods(parsed: DataFrame) -> DataFrame:
+    """Mean mood of a person's entries with each tag and of the others, tags compared as in :func:`tag_counts`."""
+    scored = parsed.where(F.col("mood_score").isNotNull())
+    filled = F.when(F.col("activities") != "", F.col("activities"))
+    pieces = F.transform(F.split(filled, r" \| "), lambda piece: F.lower(strip_whitespace(piece)))
+    tagged = scored.select("person_id", "mood_score", F.explode(F.array_distinct(pieces)).alias("tag"))
+    with_tag = tagged.groupBy("person_id", "tag").agg(
+        F.count("*").alias("n_with"), F.avg("mood_score").alias("mood_with"), F.sum("mood_score").alias("sum_with"))
+    totals = scored.groupBy(F.col("person_id").alias("owner")).agg(
+        F.count("*").alias("n_all"), F.sum("mood_score").alias("sum_all"))
+    n_without = F.col("n_all") - F.col("n_with")
+    mood_without = F.when(n_without > 0, (F.col("sum_all") - F.col("sum_with")) / n_without)
+    return with_tag.join(totals, F.col("person_id").eqNullSafe(F.col("owner"))).select(
+        "person_id", "tag", "n_with", "mood_with", n_without.alias("n_without"), mood_without.alias("mood_without"),
+        (F.col("mood_with") - mood_without).alias("difference"))

@@ -42,3 +42,19 @@ JOURNAL_TAG_COUNTS_SQL = f"""WITH {_TAGS.strip()}
 SELECT person_id, lower(regexp_replace(activities, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS tag,
        count(*) AS n_uses, count(DISTINCT date_time) AS n_entries
 FROM tags GROUP BY ALL"""
+
+JOURNAL_TAG_MOODS_SQL = f"""WITH {_ENTRIES.strip()},
+scored AS (SELECT row_number() OVER () AS entry, * FROM parsed WHERE mood_score IS NOT NULL),
+tagged AS (
+  SELECT DISTINCT entry, person_id, mood_score,
+         lower(regexp_replace(piece, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS tag
+  FROM (SELECT *, unnest(string_split(activities, ' | ')) AS piece FROM scored WHERE activities <> '')
+),
+tags AS (SELECT DISTINCT person_id, tag FROM tagged)
+SELECT t.person_id, t.tag,
+       count(g.entry) AS n_with, avg(s.mood_score) FILTER (g.entry IS NOT NULL) AS mood_with,
+       count(*) - count(g.entry) AS n_without, avg(s.mood_score) FILTER (g.entry IS NULL) AS mood_without,
+       avg(s.mood_score) FILTER (g.entry IS NOT NULL) - avg(s.mood_score) FILTER (g.entry IS NULL) AS difference
+FROM tags t JOIN scored s ON s.person_id IS NOT DISTINCT FROM t.person_id
+LEFT JOIN tagged g ON g.entry = s.entry AND g.tag = t.tag
+GROUP BY ALL"""

@@ -27,6 +27,7 @@ CASES = [
     ("type_counts", "HEALTH_TYPE_COUNTS_SQL"),
     ("source_coverage", "HEALTH_SOURCE_COVERAGE_SQL"),
     ("late_samples", "HEALTH_LATE_SAMPLES_SQL"),
+    ("daily_baseline", "HEALTH_DAILY_BASELINE_SQL"),
 ]
 
 

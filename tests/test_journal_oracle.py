@@ -15,6 +15,7 @@ CASES = [
     ("tables", "JOURNAL_TABLES_SQL"),
     ("tags", "JOURNAL_TAGS_SQL"),
     ("tag_counts", "JOURNAL_TAG_COUNTS_SQL"),
+    ("tag_moods", "JOURNAL_TAG_MOODS_SQL"),
 ]
 
 
