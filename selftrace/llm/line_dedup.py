@@ -1,22 +1,24 @@
 """Removes passages of several lines that the corpus has already.
 
-Documents are cut into chunks of lines where a rolling hash over the hashes of the last
-lines says so.  The cuts depend on nearby lines only, so a passage is cut alike wherever it
-stands, however many lines come before it.  A line of ``LONG_LINE`` words or more is a
-chunk by itself.  Of a chunk that occurs again, the copy in the smallest document stays
-(the first one there); the others go after their bytes were compared.
-
-Only chunks of two or more lines with words, or with a long line, are removed: single
-short lines such as greetings repeat by chance.  Null texts stay null, empty ones empty.
-Rows that agree in document id and text count as one document, so they keep their text
-both.  Columns other than the text pass through unchanged.
+A passage is a run of lines of which two or more have words, ``MIN_WORDS`` in all, or a
+single line of ``LONG_LINE`` words.  A line goes if it lies in a passage that stands
+earlier: in a document with a smaller id, or further up in the same one.  The first copy
+of every line therefore stays.  Other single lines, such as greetings, repeat by chance
+and stay.  Blank lines after a removed line go with it.
+
+It is enough to compare the shortest passages that start or end at each line: together
+they cover every longer one, whatever stands around it.  They are compared by hashes of
+128 bits, which for 10 ** 12 passages collide with a probability below 10 ** -14.
+
+Null texts stay null, empty ones empty.  Rows that agree in document id and text count as
+one document, so they keep their text both.  Columns other than the text pass through
+unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,84 +28,100 @@ from selftrace.llm.common import staged, table
 
 LONG_LINE = 50
 MIN_WORDS = 10
-#: A cut follows a line if the rolling hash over it and the line before is divisible by this.
-CUT_EVERY = 2
 
-CHUNK = "array<struct<first_line int, n_lines int, removable boolean, digest long>>"
+PASSAGE = "array<struct<first_line int, last_line int, digest binary>>"
 
 
-def line_chunks(text: str | None) -> list[tuple[int, int, bool, int]]:
-    """Chunks of a text: first line (from 1), lines, whether it may be removed, and a hash of its bytes."""
+def shortest_passages(text: str | None) -> list[tuple[int, int, bytes]]:
+    """First line, last line (from 0) and a hash of the bytes of each passage that holds no shorter one at its start or end."""
     if not text:
         return []
     lines = text.encode("utf-8", "replace").split(b"\n")
-    sizes = [len(line.split()) for line in lines]
-    chunks, start, previous = [], 0, 0
-    for at, line in enumerate(lines):
-        own = crc32(line)
-        rolling, previous = (previous * 31 + own) >> 4, own
-        ends = at + 1 == len(lines) or sizes[at] >= LONG_LINE or sizes[at + 1] >= LONG_LINE
-        if ends or rolling % CUT_EVERY == 0:
-            words, with_words = sum(sizes[start : at + 1]), sum(map(bool, sizes[start : at + 1]))
-            removable = words >= LONG_LINE or with_words > 1 and words >= MIN_WORDS
-            digest = blake2b(b"\n".join(lines[start : at + 1]), digest_size=8).digest()
-            chunks.append((start + 1, at + 1 - start, removable, int.from_bytes(digest, "little", signed=True)))
-            start = at + 1
-    return chunks
-
-
-def chunks_of(text: str) -> Column:
-    @F.pandas_udf(CHUNK)
-    def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = ("first_line", "n_lines", "removable", "digest")
+    sizes = [(at, n) for at, line in enumerate(lines) if (n := len(line.split()))]
+    places = {(at, at) for at, n in sizes if n >= LONG_LINE}
+    first = words = 0
+    for last, (end, n) in enumerate(sizes):
+        words += n
+        # Every start from which the passage is long enough only now has its shortest one here.
+        while first < last and words >= MIN_WORDS:
+            places.add((sizes[first][0], end))
+            words -= sizes[first][1]
+            first += 1
+    last, words = len(sizes) - 1, 0
+    for first in range(len(sizes) - 1, -1, -1):
+        words += sizes[first][1]
+        while first < last and words >= MIN_WORDS:
+            places.add((sizes[first][0], sizes[last][0]))
+            words -= sizes[last][1]
+            last -= 1
+    # Two long lines are compared each by itself.
+    places = {(a, b) for a, b in places if a == b or (a, a) not in places or (b, b) not in places}
+    return [(a, b, blake2b(b"\n".join(lines[a : b + 1]), digest_size=16).digest()) for a, b in sorted(places)]
+
+
+def passages_of(text: str) -> Column:
+    @F.pandas_udf(PASSAGE)
+    def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        names = ("first_line", "last_line", "digest")
         for batch in texts:
-            yield pd.Series([[dict(zip(names, c)) for c in line_chunks(one) if c[2]] for one in batch], dtype=object)
+            yield pd.Series([[dict(zip(names, p)) for p in shortest_passages(one)] for one in batch], dtype=object)
+
+    return found(text)
+
+
+def without_lines(text: str, firsts: list[int], lasts: list[int]) -> tuple[str, int]:
+    """The text without the passages from ``firsts`` to ``lasts``, and the number of lines removed."""
+    lines, left, until = text.split("\n"), [], -1
+    ends = dict(sorted(zip(firsts, lasts)))
+    for at, line in enumerate(lines):
+        until = max(until, ends.get(at, -1))
+        if at <= until:
+            continue
+        if until == at - 1 and until >= 0 and not line.strip(" \t\r\x0b\x0c"):
+            until = at
+            continue
+        left.append(line)
+    return "\n".join(left), len(lines) - len(left)
 
-    return cut(text)
 
+def cut(text: str, firsts: str, lasts: str) -> Column:
+    @F.pandas_udf("text string, n_lines int")
+    def rest(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0) if a is None else without_lines(text, a.tolist(), b.tolist()) for text, a, b in zip(texts, firsts, lasts)]
+        return pd.DataFrame(rows, columns=["text", "n_lines"])
 
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
+    return rest(text, firsts, lasts)
+
+
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) with repeated passages cut out of the text, and ``n_removed_lines``."""
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    chunks = staged(keyed.select("doc_id", "text_key", F.inline(chunks_of("text"))), "line-chunks")
-    place = F.struct("doc_id", "text_key", "first_line", "n_lines")
+    passages = staged(keyed.select("doc_id", "text_key", F.inline(passages_of("text"))), "line-passages")
+    place = F.struct("doc_id", "text_key", "first_line", "last_line")
     repeated = (
-        chunks.groupBy("digest").agg(F.min(place).alias("origin"), F.max(place).alias("last"))
+        passages.groupBy("digest").agg(F.min(place).alias("origin"), F.max(place).alias("last"))
         .where("origin <> last").select("digest", "origin")
     )
-    # The text of each first copy goes to the other copies, which compare it with their own.
-    origins = (
-        repeated.select("digest", "origin", "origin.*").alias("o")
-        .join(keyed.select("doc_id", "text_key", "text").alias("d"), F.expr("o.doc_id <=> d.doc_id AND o.text_key = d.text_key"))
-        .select("digest", "origin", passage(F.split("text", "\n"), F.col("first_line"), F.col("n_lines")).alias("passage"))
-    )
+    # A passage that overlaps its own first copy is part of it.
+    apart = "NOT (doc_id <=> origin.doc_id AND text_key = origin.text_key AND first_line <= origin.last_line)"
     copies = (
-        chunks.join(origins, "digest").where(place != F.col("origin"))
-        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first_line", "n_lines", "passage")).alias("copies"))
+        passages.join(repeated, "digest").where(apart)
+        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first_line", "last_line")).alias("copies"))
     )
-    lines = F.split("text", "\n")
-    equal = F.filter("copies", lambda c: passage(lines, c["first_line"], c["n_lines"]) == c["passage"])
-    inside = lambda at: F.exists("equal", lambda c: (at + 1 >= c["first_line"]) & (at + 1 < c["first_line"] + c["n_lines"]))
-    left = F.array_join(F.filter(lines, lambda line, at: ~inside(at)), "\n")
-    removed = F.coalesce(F.aggregate("equal", F.lit(0), lambda n, c: n + c["n_lines"]), F.lit(0))
     found = keyed.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id AND d.text_key = c.text_key"), "left")
+    rest = found.select("d.*", "copies", cut("text", "copies.first_line", "copies.last_line").alias("rest"))
     return (
-        found.select("d.*", equal.alias("equal"))
-        .withColumns({"n_removed_lines": removed, "text": F.when(F.size("equal") > 0, left).otherwise(F.col("text"))})
+        rest.withColumns({"n_removed_lines": F.col("rest.n_lines"), "text": F.when(F.col("copies").isNotNull(), F.col("rest.text")).otherwise(F.col("text"))})
         .select(*docs.columns, "n_removed_lines")
     )
 
 
-def passage(lines: Column, first: Column, size: Column) -> Column:
-    return F.array_join(F.slice(lines, first, size), "\n")
-
-
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
-    return without_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return without_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def new_text_only(docs: DataFrame) -> DataFrame:
     """Documents without repeated passages; those of which nothing is left go."""
-    cleaned = without_repeated_chunks(docs)
+    cleaned = without_repeated_passages(docs)
     return cleaned.where("n_removed_lines = 0 OR trim(text) <> ''").select(*docs.columns)

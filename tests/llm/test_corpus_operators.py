@@ -1,6 +1,7 @@
 """Operators that compare documents, URLs or vectors with each other, against brute force on small made-up rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -78,7 +79,7 @@ def test_repeated_passages_go_and_the_first_copy_stays(spark):
         f"{line('a', 8)}\n{passage}\n{line('b', 8)}", f"{line('c', 8)}\n{line('d', 9)}\n{passage}", passage, "hello\nyou", "bye\nhello", None, "",
     ]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(None, passage, 0), (0, texts[0], 0)], "doc_id long, text string, digest int")
-    found = line_dedup.without_repeated_chunks(docs).collect()
+    found = line_dedup.without_repeated_passages(docs).collect()
     assert len(found) == len(texts) + 2
     by_id = {r.doc_id: r.text for r in found}
     # A null id sorts first: its copy is the one that stays.
@@ -87,6 +88,50 @@ def test_repeated_passages_go_and_the_first_copy_stays(spark):
     assert [by_id[k] for k in (3, 4, 5, 6)] == texts[3:7]
 
 
+def test_passages_of_short_lines_go_whole_between_other_lines(spark):
+    """Made-up lines: every copy of a passage stands between neighbours of its own."""
+    draw = random.Random(8)
+    line = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    texts, rests = [], []
+    for size, words in ((2, 30), (3, 20), (10, 6), (10, 1), (4, 3)):
+        passage = [line(words) for _ in range(size)]
+        for copy in range(6):
+            before, after = [line(9) for _ in range(copy % 3)], [line(7) for _ in range(copy % 2)]
+            texts.append("\n".join(before + passage + after))
+            rests.append("\n".join(before + after) if copy else texts[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs).collect()}
+    assert found == dict(enumerate(rests))
+
+
+def test_shortest_passages_cover_every_repeated_one(spark):
+    """Made-up texts of few different lines, blank ones among them, against all passages of all texts."""
+    draw = random.Random(9)
+    known = ["", "a", "b c", "d e f g", "h i j k l m", " ".join("nopqrstuvwxyz" * 4)]
+    texts = ["\n".join(draw.choice(known) for _ in range(draw.randint(1, 9))) for _ in range(60)]
+    seen, expected = set(), []
+    for text in texts:
+        lines, gone, own = text.split("\n"), set(), set()
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                sizes = [len(x.split()) for x in lines[a : b + 1]]
+                if sizes[0] and sizes[-1] and (sum(map(bool, sizes)) > 1 and sum(sizes) >= 10 or sum(sizes) >= 50):
+                    own.add(tuple(lines[a : b + 1]))
+                    if tuple(lines[a : b + 1]) in seen:
+                        gone.update(range(a, b + 1))
+        seen |= own
+        expected.append({at for at in gone if lines[at]})
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs).collect()}
+    for k, text in enumerate(texts):
+        worded = [x for x in text.split("\n") if x]
+        left = [x for at, x in enumerate(text.split("\n")) if x and at not in expected[k]]
+        rest = [x for x in found[k].split("\n") if x]
+        # Repeats within one text may take more lines, never fewer.
+        assert len(rest) <= len(left) <= len(worded) and not Counter(rest) - Counter(left)
+    assert {x for text in found.values() for x in text.split("\n") if x} == {x for x in known if x}
+
+
 def test_raking_meets_all_targets(spark):
     draw = random.Random(5)
     cells = [(s, l, t, draw.randrange(100, 1000)) for s in "abc" for l in "xy" for t in "mn"]
