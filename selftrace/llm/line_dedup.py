@@ -124,4 +124,4 @@ def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_text_only(docs: DataFrame) -> DataFrame:
     """Documents without repeated passages; those of which nothing is left go."""
     cleaned = without_repeated_passages(docs)
-    return cleaned.where("n_removed_lines = 0 OR trim(text) <> ''").select(*docs.columns)
+    return cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
