@@ -8,11 +8,13 @@ with a probability of 1 - (2/3) ** BANDS, above 0.99999.  The templates retrieve
 verified exactly: at least ``PERCENT`` of the template's shingles must be in the window.
 
 Templates are a parameter; their number is checked, as they are sent to all executors.
-Null and empty texts hold no notice.  A notice that is found in two windows counts once.
+Punctuation at the edges of words does not count, so comment signs and quotes around a
+notice do no harm.  Null and empty texts hold no notice.  A notice that is found in two windows counts once.
 """
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selftrace.llm.common import table
+from selftrace.llm.common import table, words_of
 from selftrace.llm.shingles import shingle_sequence, word_hashes
 
 BANDS = 32
@@ -28,7 +30,46 @@ PERCENT = 75
 MAX_TEMPLATES = 20_000
 #: Texts searched together.
 TEXTS_AT_ONCE = 200
-#: Notices by the SPDX id of their licence.
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software."""
+MIT_WARRANTY = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+BSD_WARRANTY = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+APACHE_HEADER = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+GNU_HEADER = """
+is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License as
+published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."""
+MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+CC_HEADER = "This work is licensed under a Creative Commons Attribution{0} 4.0 International License."
+#: Licences whose whole text lies in the folder ``licences``.
+WHOLE = ("Apache-2.0", "GPL-3.0", "GPL-2.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0")
+#: Short notices, standard headers and whole texts by the SPDX id of their licence.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -41,12 +82,37 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", APACHE_HEADER),
+    ("GPL-3.0", "This program" + GNU_HEADER.format("", 3)),
+    ("GPL-2.0", "This program" + GNU_HEADER.format("", 2)),
+    ("LGPL-3.0", "This library" + GNU_HEADER.format("Lesser ", 3)),
+    ("MIT", MIT),
+    ("MIT", MIT + MIT_WARRANTY),
+    ("BSD-3-Clause", BSD),
+    ("BSD-3-Clause", BSD + BSD_WARRANTY),
+    ("MPL-2.0", MPL_HEADER),
+    ("CC-BY-4.0", CC_HEADER.format("")),
+    ("CC-BY-SA-4.0", CC_HEADER.format("-ShareAlike")),
+    ("CC-BY-NC-4.0", CC_HEADER.format("-NonCommercial")),
+    *((name, pkgutil.get_data(__package__, f"licences/{name}.txt").decode()) for name in WHOLE),
 )
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 62, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def bare_words(text: str | None) -> list[bytes]:
+    """The words of a text without punctuation at their edges; words of punctuation only are empty."""
+    for quote in "\u201c\u201d\u2018\u2019":
+        text = (text or "").replace(quote, "'")
+    return [word.strip(MARKS) for word in words_of(text)]
+
+
+def bare_shingles(text: str | None) -> np.ndarray:
+    return shingle_sequence(word_hashes(b" ".join(bare_words(text)).decode()))
+
+
 class Templates:
     """Shingles and MinHash bands of the templates, by length class."""
 
@@ -55,7 +121,7 @@ class Templates:
             raise ValueError(f"{len(notices)} templates; at most {MAX_TEMPLATES} are supported")
         self.classes: dict[int, list[tuple[str, np.ndarray]]] = {}
         for name, text in notices:
-            shingles = np.unique(shingle_sequence(word_hashes(text)))
+            shingles = np.unique(bare_shingles(text))
             if len(shingles):
                 self.classes.setdefault(1 << (len(shingles) - 1).bit_length(), []).append((name, shingles))
         self.bands = {}
@@ -91,7 +157,8 @@ class Templates:
         The texts are laid end to end for the search; the exact check looks at each by itself.
         Where notices overlap, the one with the largest share of its template counts.
         """
-        parts = [shingle_sequence(word_hashes(text)) for text in texts]
+        texts = list(texts)
+        parts = [bare_shingles(text) for text in texts]
         ends = np.cumsum([len(p) for p in parts])
         shingles = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
         matches: list[list[tuple]] = [[] for _ in parts]
@@ -108,12 +175,13 @@ class Templates:
                         first = int(places[0] - ends[k] + len(parts[k]))
                         matches[k].append((-common / len(own), -len(own), first, first + int(places[-1] - places[0]), name, common))
         found = []
-        for own_matches in matches:
+        for text, own_matches in zip(texts, matches):
             best: list[tuple] = []
             for match in sorted(own_matches):
                 if all(match[3] < other[2] or match[2] > other[3] for other in best):
                     best.append(match)
-            found.append(sorted((m[4], m[2], m[5]) for m in best))
+            places = [at for at, word in enumerate(bare_words(text)) if word] if best else []
+            found.append(sorted((m[4], places[m[2]], m[5]) for m in best))
         return found
 
 

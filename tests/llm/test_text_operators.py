@@ -112,3 +112,19 @@ def test_licence_notices_are_found_wherever_they_stand():
     assert found[:3] == [[], [], []]
     names = [name for _ in range(0, 40, 3) for name, _ in license_scan.NOTICES]
     assert [[hit[0] for hit in hits] for hits in found[3:]] == [[name] for name in names]
+
+
+def test_standard_headers_are_found_in_comments():
+    """The headers as source files carry them, between made-up code."""
+    headers = {
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");',
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "GPL-2.0": " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.",
+        "MIT": "// Released under the MIT License;",
+        "CC-BY-4.0": "(Licensed under CC BY 4.0)",
+    }
+    found = license_scan.Templates(license_scan.NOTICES).find([f"x = 1\n{header}\ny = 2 + x\n" for header in headers.values()])
+    assert [[hit[0] for hit in hits] for hits in found] == [[name] for name in headers]
+    assert found[3] == [("MIT", 4, 1)]
