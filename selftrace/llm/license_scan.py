@@ -2,9 +2,10 @@
 
 For every length class of templates (powers of two of their shingle count) a text is cut
 into windows twice as long, each starting half a window after the last, so that every
-notice lies whole in some window.  A window and a template that it holds share at least a
-third of their shingles; with ``BANDS`` bands of one MinHash each, they agree in some band
-with a probability of 1 - (2/3) ** BANDS, above 0.99999.  The templates retrieved so are
+notice lies whole in some window.  A template just over half its length class, of which a
+window holds ``PERCENT``, has the least in common with it: 3/17 of their shingles.  With
+``BANDS`` bands of one MinHash each, they agree in some band with a probability of at least
+1 - (14/17) ** BANDS, above 0.99999.  The templates retrieved so are
 verified exactly: at least ``PERCENT`` of the template's shingles must be in the window.
 
 Templates are a parameter; their number is checked, as they are sent to all executors.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from selftrace.llm.common import table, words_of
 from selftrace.llm.shingles import shingle_sequence, word_hashes
 
-BANDS = 32
+BANDS = 64
 PERCENT = 75
 MAX_TEMPLATES = 20_000
 #: Texts searched together.

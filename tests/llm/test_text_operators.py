@@ -128,3 +128,10 @@ def test_standard_headers_are_found_in_comments():
     found = license_scan.Templates(license_scan.NOTICES).find([f"x = 1\n{header}\ny = 2 + x\n" for header in headers.values()])
     assert [[hit[0] for hit in hits] for hits in found] == [[name] for name in headers]
     assert found[3] == [("MIT", 4, 1)]
+
+
+def test_bands_suffice_for_the_notice_that_shares_least_with_its_window():
+    for length in (2**k for k in range(1, 14)):
+        own = length // 2 + 1
+        common = own * license_scan.PERCENT / 100
+        assert (1 - common / (2 * length + own - common)) ** license_scan.BANDS < 1e-5
