@@ -5,7 +5,8 @@ payment cards (14 to 19 digits with a right check digit) and international phone
 to 15 digits).  A linear-chain conditional random field labels the words of a text by
 their shapes and those of their neighbours.  It is trained on the small table EXAMPLES when
 a job starts and adds the spans that no pattern covers, such as phone numbers without a
-plus; they must pass the same checks of their digits.  Words without a digit or an ``@``
+plus or addresses with a domain beyond ASCII; they must pass the same checks of their
+digits, and neighbouring words of one kind are split into the numbers that they hold.  Words without a digit or an ``@``
 are never personal data to the model, so it decodes only the runs between them, which
 gives the labels of the whole text; runs of one length are decoded together.
 
@@ -26,6 +27,8 @@ from selftrace.llm.common import table
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
+#: No number of any kind has more digits.
+MOST_DIGITS = 19
 #: Training texts, all made up: [kind|words] marks personal data.
 EXAMPLES = (
     "write to [email|ann.lee@mail.example.org] or call [phone|(212) 555-0143] today",
@@ -69,6 +72,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_ADDRESS = re.compile(r"[^@\s]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _WORD = re.compile(r"[^\x20\t-\r]+")
 _SIGN = re.compile(r"[0-9@]")
@@ -83,7 +87,7 @@ def luhn(digits: str) -> bool:
 def plausible(kind: str, found: str) -> bool:
     """The checks that matches of a kind must pass."""
     if kind == "email":
-        return True
+        return _ADDRESS.fullmatch(found) is not None
     if kind == "ip":
         parts = re.findall("[0-9]+", found)
         return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts)
@@ -151,6 +155,51 @@ def neighbours(text: str, run: list[tuple[int, int]]) -> list[str]:
     return [before[-1] if before else "", *[text[a:b] for a, b in run], after[0] if after else ""]
 
 
+def trimmed(text: str, first: int, last: int) -> tuple[int, int]:
+    """The span without punctuation at its edges."""
+    while first < last and text[first] in _EDGES.replace("(", ""):
+        first += 1
+    while last > first and text[last - 1] in _EDGES:
+        last -= 1
+    return first, last
+
+
+def split_line(text: str, words: list[tuple[int, int]], kind: str) -> list[tuple[int, int]]:
+    """Spans of the given kind in neighbouring words: those with the most digits in all, of the most even lengths."""
+    # For each number of words: digits in spans, minus the sum of their squares, the last span and where it starts.
+    best: list[tuple] = [(0, 0, None, 0)]
+    for end in range(1, len(words) + 1):
+        choice, digits = (*best[-1][:2], None, end - 1), 0
+        for start in range(end - 1, max(-1, end - 1 - MOST_DIGITS), -1):
+            digits += len(_NOT_DIGIT.sub("", text[slice(*words[start])]))
+            if digits > MOST_DIGITS:
+                break
+            span = trimmed(text, words[start][0], words[end - 1][1])
+            total = (best[start][0] + digits, best[start][1] - digits**2)
+            if total > choice[:2] and plausible(kind, text[slice(*span)]):
+                choice = (*total, span, start)
+        best.append(choice)
+    found, at = [], len(words)
+    while at:
+        _, _, span, at = best[at]
+        if span:
+            found.append(span)
+    return found[::-1]
+
+
+def split_run(text: str, words: list[tuple[int, int]], kind: str) -> list[tuple[int, int]]:
+    """Spans of the given kind in neighbouring words.  Only where no line holds one can a span go over a line break."""
+    if kind == "email":
+        spans = [trimmed(text, *word) for word in words]
+        return [span for span in spans if plausible(kind, text[slice(*span)])]
+    lines = [[words[0]]]
+    for before, word in zip(words, words[1:]):
+        if "\n" in text[before[1] : word[0]]:
+            lines.append([])
+        lines[-1].append(word)
+    return [span for line in lines for span in split_line(text, line, kind)] or split_line(text, words, kind)
+
+
 class ShapeField:
     """Linear-chain conditional random field over word features."""
 
@@ -223,7 +272,7 @@ class ShapeField:
         return found
 
     def spans(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
-        """(start, kind number, end) for each text; words of one kind in a row make one span."""
+        """(start, kind number, end) for each text; words of one kind in a row are split by ``split_run``."""
         where, batch = [], []
         for k, text in enumerate(texts):
             for run in runs(text):
@@ -235,12 +284,8 @@ class ShapeField:
             for at in range(1, len(run) + 1):
                 if at == len(run) or labels[at] != labels[start]:
                     if labels[start]:
-                        first, last = run[start][0], run[at - 1][1]
-                        while first < last and texts[k][first] in _EDGES.replace("(", ""):
-                            first += 1
-                        while last > first and texts[k][last - 1] in _EDGES:
-                            last -= 1
-                        found[k].append((first, int(labels[start]) - 1, last))
+                        kind = int(labels[start]) - 1
+                        found[k] += [(a, kind, b) for a, b in split_run(texts[k], run[start:at], KINDS[kind])]
                     start = at
         return found
 
@@ -250,10 +295,7 @@ def all_spans(texts: list[str], field: ShapeField) -> list[tuple[list, list]]:
     result = []
     for text, extra in zip(texts, field.spans(texts)):
         base = pattern_spans(text)
-        added = [
-            s for s in extra
-            if s[1] and plausible(KINDS[s[1]], text[s[0] : s[2]]) and not any(s[0] < b[2] and b[0] < s[2] for b in base)
-        ]
+        added = [s for s in extra if not any(s[0] < b[2] and b[0] < s[2] for b in base)]
         result.append((sorted(base), sorted(base + added)))
     return result
 

@@ -101,6 +101,17 @@ def test_patterns_and_field_find_personal_data():
     ]
 
 
+def test_field_finds_every_number_of_a_list_and_foreign_addresses():
+    """All data here are made up."""
+    numbers = ["(212) 555-0143", "(646) 555-0119", "(415) 555-0102", "(303) 555-0150"]
+    texts = ["\n".join(numbers), "call " + " ".join(numbers[:2]) + " now", "212-555-0187\n212-555-0188\n212-555-0189", "write to info@m\u00fcller.example for details"]
+    field = personal_data.ShapeField()
+    found = [[(personal_data.KINDS[k], text[a:b]) for a, k, b in spans] for text, (_, spans) in zip(texts, personal_data.all_spans(texts, field))]
+    assert found == [
+        [("phone", n) for n in numbers], [("phone", n) for n in numbers[:2]], [("phone", n) for n in texts[2].split()], [("email", "info@m\u00fcller.example")],
+    ]
+
+
 def test_licence_notices_are_found_wherever_they_stand():
     templates = license_scan.Templates(license_scan.NOTICES)
     filler = [f"w{i}" for i in range(40)]
