@@ -96,7 +96,7 @@ def test_patterns_and_field_find_personal_data():
     ]
     found = [[(personal_data.KINDS[k], text[a:b]) for a, k, b in spans] for text, (_, spans) in zip(texts, personal_data.all_spans(texts, field))]
     assert found == [
-        [("email", "a.b@mail.example.org"), ("ip", "192.0.2.7")], [("card", "4111 1111 1111 1111")] if found[1] else [], [("phone", "+1 (212) 555-0143")],
+        [("email", "a.b@mail.example.org"), ("ip", "192.0.2.7")], [("card", "4111 1111 1111 1111")], [("phone", "+1 (212) 555-0143")],
         [("phone", "(212) 555-0143")], [], [], [],
     ]
 
