@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
 Each rule rejects documents in which one signal (a share between 0 and 1) exceeds a
-cutoff.  Half of the labelled documents tune the cutoffs of every stratum; the other half,
-the holdout, certifies them: a stratum applies its first ``k`` rules only if the exact
+cutoff.  A fifth of the labelled documents tune the cutoffs of every stratum; the others,
+the holdout, certify them: a stratum applies its first ``k`` rules only if the exact
 binomial test shows, for every prefix up to ``k``, that the rules together falsely reject
 at most ``max_false_rejection`` of the good documents.  The prefixes are tested in order
 until one fails, which needs no correction within a stratum; between strata the error
@@ -32,6 +32,8 @@ SIGNALS = ("symbol_share", "upper_share", "repeat_share", "dup_line_share", "mar
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Cutoffs are multiples of 1 / STEPS.
 STEPS = 50
+#: One in so many labelled documents tunes the cutoffs; certifying them needs far more.
+TUNING_PART = 5
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -115,7 +117,7 @@ def fit_rules(
     signal_bins = F.array(*[F.struct(F.lit(s).alias("signal"), F.ceil(F.col(s) * STEPS).cast("int").alias("bin")) for s in SIGNALS])
     labelled = staged(
         profiles.join(marked, "doc_id").select(
-            "stratum", "quality", signal_bins.alias("bins"), (F.abs(F.xxhash64("doc_id")) % 2 == 0).alias("tuning")
+            "stratum", "quality", signal_bins.alias("bins"), (F.pmod(F.xxhash64("doc_id"), F.lit(TUNING_PART)) == 0).alias("tuning")
         ),
         "quality-labelled",
     )

@@ -87,6 +87,16 @@ def test_quality_rules_reject_junk_and_keep_good_text(spark):
     assert quality_rules.keep_good(docs.limit(0), labels).count() == 0
 
 
+def test_few_labels_per_language_certify_a_rule(spark):
+    """Made-up documents in four languages, 320 good ones each; every fifth is full of symbols and labelled bad."""
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(6))
+    rows = [(i, " ".join(word() + "$$$" * (i % 5 == 0) for _ in range(60)), "abcd"[i % 4], i % 5 != 0) for i in range(1600)]
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], int(r[3])) for r in rows], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()} == {r[0] for r in rows if r[3]}
+
+
 def test_patterns_and_field_find_personal_data():
     """All data here are made up."""
     field = personal_data.ShapeField()
