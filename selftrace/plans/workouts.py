@@ -39,15 +39,20 @@ def clean_sport_type(c) -> F.Column:
     return split_camel_case(recode(c, SPORT_RECODES))
 
 
+def full_fetches(raw: DataFrame) -> DataFrame:
+    """Rows with enough filled leaf fields; sparse summaries go."""
+    return raw.where(non_null_count(raw, leaves=True) >= MIN_LEAVES)
+
+
 def wide_table(raw: DataFrame, columns: list[str] = WIDE_COLUMNS) -> DataFrame:
     """One cleaned row per activity: names, UTC start, minutes, doubles to 2 places.
 
-    The row fetched last counts, if enough of its leaf fields are filled.  Only
-    ``columns`` are shuffled to find it; name few where few are used.
+    Of the rows with enough filled leaf fields the one fetched last counts: a sparse
+    summary that arrives later never hides a full fetch.  Only ``columns`` are shuffled
+    to find it; name few where few are used.
     """
-    projected = raw.select(
+    projected = full_fetches(raw).select(
         "fetched_at",
-        non_null_count(raw, leaves=True).alias("n_filled"),
         "person_id",
         F.col("id").alias("activity_id"),
         "external_id",
@@ -65,10 +70,9 @@ def wide_table(raw: DataFrame, columns: list[str] = WIDE_COLUMNS) -> DataFrame:
         "private_note",
         F.col("map.polyline").alias("map_polyline"),
     )
-    cleaned = projected.select("fetched_at", "n_filled", *[
+    cleaned = projected.select("fetched_at", *[
         round_half_even(F.col(c), 2).alias(c) if c in _DOUBLES else F.col(c) for c in columns])
-    latest = latest_per_key(cleaned, ["activity_id"], ["fetched_at"])
-    return latest.where(F.col("n_filled") >= MIN_LEAVES).select(*columns)
+    return latest_per_key(cleaned, ["activity_id"], ["fetched_at"]).select(*columns)
 
 
 def events(wide: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ _LEAVES = [
 _FILLED = " + ".join(f"({c} IS NOT NULL)::INT" for c in _LEAVES)
 
 _WIDE = f"""
-latest AS (
-  SELECT * FROM workouts QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+kept AS (
+  SELECT * FROM workouts WHERE {_FILLED} >= 20
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
 ),
-kept AS (SELECT * FROM latest WHERE {_FILLED} >= 20),
 wide AS (
   SELECT person_id, id AS activity_id, external_id, device_name, gear.name AS gear_name, name AS activity_name,
          regexp_replace(CASE WHEN sport_type = 'Workout' THEN 'Martial Arts' ELSE sport_type END,

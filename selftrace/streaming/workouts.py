@@ -4,23 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from selftrace.plans import workouts as plan
 from selftrace.sources.files import read_evolving
-from selftrace.sources.store import VersionedTable, path_exists
+from selftrace.sources.store import path_exists
 from selftrace.sources.tables import SCHEMAS
-from selftrace.streaming.common import file_stream, run_batches
+from selftrace.streaming.common import file_stream, read_batches, run_batches, write_batch
 
+LEDGER_SCHEMA = T.StructType([T.StructField("activity_id", T.StringType())])
+#: The ledger's part that holds the ids known before the first batch.
+START = -1
 
-def batch_handler(spark: SparkSession, start: DataFrame, raw_store: str):
-    """Land the rows of ids that neither the starting ledger nor an earlier batch has."""
+
+def stored_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Id texts that the ingest in ``root`` has seen: the starting ledger and all ids taken in since."""
+    return read_batches(spark, f"{root}/ledger", LEDGER_SCHEMA).select("activity_id").distinct()
+
+
+def batch_handler(spark: SparkSession, root: str):
+    """Land the rows of ids that the ledger lacks, then enter these ids.
+
+    A batch sees only what earlier ones entered, so a replay lands the same rows again
+    and replaces what the first attempt left of them.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        name, seen = f"b{batch_id:09d}", start
-        if path_exists(spark, raw_store):
-            landed = spark.read.schema("id BIGINT, batch STRING").parquet(raw_store).where(F.col("batch") < name)
-            seen = seen.unionByName(landed.select(plan.id_text("id").alias("activity_id")))
-        plan.landed_rows(batch, plan.new_ids(batch, seen)).write.mode("overwrite").parquet(f"{raw_store}/batch={name}")
+        seen = read_batches(spark, f"{root}/ledger", LEDGER_SCHEMA).where(F.col("batch") < batch_id)
+        write_batch(plan.landed_rows(batch, plan.new_ids(batch, seen)), f"{root}/raw", batch_id)
+        landed = spark.read.schema("id BIGINT").parquet(f"{root}/raw/batch={batch_id}")
+        write_batch(landed.select(plan.id_text("id").alias("activity_id")).distinct(), f"{root}/ledger", batch_id)
 
     return handle
 
@@ -29,12 +42,11 @@ def stream_ingest(spark: SparkSession, source: str, starting_ledger: DataFrame,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest over everything available; return the ids taken in.
 
-    The ledger is the starting one, kept in ``root`` for later runs, and the ids landed since.
+    The ledger in ``root`` starts as ``starting_ledger`` and grows with every batch; later
+    runs go on from it.
     """
-    ledger = VersionedTable(spark, f"{root}/ledger")
-    if ledger.current_version() is None:
-        ledger.write(starting_ledger.select("activity_id"), version=0)
+    if not path_exists(spark, f"{root}/ledger/batch={START}/_SUCCESS"):
+        write_batch(starting_ledger.select("activity_id"), f"{root}/ledger", START)
     stream = file_stream(spark, source, SCHEMAS["workouts"], max_files_per_trigger)
-    run_batches(stream, batch_handler(spark, ledger.read(), f"{root}/raw"), f"{root}/_checkpoint").awaitTermination()
-    landed = read_evolving(spark, f"{root}/raw")
-    return landed.select("id").distinct()
+    run_batches(stream, batch_handler(spark, root), f"{root}/_checkpoint").awaitTermination()
+    return read_evolving(spark, f"{root}/raw").select("id").distinct()

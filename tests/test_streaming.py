@@ -9,7 +9,7 @@ from selftrace.jobs import health, spend, workouts
 from selftrace.jobs.common import read
 from selftrace.streaming.health_steps import stream_steps
 from selftrace.streaming.spend import stream_upsert
-from selftrace.streaming.workouts import stream_ingest
+from selftrace.streaming.workouts import stored_ledger, stream_ingest
 
 
 def _land(df, folder, name):
@@ -63,6 +63,8 @@ def test_workout_stream_takes_each_id_once(spark, sf_small, tmp_path):
     landed = spark.read.parquet(os.path.join(root, "raw"))
     per_id = landed.groupBy("id").agg(F.count_distinct("batch").alias("b")).where(F.col("b") > 1)
     assert per_id.count() == 0
+    known = {r.activity_id for r in ledger.collect()} | {str(r.id) for r in got.collect()}
+    assert sorted(r.activity_id for r in stored_ledger(spark, root).collect()) == sorted(known)
 
 
 def test_steps_stream_equals_batch_table(spark, sf_small, tmp_path):

@@ -1,5 +1,7 @@
 """Workout jobs against the reference SQL, plus ingest idempotency."""
 
+import datetime
+
 import pytest
 
 from selftrace.jobs import workouts
@@ -45,3 +47,15 @@ def test_second_ingest_takes_nothing(spark, sf_small, tmp_path):
     assert stored == n_first
     ids = {r.activity_id for r in ledger.read().collect()}
     assert {str(r.id) for r in first.select("id").collect()} <= ids
+
+
+def test_a_later_sparse_summary_does_not_hide_a_full_fetch(spark, sf_small):
+    from selftrace.jobs.common import read
+
+    raw = read(spark, sf_small, "workouts")
+    full = plan.full_fetches(raw).limit(1).collect()[0]
+    # Made up for the test: the same workout fetched a day later with nearly all fields missing.
+    sparse = {c: None for c in raw.columns} | {"id": full.id, "person_id": full.person_id, "name": "later",
+                                               "fetched_at": full.fetched_at + datetime.timedelta(days=1)}
+    rows = spark.createDataFrame([full, tuple(sparse[c] for c in raw.columns)], raw.schema)
+    assert [r.activity_name for r in plan.wide_table(rows).collect()] == [full.name]
