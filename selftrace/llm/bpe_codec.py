@@ -25,11 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selftrace.llm.common import table, tokenizer_file
+from selftrace.llm.common import small_batches, table, tokenizer_file
 from selftrace.llm.token_counts import byte_letters
 
 #: Texts of this many characters share one index; bounds its memory.
-INDEX_CHARS = 8_000_000
+INDEX_CHARS = 1_000_000
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Up to here, case mapping and character classes are the same in every Unicode version, and all text is composed.
 LATIN_END = 0x24F
@@ -188,6 +188,7 @@ class WordCodec:
 
 def with_token_ids(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Add ``ids`` (four bytes a token, little-endian, as training shards store them) and ``decoded``."""
+    small_batches(docs.sparkSession)
     with open(path, encoding="utf-8") as file:
         shared = SparkSession.getActiveSession().sparkContext.broadcast(file.read())
 
@@ -195,14 +196,14 @@ def with_token_ids(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = WordCodec(shared.value)
         for batch in batches:
-            rows, held, chars = [], [], 0
+            held, chars = [], 0
             for k, one in enumerate(batch):
                 held.append(one or "")
                 chars += len(held[-1])
                 if chars >= INDEX_CHARS or k == len(batch) - 1:
-                    rows += [(ids.astype("<u4").tobytes(), codec.decode(ids)) for ids in codec.encode(held)]
+                    rows = [(ids.astype("<u4").tobytes(), codec.decode(ids)) for ids in codec.encode(held)]
+                    yield pd.DataFrame(rows, columns=["ids", "decoded"])
                     held, chars = [], 0
-            yield pd.DataFrame(rows, columns=["ids", "decoded"])
 
     own = [F.col(c) for c in docs.columns if c not in ("ids", "decoded")]
     return docs.select(*own, encoded(text).alias("encoded")).select(*own, "encoded.*")

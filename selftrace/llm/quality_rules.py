@@ -10,8 +10,8 @@ level is divided by their number (Bonferroni).  With probability ``1 - error_lev
 limit therefore holds in all strata at once.  A stratum with too few labels to prove
 anything applies no rule.
 
-Null and empty texts have no words: all their signals are 0.  A null stratum is a stratum
-of its own.  Repeated labels of a document count once, as bad if any of them says so.
+Null and empty texts have no words: all their signals are 0.  A null language
+counts as the empty one.  Repeated labels of a document count once, as bad if any of them says so.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selftrace.llm.common import WHITE_SPACE, staged, table
+from selftrace.llm.common import WHITE_SPACE, small_batches, staged, table
 
 SYMBOLS = b"#*$%&|<>"
 #: The shares that rules look at.
@@ -188,6 +188,7 @@ def stratum() -> Column:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, base verdict and final verdict of every document."""
+    small_batches(spark)
     docs = table(spark, data_dir, "documents")
     profiles = staged(
         docs.select("doc_id", stratum(), text_profile("text").alias("p")).select("doc_id", "stratum", "p.*"), "quality-profiles"
@@ -197,7 +198,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, with their columns as they came."""
+    """The documents that no rule rejects, with their columns as they came.
+
+    Texts are profiled once for the rules and again to apply them, which takes less than
+    writing every document beside its profile.
+    """
+    small_batches(docs.sparkSession)
     profiles = docs.select("doc_id", stratum(), text_profile("text").alias("p")).select("doc_id", "stratum", "p.*")
     rules = staged(fit_rules(staged(profiles, "quality-profiles"), labels), "quality-rules")
     own = F.struct(*[F.col(c) for c in docs.columns]).alias("document")
