@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selftrace.jobs import health as health_jobs
-from selftrace.jobs.common import publish, read, run_concurrently, table
+from selftrace.jobs.common import read
 from selftrace.plans import daily as daily_plan
 from selftrace.plans import health as health_plan
 from selftrace.plans import journal as journal_plan
 from selftrace.plans import quality as plan
 from selftrace.plans import spend as spend_plan
-from selftrace.plans import video as video_plan
 from selftrace.plans import workouts as workout_plan
 from selftrace.session import materialize, run_dir
 from selftrace.sources.files import FORMATS, read_written, write_table
@@ -89,72 +88,8 @@ def daily_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                  health_plan.sleep_daily(facts), mood, loaded, wide)
 
 
-def load_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all fifteen tables (parents before children), then check each against its staged rows.
-
-    Per table: staged and loaded row counts, keys missing, extra and changed, orphan
-    children of a foreign key, and field mismatches on up to ten sampled keys.
-    """
-    records, ranks = read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks")
-    facts = materialize(health_plan.health_facts(records, ranks))
-    staged: dict[str, tuple[DataFrame, list[str]]] = {
-        name: (df, health_plan.HEALTH_TABLE_KEYS[name])
-        for name, df in health_plan.health_tables(facts, read(spark, data_dir, "activity_summaries")).items()
-    }
-    entries = materialize(journal_plan.entries(read(spark, data_dir, "journal_entries")))
-    staged["journal_mood"] = (journal_plan.mood_table(entries), ["person_id", "date_time"])
-    staged["journal_tags"] = (journal_plan.tag_table(entries), ["person_id", "id"])
-    wide = materialize(workout_plan.wide_table(read(spark, data_dir, "workouts")))
-    staged["workout_events"] = (workout_plan.events(wide), ["activity_id"])
-    staged["workout_metrics"] = (workout_plan.metrics(wide), ["activity_id"])
-    likes = materialize(video_plan.likes_clean(read(spark, data_dir, "video_likes")))
-    subs = materialize(video_plan.subscriptions_clean(read(spark, data_dir, "video_subscriptions")))
-    history = materialize(video_plan.history_clean(read(spark, data_dir, "watch_history")))
-    staged["video_timeline"] = (video_plan.timeline(history, likes, subs), ["person_id", "id"])
-    cleaned = spend_plan.clean_rows(read(spark, data_dir, "spending"))
-    staged["spend"] = (spend_plan.load_winners(cleaned).select(*spend_plan.LOAD_COLUMNS, "export_id", "row_no"),
-                       ["transaction_id"])
-    order = {"spend": ["export_id", "row_no"]}
-
-    foreign = {"journal_tags": ("journal_mood", ["person_id", "date_time"]),
-               "workout_metrics": ("workout_events", ["activity_id"])}
-    loaded: dict[str, DataFrame] = {}
-
-    def load(name: str):
-        df, keys = staged[name]
-
-        def run():
-            staged_rows = materialize(df)
-            if name in foreign:
-                parent, fk = foreign[name]
-                parents = loaded[parent].select(*fk).distinct()
-                accepted = staged_rows.join(parents, fk, "left_semi")
-                orphans = staged_rows.join(parents, fk, "left_anti").count()
-            else:
-                accepted, orphans = staged_rows, 0
-            if name == "journal_tags":
-                store = table(spark, data_dir, name)
-                result = store.read(store.write(accepted))
-            else:
-                result = publish(spark, data_dir, name, accepted, keys, order.get(name), keep_absent=True)
-            loaded[name] = result
-            counts = plan.reconcile({name: (staged_rows, result, keys)}).first()
-            mismatches = plan.sampled_mismatches(staged_rows, result, keys).count()
-            return (*counts, orphans, mismatches)
-
-        return run
-
-    parents_first = [n for n in staged if n not in foreign]
-    report = run_concurrently({n: load(n) for n in parents_first})
-    report.update(run_concurrently({n: load(n) for n in foreign}))
-    return spark.createDataFrame(
-        [report[n] for n in staged],
-        "table_name string, staged_rows bigint, loaded_rows bigint, missing bigint, extra bigint, changed bigint, "
-        "orphans bigint, sampled_mismatches bigint")
-
-
 def table_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean spending table in every format, replacing the previous output, and read it back.
+    """Write the clean spending table in every format and read it back.
 
     One report row per format: rows written, rows read, and whether the read-back
     rows equal the written ones exactly (as a multiset).
@@ -167,7 +102,6 @@ def table_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     for fmt in FORMATS:
         path = f"{root}/spend_clean.{fmt}"
         write_table(clean, path, fmt)
-        write_table(clean, path, fmt)
         back = read_written(spark, path, fmt, schema)
         same = back.exceptAll(clean).isEmpty() and clean.exceptAll(back).isEmpty()
         rows.append((fmt, written, back.count(), same))

@@ -19,15 +19,20 @@ def _decimal_bound(rule: ColumnRule) -> float:
     return float(10 ** (rule.precision - rule.scale)) - float(10 ** -rule.scale)
 
 
+def _number(c: Column) -> Column:
+    """The column as a double; NaN is no number and becomes NULL."""
+    return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+
+
 def conform_column(c: Column, rule: ColumnRule) -> Column:
     """Coerce a column as a non-strict warehouse does: round to scale, clamp, truncate text."""
     if rule.kind == "decimal":
         bound = _decimal_bound(rule)
-        rounded = F.round(c.cast("double"), rule.scale)
+        rounded = F.round(_number(c), rule.scale)
         clamped = F.when(rounded.isNotNull(), F.least(F.greatest(rounded, F.lit(-bound)), F.lit(bound)))
         return F.round(clamped, rule.scale).cast(f"decimal({rule.precision},{rule.scale})")
     if rule.kind == "unsigned":
-        rounded = F.round(c.cast("double"), 0)
+        rounded = F.round(_number(c), 0)
         top = float(rule.max_value if rule.max_value is not None else 2 ** 31 - 1)
         clamped = F.when(rounded.isNotNull(), F.least(F.greatest(rounded, F.lit(0.0)), F.lit(top)))
         return clamped.cast("int")
@@ -50,12 +55,12 @@ def conform_column(c: Column, rule: ColumnRule) -> Column:
 def fits_column(c: Column, rule: ColumnRule) -> Column:
     """True when a value needs no clamping, truncation or failed cast to fit its column."""
     if rule.kind == "decimal":
-        rounded = F.round(c.cast("double"), rule.scale)
-        return c.isNull() | (F.abs(rounded) <= F.lit(_decimal_bound(rule)))
+        rounded = F.round(_number(c), rule.scale)
+        return rounded.isNull() | (F.abs(rounded) <= F.lit(_decimal_bound(rule)))
     if rule.kind == "unsigned":
-        rounded = F.round(c.cast("double"), 0)
+        rounded = F.round(_number(c), 0)
         top = float(rule.max_value if rule.max_value is not None else 2 ** 31 - 1)
-        return c.isNull() | ((rounded >= 0) & (rounded <= F.lit(top)))
+        return rounded.isNull() | ((rounded >= 0) & (rounded <= F.lit(top)))
     if rule.kind == "text" and rule.length:
         return c.isNull() | (F.length(c.cast("string")) <= rule.length)
     return c.isNull() | conform_column(c, rule).isNotNull()
@@ -94,6 +99,36 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, parent_key:
     return child.join(parent_keys, key, "left_semi"), child.join(parent_keys, key, "left_anti")
 
 
+def load_order(specs: dict[str, TableSpec]) -> list[str]:
+    """Table names, every parent before its children and otherwise as given."""
+    order: list[str] = []
+    while len(order) < len(specs):
+        ready = [n for n, s in specs.items() if n not in order and (s.parent is None or s.parent[0] not in specs or s.parent[0] in order)]
+        if not ready:
+            raise ValueError(f"foreign keys form a circle among {sorted(set(specs) - set(order))}")
+        order += ready
+    return order
+
+
+def check_rows(rows: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``broken`` (the rules of ``spec`` that a row breaks) and ``clamped`` (numbers out of range).
+
+    A row without a match in ``parent`` breaks the foreign key, if it breaks no other rule.
+    """
+    failed = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in spec.not_null]))
+    numbers = [c for c in spec.columns if c.kind in ("decimal", "unsigned")]
+    clamped = reduce(lambda a, b: a + b, [F.when(fits_column(F.col(c.name), c), 0).otherwise(1) for c in numbers], F.lit(0))
+    checked = rows.withColumns({"broken": failed, "clamped": clamped})
+    if spec.parent is None or parent is None:
+        return checked
+    name, keys = spec.parent
+    known = parent.select(*keys).distinct().withColumn("_known", F.lit(True))
+    orphan = (F.size("broken") == 0) & F.col("_known").isNull()
+    return (checked.join(known, list(keys), "left")
+            .withColumn("broken", F.when(orphan, F.array(F.lit(f"no row in {name}"))).otherwise(F.col("broken")))
+            .select(*checked.columns))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The row with the largest ``order`` per key (a partial-aggregating ``max_by``)."""
     others = [c for c in df.columns if c not in keys]
@@ -145,6 +180,26 @@ def upsert_stats(target: DataFrame | None, batch_winners: DataFrame, keys: list[
     )
 
 
+def digests(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys and a digest of each whole row."""
+    return rows.select(*keys, F.xxhash64(*rows.columns).alias("digest"))
+
+
+def compare_keys(before: DataFrame, after: DataFrame, keys: list[str], per: tuple[str, ...] = ()) -> DataFrame:
+    """Keys ``missing`` from ``after``, ``extra`` in it and ``changed``, as counts per value of ``per``.
+
+    Only keys and a digest of each row are moved; NULL keys match each other.
+    """
+    digested = [df if "digest" in df.columns else digests(df, keys) for df in (before, after)]
+    was, now = F.col("side") == 0, F.col("side") == 1
+    both = digested[0].withColumn("side", F.lit(0)).unionByName(digested[1].withColumn("side", F.lit(1)))
+    per_key = both.groupBy(*{*keys, *per}).agg(
+        F.max(F.when(was, F.col("digest"))).alias("was"), F.max(F.when(now, F.col("digest"))).alias("now"))
+    return per_key.groupBy(*per).agg(
+        F.count_if(F.col("now").isNull()).alias("missing"), F.count_if(F.col("was").isNull()).alias("extra"),
+        F.count_if(F.col("was") != F.col("now")).alias("changed"))
+
+
 def reconcile_counts(name: str, staged: DataFrame, loaded: DataFrame, keys: list[str]) -> DataFrame:
     """One report row: row counts, keys missing from the load, extra keys, changed keys.
 

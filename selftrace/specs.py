@@ -84,45 +84,81 @@ class TableSpec:
     name: str
     key: tuple[str, ...]
     columns: tuple[ColumnRule, ...]
-    foreign_keys: tuple[tuple[str, str, str], ...] = field(default=())   # (column, parent table, parent column)
+    parent: tuple[str, tuple[str, ...]] | None = None   # table that must hold these columns' values
 
     @property
     def not_null(self) -> list[str]:
         return [c.name for c in self.columns if c.not_null]
 
 
-# Declared types of the workout measure table: decimal(p, s) and unsigned 0-255.
-WORKOUT_METRICS_SPEC = TableSpec(
-    name="workout_metrics",
-    key=("activity_id",),
-    columns=(
-        ColumnRule("activity_id", "bigint", not_null=True),
-        ColumnRule("distance", "decimal", 6, 1),
-        ColumnRule("moving_time", "decimal", 5, 2),
-        ColumnRule("elapsed_time", "decimal", 5, 2),
-        ColumnRule("average_speed", "decimal", 4, 2),
-        ColumnRule("max_speed", "decimal", 5, 2),
-        ColumnRule("average_cadence", "decimal", 4, 1),
-        ColumnRule("average_heartrate", "decimal", 4, 1),
-        ColumnRule("max_heartrate", "unsigned", max_value=255),
-        ColumnRule("calories", "decimal", 5, 1),
-        ColumnRule("suffer_score", "unsigned", max_value=255),
-    ),
-    foreign_keys=(("activity_id", "workout_events", "activity_id"),),
-)
-
-# NOT NULL rules of the spending table.
-SPEND_SPEC = TableSpec(
-    name="spend",
-    key=("transaction_id",),
-    columns=(
-        ColumnRule("transaction_id", "bigint", not_null=True),
-        ColumnRule("category_a", "text", length=50, not_null=True),
-        ColumnRule("category_b", "text", length=50, not_null=True),
-        ColumnRule("outlet", "text", length=50, not_null=True),
-        ColumnRule("description", "text"),
-        ColumnRule("amount", "decimal", 7, 2),
-        ColumnRule("date", "date", not_null=True),
-        ColumnRule("period", "text", length=8),
-    ),
-)
+BYTE, SHORT = {"kind": "unsigned", "max_value": 255}, {"kind": "unsigned", "max_value": 65535}
+
+
+def decimal(precision: int, scale: int) -> dict:
+    return {"kind": "decimal", "precision": precision, "scale": scale}
+
+
+def table_spec(name: str, key: str, columns: dict[str, str | dict], required: str = "", parent=None) -> TableSpec:
+    """A table from its columns; those of ``key`` and ``required`` must not be NULL."""
+    filled = {*key.split(), *required.split()}
+    rules = [ColumnRule(c, **(kind if isinstance(kind, dict) else {"kind": kind}), not_null=c in filled) for c, kind in columns.items()]
+    return TableSpec(name, tuple(key.split()), tuple(rules), parent)
+
+
+def _texts(names: str) -> dict[str, str]:
+    return dict.fromkeys(names.split(), "text")
+
+
+_DAY = {"person_id": "bigint", "date": "date"}
+_HOUR = {**_DAY, "hour": "int"}
+
+
+def _daily(group: str, **columns: dict) -> TableSpec:
+    """Daily means of a metric group: decimal(5,2) but for the ``columns`` given."""
+    measures = {m.column: decimal(5, 2) for m in metrics_of(group)}
+    return table_spec(group, "person_id date", {**_DAY, **measures, **columns})
+
+
+WORKOUT_METRICS_SPEC = table_spec("workout_metrics", "activity_id", {
+    "activity_id": "bigint", "distance": decimal(6, 1), "moving_time": decimal(5, 2), "elapsed_time": decimal(5, 2),
+    "average_speed": decimal(4, 2), "max_speed": decimal(5, 2), "average_cadence": decimal(4, 1),
+    "average_heartrate": decimal(4, 1), "max_heartrate": BYTE, "calories": decimal(5, 1), "suffer_score": BYTE,
+}, parent=("workout_events", ("activity_id",)))
+
+# NOT NULL rules of the spending rows that a load accepts.
+SPEND_SPEC = table_spec("spend_load", "transaction_id", {
+    "transaction_id": "bigint", "person_id": "bigint", **_texts("category_a category_b outlet description"),
+    "amount": decimal(7, 2), "date": "date", "period": "text",
+}, required="category_a category_b outlet date")
+
+# The output tables of all jobs with their declared types.
+WAREHOUSE = {spec.name: spec for spec in [
+    _daily("health_walking_daily"),
+    table_spec("health_daily_activity", "person_id date", {
+        **_DAY, "mindful_duration": decimal(5, 2), "mindful_count": BYTE, "basal_energy_kcal": decimal(6, 2),
+        "active_energy_burned": decimal(6, 2), "apple_stand_hours": BYTE, "flight_climbed": SHORT, "apple_exercise_time": SHORT}),
+    table_spec("health_steps_hourly", "person_id date hour", {**_HOUR, "step_count": SHORT}),
+    _daily("health_running_daily", run_stride_len_m=decimal(4, 2), run_vert_osc_cm=decimal(4, 2), avg_run_spd_kmh=decimal(4, 2)),
+    table_spec("health_sleep_daily", "person_id date", {
+        **_DAY, "source_name": "text", "bed_time": "timestamp", "awake_time": "timestamp",
+        **dict.fromkeys("time_in_bed total_sleep awake asleep_core asleep_deep asleep_rem asleep_unspecified".split(), decimal(4, 2))}),
+    _daily("health_fitness_daily"),
+    table_spec("health_low_hr_hourly", "person_id date hour", {**_HOUR, "low_hr_event": BYTE}),
+    table_spec("health_blood_glucose_hourly", "person_id date hour", {**_HOUR, "avg_blood_glucose_mmol": decimal(5, 2)}),
+    table_spec("health_heart_rate_hourly", "person_id date hour", {**_HOUR, "avg_hr": decimal(5, 2)}),
+    table_spec("journal_tables", "person_id date_time", {
+        "person_id": "bigint", "date_time": "timestamp", "mood_score": BYTE, **_texts("mood_category note_title note"),
+    }, required="mood_score mood_category"),
+    table_spec("journal_tags", "person_id id", {
+        "person_id": "bigint", "id": "bigint", "date_time": "timestamp", "activities": "text",
+    }, required="date_time", parent=("journal_tables", ("person_id", "date_time"))),
+    table_spec("workout_events", "activity_id", {
+        "person_id": "bigint", "activity_id": "bigint", **_texts("external_id device_name activity_name sport_type"),
+        "start_date": "timestamp", **_texts("gear_name private_note map_polyline")}, required="start_date"),
+    WORKOUT_METRICS_SPEC,
+    table_spec("video_timeline", "person_id id", {
+        "person_id": "bigint", **_texts("id source activity_type"), "published_at": "timestamp",
+        **_texts("content_id content_title content_desc content_url content_thumbnail channel_id channel_title channel_desc "
+                 "channel_url channel_thumbnail")}, required="published_at"),
+    SPEND_SPEC,
+]}

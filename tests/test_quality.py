@@ -45,13 +45,15 @@ def test_key_sample_is_bounded_and_real(spark, sf_mid):
     assert not df.duplicated().any()
 
 
-def test_load_and_verify_finds_no_drift(spark, sf_small):
-    report = quality.load_and_verify(spark, sf_small).toPandas()
-    assert len(report) == 15
-    assert (report[["missing", "extra", "changed", "sampled_mismatches"]] == 0).all().all()
-
-
 def test_export_formats_round_trip(spark, sf_small):
     report = quality.table_export_formats(spark, sf_small).toPandas()
     assert set(report["format"]) == {"parquet", "csv", "json", "xml"}
     assert report["round_trip"].all()
+
+
+def test_a_second_export_replaces_the_first(spark, tmp_path):
+    from selftrace.sources.files import FORMATS, read_written, write_table
+    for fmt in FORMATS:
+        for n in (3, 2):
+            write_table(spark.range(n), str(tmp_path / fmt), fmt)
+        assert read_written(spark, str(tmp_path / fmt), fmt, "id long").count() == 2
