@@ -78,14 +78,23 @@ def validation_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-def daily_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per person and day: steps, sleep, mood, spending and workouts."""
+def _daily_life(spark: SparkSession, data_dir: str, scale: int | None = 2) -> DataFrame:
     facts = materialize(health_jobs.metric_facts(spark, data_dir, ["StepCount", "SleepAnalysis"]))
     mood = journal_plan.mood_table(journal_plan.entries(read(spark, data_dir, "journal_entries")))
     _, loaded = _spend_views(spark, data_dir)
-    wide = workout_plan.wide_table(read(spark, data_dir, "workouts"))
-    return daily_plan.daily_life(health_plan.hourly_table(facts, "health_steps_hourly"),
-                                 health_plan.sleep_daily(facts), mood, loaded, wide)
+    wide = workout_plan.wide_table(read(spark, data_dir, "workouts"), ["person_id", "activity_id", "start_date"])
+    return daily_plan.daily_life(health_plan.hourly_table(facts, "health_steps_hourly", scale),
+                                 health_plan.sleep_daily(facts, scale), mood, loaded, wide, scale=scale)
+
+
+def daily_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person and day: steps, sleep, mood, spending and workouts."""
+    return _daily_life(spark, data_dir)
+
+
+def daily_life_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steps, sleep, mood, spending and workouts of a person move together, within and across days."""
+    return daily_plan.correlations(_daily_life(spark, data_dir, scale=None))
 
 
 def table_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:

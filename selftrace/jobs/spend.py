@@ -75,3 +75,8 @@ def profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions missing from every later export of their person."""
     return plan.vanished_transactions(_clean(spark, data_dir))
+
+
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every transaction across the exports, to read the books as of any export."""
+    return plan.transaction_history(read(spark, data_dir, "spending"))

@@ -120,7 +120,7 @@ def session_bounds(facts: DataFrame, entity_cols: list[str]) -> DataFrame:
             .withColumn("time_in_bed", duration("bed_time", "awake_time", "hours")))
 
 
-def sleep_summary(facts: DataFrame, entity_cols: list[str], scale: int = 2) -> DataFrame:
+def sleep_summary(facts: DataFrame, entity_cols: list[str], scale: int | None = 2) -> DataFrame:
     """Stage hours and bounds per night, with total sleep and awake time imputed.
 
     ``total_sleep`` is InBed, else AsleepUnspecified (never a sum of stages).  A
@@ -141,7 +141,7 @@ def sleep_summary(facts: DataFrame, entity_cols: list[str], scale: int = 2) -> D
     awake_secs = F.coalesce(F.col("_awake_stage"), F.nullif(gap, F.lit(0)))
 
     def hours(c: Column) -> Column:
-        return F.round(c / F.lit(3600.0), scale)
+        return c / F.lit(3600.0) if scale is None else F.round(c / F.lit(3600.0), scale)
 
     out = nightly.select(
         *entity_cols, "date", "source_name", "bed_time", "awake_time",

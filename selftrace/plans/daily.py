@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from selftrace.functions.time import utc_date, zone_date
@@ -17,7 +17,9 @@ PARTS = ["steps", "total_sleep", "mood_sum", "mood_n", "spend", "workouts"]
 
 
 def daily_life(steps: DataFrame, sleep: DataFrame, mood: DataFrame, spend: DataFrame, workouts: DataFrame,
-               zone: str = "Europe/London") -> DataFrame:
+               zone: str = "Europe/London", scale: int | None = 2) -> DataFrame:
+    """One row per person and date with any figure, rounded to ``scale`` places (not at all with None)."""
+    figure = (lambda c: c) if scale is None else (lambda c: F.round(c, scale))
     parts = [
         steps.select("person_id", "date", F.col("step_count").cast("double").alias("steps")),
         sleep.select("person_id", "date", F.col("total_sleep").cast("double").alias("total_sleep")),
@@ -33,9 +35,42 @@ def daily_life(steps: DataFrame, sleep: DataFrame, mood: DataFrame, spend: DataF
          ).alias(c) for c in PARTS]) for p in parts]
     stacked = reduce(DataFrame.unionByName, aligned)
     return stacked.groupBy("person_id", "date").agg(
-        F.round(F.sum("steps"), 2).alias("steps"),
-        F.round(F.max("total_sleep"), 2).alias("total_sleep"),
-        F.round(F.sum("mood_sum") / F.sum("mood_n"), 2).alias("mood"),
-        F.round(F.sum("spend"), 2).alias("spend"),
+        figure(F.sum("steps")).alias("steps"),
+        figure(F.max("total_sleep")).alias("total_sleep"),
+        figure(F.sum("mood_sum") / F.sum("mood_n")).alias("mood"),
+        figure(F.sum("spend")).alias("spend"),
         F.sum("workouts").cast("long").alias("workouts"),
     )
+
+
+MEASURES = ["steps", "total_sleep", "mood", "spend", "workouts"]
+
+
+def correlations(days: DataFrame, measures: list[str] = MEASURES, zero_if_null: tuple[str, ...] = ("spend", "workouts"),
+                 min_days: int = 3) -> DataFrame:
+    """Pearson correlation of every pair of daily measures per person, on the same day and from one day to the next.
+
+    Same-day pairs come once, in the order of ``measures``; next-day pairs in both orders, each
+    measure with itself included.  A missing figure leaves its day out of the pair, except
+    those in ``zero_if_null``.  ``r`` is NULL for fewer than ``min_days`` paired days or a
+    constant measure.  Sums of a pair are formed where the days lie and only merged per
+    person, so a person's days are shuffled once, to pair neighbours.
+    """
+    figures = F.struct(*[(F.coalesce(F.col(m).cast("double"), F.lit(0.0)) if m in zero_if_null else F.col(m).cast("double")).alias(m)
+                         for m in measures])
+    order = Window.partitionBy("person_id").orderBy("date")
+    next_day = F.when(F.lead("date").over(order) == F.date_add("date", 1), F.lead("today").over(order))
+    paired = days.select("person_id", "date", figures.alias("today")).withColumn("tomorrow", next_day)
+
+    def pair(a: str, b: str, lag: int):
+        return F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.lit(lag).alias("lag_days"),
+                        F.col(f"today.{a}").alias("a"), F.col(f"{'tomorrow' if lag else 'today'}.{b}").alias("b"))
+
+    pairs = [pair(a, b, 0) for i, a in enumerate(measures) for b in measures[i + 1:]]
+    pairs += [pair(a, b, 1) for a in measures for b in measures]
+    grouped = paired.select("person_id", F.inline(F.array(*pairs))).where("a IS NOT NULL AND b IS NOT NULL").groupBy(
+        "person_id", "measure_a", "measure_b", "lag_days").agg(
+        F.count("*").alias("n_days"), F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("r"),
+        ((F.min("a") == F.max("a")) | (F.min("b") == F.max("b"))).alias("constant"))
+    r = F.when(F.abs("r") < 1e-9, 0.0).otherwise(F.col("r"))
+    return grouped.withColumn("r", F.when(~F.col("constant") & (F.col("n_days") >= min_days), r)).drop("constant")

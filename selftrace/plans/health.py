@@ -120,9 +120,9 @@ def daily_table(facts: DataFrame, group: str) -> DataFrame:
     return rollup_daily(facts, specs, ENTITY)
 
 
-def hourly_table(facts: DataFrame, group: str) -> DataFrame:
+def hourly_table(facts: DataFrame, group: str, scale: int | None = 2) -> DataFrame:
     (spec,) = metrics_of(group)
-    return rollup_hourly(facts, spec, ENTITY)
+    return rollup_hourly(facts, spec, ENTITY, scale)
 
 
 def mindful_totals(facts: DataFrame) -> DataFrame:
@@ -137,8 +137,8 @@ def sleep_bounds(facts: DataFrame) -> DataFrame:
     return session_bounds(facts, ENTITY)
 
 
-def sleep_daily(facts: DataFrame) -> DataFrame:
-    return sleep_summary(facts, ENTITY)
+def sleep_daily(facts: DataFrame, scale: int | None = 2) -> DataFrame:
+    return sleep_summary(facts, ENTITY, scale)
 
 
 def daily_activity(facts: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -152,3 +152,29 @@ def vanished_transactions(clean: DataFrame) -> DataFrame:
     return (seen.join(latest, "person_id")
             .where(F.col("last_seen_export") < F.col("last_export"))
             .select("person_id", "transaction_id", "last_seen_export", "last_export"))
+
+
+def transaction_history(rows: DataFrame) -> DataFrame:
+    """Versions of every transaction: the exports from which on, and up to which, it read the same.
+
+    ``from_export`` is the first export of a version, ``to_export`` the person's first export
+    without it, NULL for the current one.  So the books as of an export are the versions that
+    began by then and had not ended; a transaction that vanishes and returns has a gap.
+    Exports are numbered per person on their few distinct ids; versions are found within
+    one transaction at a time.
+    """
+    exports = rows.select("person_id", "export_id").distinct()
+    order = Window.partitionBy("person_id").orderBy("export_id")
+    exports = exports.select("person_id", "export_id", F.row_number().over(order).alias("number"),
+                             F.lead("export_id").over(order).alias("following"))
+    keyed = latest_per_key(clean_rows(rows).where("transaction_id IS NOT NULL"), ["person_id", "export_id", "transaction_id"], ["row_no"])
+    content = F.struct(*[F.col(c) for c in COMPARED])
+    states = keyed.join(exports, ["person_id", "export_id"]).select("person_id", "transaction_id", "export_id", "number", "following",
+                                                                  content.alias("content"))
+    history = Window.partitionBy("person_id", "transaction_id").orderBy("number")
+    same = reduce(lambda a, b: a & b, [F.col(f"content.{c}").eqNullSafe(F.lag(f"content.{c}").over(history)) for c in COMPARED])
+    goes_on = same & (F.lag("number").over(history) == F.col("number") - 1)
+    begun = states.withColumn("begins", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    versions = begun.withColumn("version", F.sum("begins").over(history)).groupBy("person_id", "transaction_id", "version").agg(
+        F.min("export_id").alias("from_export"), F.max_by("following", "number").alias("to_export"), F.min_by("content", "number").alias("content"))
+    return versions.select("person_id", "transaction_id", "from_export", "to_export", "content.*")

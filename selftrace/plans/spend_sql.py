@@ -118,3 +118,22 @@ seen AS (SELECT person_id, transaction_id, max(export_id) AS last_seen_export FR
 latest AS (SELECT person_id, max(export_id) AS last_export FROM clean GROUP BY ALL)
 SELECT s.person_id, s.transaction_id, s.last_seen_export, l.last_export
 FROM seen s JOIN latest l USING (person_id) WHERE s.last_seen_export < l.last_export"""
+
+SPEND_TRANSACTION_HISTORY_SQL = f"""WITH {_CLEAN.strip()},
+exports AS (
+  SELECT person_id, export_id, row_number() OVER w AS number, lead(export_id) OVER w AS following
+  FROM (SELECT DISTINCT person_id, export_id FROM spending) WINDOW w AS (PARTITION BY person_id ORDER BY export_id)
+),
+states AS (
+  SELECT c.* EXCLUDE (row_no), number, following FROM clean c JOIN exports USING (person_id, export_id)
+  WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY person_id, export_id, transaction_id ORDER BY row_no DESC) = 1
+),
+runs AS (  -- consecutive exports with the same content share number - rank
+  SELECT *, number - row_number() OVER (PARTITION BY person_id, transaction_id, category_a, category_b, outlet,
+                                        description, amount, date, period ORDER BY number) AS run
+  FROM states
+)
+SELECT person_id, transaction_id, min(export_id) AS from_export, arg_max(struct_pack(f := following), number).f AS to_export,
+       category_a, category_b, outlet, description, amount, date, period
+FROM runs GROUP BY person_id, transaction_id, run, category_a, category_b, outlet, description, amount, date, period"""

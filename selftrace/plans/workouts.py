@@ -6,6 +6,8 @@ those, and keeping the ledger as a set of id texts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,3 +183,37 @@ def weekly_load(wide: DataFrame, weeks: int = 4) -> DataFrame:
         F.round("effort", 2).alias("effort"),
         F.round(F.sum("moving_hours").over(trailing) / F.lit(float(weeks)), 2).alias("rolling_moving_hours"),
     )
+
+
+def timed_workouts(raw: DataFrame) -> DataFrame:
+    """Per workout the person, start and end, and the heart rate it reports, from the fetch that counts."""
+    latest = latest_per_key(full_fetches(raw).select(
+        "fetched_at", F.col("id").alias("activity_id"), "person_id", parse_timestamp("start_date").alias("start_date"),
+        "elapsed_time", F.col("average_heartrate").alias("reported_hr")), ["activity_id"], ["fetched_at"])
+    end = F.timestamp_seconds(F.unix_seconds("start_date") + F.col("elapsed_time"))
+    return latest.where(F.col("start_date").isNotNull()).select("person_id", "activity_id", "start_date", end.alias("end"), "reported_hr")
+
+
+def heart_rate_during(workouts: DataFrame, samples: DataFrame, hours: int = 1, pieces: int = 24) -> DataFrame:
+    """Number, mean and maximum of the heart-rate samples (person_id, ts, value) taken during each workout.
+
+    An interval join: a workout is cut into the time buckets it touches, samples meet it in
+    their bucket of the person, and the exact bounds decide.  Workouts of more than
+    ``pieces`` buckets use buckets ``pieces`` times as long, and so on, so that a workout
+    never has more than a few and no person's workouts meet all their samples.
+    """
+    workouts = materialize(workouts)
+    seconds = F.unix_seconds("end") - F.unix_seconds("start_date")
+    level = F.greatest(F.lit(0), F.ceil(F.ln(F.greatest(seconds, F.lit(1)) / (hours * 3600.0)) / math.log(pieces)) - 1).cast("int")
+    leveled = workouts.where(seconds > 0).withColumn("level", level)
+    levels = sorted(r.level for r in leveled.select("level").distinct().collect())  # one for each power of ``pieces``
+
+    def bucket(ts, level):
+        return F.floor(F.unix_seconds(ts) / (hours * 3600 * F.pow(F.lit(pieces), level))).cast("long")
+
+    cut = leveled.withColumn("bucket", F.explode(F.sequence(bucket("start_date", F.col("level")), bucket("end", F.col("level")))))
+    placed = samples.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumn("bucket", bucket("ts", F.col("level")))
+    during = cut.join(placed, ["person_id", "level", "bucket"]).where("ts >= start_date AND ts < end")
+    found = during.groupBy("activity_id").agg(F.count("*").alias("n_samples"), F.avg("value").alias("mean_hr"), F.max("value").alias("max_hr"))
+    return workouts.join(found, "activity_id", "left").select(
+        "person_id", "activity_id", "start_date", F.coalesce("n_samples", F.lit(0)).alias("n_samples"), "mean_hr", "max_hr", "reported_hr")

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the workout jobs, used by the tests as an oracle."""
 
+from selftrace.plans.health_sql import _BEST
+
 _LEAVES = [
     "fetched_at", "person_id", "id", "resource_state", "name", "external_id", "upload_id", "device_name",
     "sport_type", "type", "workout_type", "start_date", "start_date_local", "timezone", "utc_offset", "distance",
@@ -97,3 +99,19 @@ SELECT person_id, week, workouts, round(moving_hours, 2) AS moving_hours, round(
                                      RANGE BETWEEN INTERVAL 21 DAYS PRECEDING AND CURRENT ROW) / 4.0, 2)
          AS rolling_moving_hours
 FROM per_week"""
+
+WORKOUT_HEART_RATE_SQL = f"""{_BEST},
+{_WIDE.strip().partition("wide AS (")[0].strip()}
+timed AS (
+  SELECT person_id, id AS activity_id, try_strptime(start_date, '%Y-%m-%dT%H:%M:%SZ') AS start_date, elapsed_time,
+         average_heartrate AS reported_hr
+  FROM kept WHERE try_strptime(start_date, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
+),
+samples AS (
+  SELECT person_id, epoch(start_ts) AS taken, try_cast(trim(original_value) AS DOUBLE) AS value FROM best
+  WHERE metric = 'HeartRate' AND isfinite(try_cast(trim(original_value) AS DOUBLE))
+)
+SELECT t.person_id, activity_id, start_date, count(value) AS n_samples, avg(value) AS mean_hr, max(value) AS max_hr, reported_hr
+FROM timed t LEFT JOIN samples s
+  ON t.person_id = s.person_id AND taken >= epoch(start_date) AND taken < epoch(start_date) + elapsed_time
+GROUP BY ALL"""

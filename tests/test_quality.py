@@ -1,11 +1,17 @@
 """Cross-source jobs: reference SQL, brute-force checks and report invariants."""
 
+import datetime
+import itertools
+import random
+
+import numpy as np
 import pandas as pd
 import pytest
 
 from selftrace.functions.text import clean_column_name
 from selftrace.jobs import quality
 from selftrace.plans import quality_sql
+from selftrace.plans.daily import MEASURES, correlations
 from tests.oracle import assert_same_rows
 
 
@@ -57,3 +63,44 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
         for n in (3, 2):
             write_table(spark.range(n), str(tmp_path / fmt), fmt)
         assert read_written(spark, str(tmp_path / fmt), fmt, "id long").count() == 2
+
+
+def test_correlations_equal_a_plain_computation(spark):
+    """Made-up days with gaps, missing figures, a constant measure and a person of two days."""
+    draw = random.Random(8)
+    start, rows = datetime.date(2024, 1, 1), []
+    for person, n in ((1, 60), (2, 2), (3, 30)):
+        for day in draw.sample(range(80), n):
+            figure = lambda low, high: draw.choice([None, draw.uniform(low, high), draw.uniform(low, high)])
+            rows.append((person, start + datetime.timedelta(day), figure(0, 9000), 7.5 if person == 3 else figure(4, 9), figure(1, 5),
+                         figure(-5, 90), draw.choice([None, 1, 2])))
+    days = {(r[0], r[1]): [*r[2:5], r[5] or 0.0, float(r[6] or 0)] for r in rows}
+    want = {}
+    for lag in (0, 1):
+        for a, b in itertools.product(range(5), repeat=2):
+            if lag == 0 and a >= b:
+                continue
+            for person in (1, 2, 3):
+                pairs = [(v[a], days[person, day + datetime.timedelta(lag)][b]) for (p, day), v in days.items()
+                         if p == person and (person, day + datetime.timedelta(lag)) in days]
+                pairs = [pair for pair in pairs if None not in pair]
+                if pairs:
+                    x, y = np.array(pairs).T
+                    r = None if len(pairs) < 3 or np.ptp(x) == 0 or np.ptp(y) == 0 else np.corrcoef(x, y)[0, 1]
+                    want[person, MEASURES[a], MEASURES[b], lag] = (len(pairs), r)
+    frame = spark.createDataFrame(rows, "person_id long, date date, steps double, total_sleep double, mood double, spend double, workouts long")
+    got = {tuple(r)[:4]: (r.n_days, r.r) for r in correlations(frame).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, r) in want.items():
+        assert got[key] == (n, None if r is None else pytest.approx(r, abs=1e-9)), key
+
+
+def test_correlations_use_unrounded_days(spark, sf_mid):
+    rows = quality.daily_life_correlations(spark, sf_mid).collect()
+    days = quality.daily_life_summary(spark, sf_mid).toPandas()
+    both = days.dropna(subset=["steps", "total_sleep"]).groupby("person_id")
+    got = {r.person_id: (r.n_days, r.r) for r in rows if (r.measure_a, r.measure_b, r.lag_days) == ("steps", "total_sleep", 0)}
+    assert {p: n for p, (n, _) in got.items()} == both.size().to_dict()
+    for person, part in both:
+        if got[person][1] is not None:
+            assert got[person][1] == pytest.approx(part["steps"].corr(part["total_sleep"]), abs=1e-2)
