@@ -8,13 +8,13 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from selftrace.operators.load import upsert
 from selftrace.session import materialize, warehouse_dir
-
-__all__ = ["materialize", "publish", "read", "run_concurrently", "table"]
+from selftrace.sources.keyed import KeyedTable
 from selftrace.sources.store import VersionedTable
 from selftrace.sources.tables import read_table
 
+__all__ = ["keyed_table", "materialize", "publish", "read", "run_concurrently", "table", "upsert_table"]
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed source table of ``data_dir`` with its declared schema."""
@@ -26,22 +26,29 @@ def table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{warehouse_dir(spark, data_dir)}/{name}")
 
 
-def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, keys: list[str],
-            order: list[str] | None = None, unique: bool = True, keep_absent: bool = False) -> DataFrame:
+def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Store ``df`` as the new version of the warehouse table ``name`` and return its rows.
 
-    Jobs that recompute their whole input replace the table, so keys that the input no
-    longer yields go.  With ``keep_absent`` the rows are upserted by ``keys`` instead:
-    stored keys that ``df`` lacks stay in the table, but only the keys of ``df`` are returned.
-    ``unique`` says ``df`` already holds one row per key, as every table built by
-    an aggregate or a latest-per-key step does.
+    For jobs that recompute their whole input: keys that the input no longer yields go.
     """
     store = table(spark, data_dir, name)
-    if not keep_absent:
-        return store.read(store.write(df if unique else upsert(None, df, keys, order, batch_unique=False)))
+    return store.read(store.write(df))
+
+
+def keyed_table(spark: SparkSession, data_dir: str, name: str, keys: list[str]) -> KeyedTable:
+    """The table ``name`` that jobs upsert by ``keys``, for the inputs in ``data_dir``."""
+    return KeyedTable(spark, f"{warehouse_dir(spark, data_dir)}/keyed/{name}", keys)
+
+
+def upsert_table(spark: SparkSession, data_dir: str, name: str, df: DataFrame, keys: list[str],
+                 order: list[str] | None = None) -> DataFrame:
+    """Upsert ``df`` (one row per key) into the table ``name``; returns the rows of ``df``.
+
+    Stored keys that ``df`` lacks stay in the table, and only what differs is written.
+    """
     current = materialize(df)
-    merged = upsert(store.read(), current, keys, order, batch_unique=unique)
-    return store.read(store.write(merged)).join(current.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
+    keyed_table(spark, data_dir, name, keys).upsert(current, order)
+    return current
 
 
 T = TypeVar("T")

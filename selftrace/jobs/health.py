@@ -20,7 +20,7 @@ def metric_facts(spark: SparkSession, data_dir: str, metrics: list[str] | None =
 
 
 def _publish(spark, data_dir, name, df) -> DataFrame:
-    return publish(spark, data_dir, name, df, plan.HEALTH_TABLE_KEYS[name])
+    return publish(spark, data_dir, name, df)
 
 
 def records_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

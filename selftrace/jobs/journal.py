@@ -16,7 +16,7 @@ def _entries(spark, data_dir) -> DataFrame:
 def load(spark: SparkSession, rows: DataFrame, data_dir: str) -> DataFrame:
     """Mood table upserted by (person, time); then the tag table replaced whole."""
     parsed = materialize(plan.entries(rows))
-    mood = publish(spark, data_dir, "journal_mood", plan.mood_table(parsed), ["person_id", "date_time"])
+    mood = publish(spark, data_dir, "journal_mood", plan.mood_table(parsed))
     table(spark, data_dir, "journal_tags").write(plan.tag_table(parsed))
     return mood
 

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selftrace.jobs.common import materialize, publish, read, table
+from selftrace.jobs.common import materialize, publish, read, table, upsert_table
 from selftrace.plans import spend as plan
+from selftrace.sources.workbook import scan_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +17,7 @@ log = logging.getLogger(__name__)
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions with snake-case columns, written as the clean table."""
     rows = plan.clean_rows(read(spark, data_dir, "spending"))
-    return publish(spark, data_dir, "spend_clean", rows, ["export_id", "row_no"])
+    return publish(spark, data_dir, "spend_clean", rows)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +29,26 @@ def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.rejects(_clean(spark, data_dir))
 
 
-def load(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rows(spark: SparkSession, rows: DataFrame, data_dir: str, name: str = "spend") -> DataFrame:
     """Upsert all exports in order into the transaction table; rejected rows are quarantined.
 
-    The stored table keeps each row's export id and row number, so applying the
-    same exports again, or an older one, changes nothing.
+    Returns what these exports say.  The stored table keeps each row's export id and row
+    number, so applying the same exports again, or an older one, changes nothing.
     """
-    cleaned = _clean(spark, data_dir)
-    quarantine = table(spark, data_dir, "spend_rejects")
-    quarantine.write(plan.rejects(cleaned))
-    winners = plan.load_winners(cleaned)
-    stored = publish(spark, data_dir, "spend", winners.select(*plan.LOAD_COLUMNS, "export_id", "row_no"),
-                     ["transaction_id"], order=["export_id", "row_no"], keep_absent=True)
-    return stored.select(*plan.LOAD_COLUMNS)
+    cleaned = materialize(plan.clean_rows(rows))
+    table(spark, data_dir, f"{name}_rejects").write(plan.rejects(cleaned))
+    winners = plan.load_winners(cleaned).select(*plan.LOAD_COLUMNS, "export_id", "row_no")
+    return upsert_table(spark, data_dir, name, winners, ["transaction_id"], ["export_id", "row_no"]).select(*plan.LOAD_COLUMNS)
+
+
+def load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table from the landed rows of all exports."""
+    return load_rows(spark, read(spark, data_dir, "spending"), data_dir)
+
+
+def load_workbooks(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """The transaction table from workbooks named ``...-<person>-<export>.xlsx``, sheet 'Spending Data'."""
+    return load_rows(spark, plan.workbook_rows(scan_workbooks(spark, folder, plan.SHEET, plan.WORKBOOK_SCHEMA)), data_dir, "spend_workbooks")
 
 
 def upsert_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from selftrace.jobs.common import publish, read, table
+from selftrace.jobs.common import publish, read, upsert_table
 from selftrace.operators.ranking import order_timeline
 from selftrace.plans import video as plan
 from selftrace.session import materialize, run_dir
-from selftrace.sources.files import append_evolving, read_evolving
+from selftrace.sources.files import append_evolving, read_evolving, scan_json_pages
 
 
 def _likes(spark, data_dir) -> DataFrame:
@@ -36,23 +36,17 @@ def _inputs(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def likes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean like activities, written as a table."""
-    df = _likes(spark, data_dir)
-    table(spark, data_dir, "video_likes_clean").write(df)
-    return df.select(*plan.LIKE_COLUMNS)
+    return publish(spark, data_dir, "video_likes_clean", _likes(spark, data_dir)).select(*plan.LIKE_COLUMNS)
 
 
 def subscriptions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean subscription activities, written as a table."""
-    df = _subs(spark, data_dir)
-    table(spark, data_dir, "video_subscriptions_clean").write(df)
-    return df.select(*plan.SUB_COLUMNS)
+    return publish(spark, data_dir, "video_subscriptions_clean", _subs(spark, data_dir)).select(*plan.SUB_COLUMNS)
 
 
 def history_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes, dislikes, subscriptions, votes and saves from the history HTML, written as a table."""
-    df = _history(spark, data_dir)
-    table(spark, data_dir, "watch_history_clean").write(df)
-    return df.select(*plan.HISTORY_COLUMNS)
+    return publish(spark, data_dir, "watch_history_clean", _history(spark, data_dir)).select(*plan.HISTORY_COLUMNS)
 
 
 def history_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +78,8 @@ def _timeline(spark, data_dir) -> DataFrame:
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged timeline upserted by (person_id, id), and exported newest first."""
-    stored = publish(spark, data_dir, "video_timeline", _timeline(spark, data_dir), ["person_id", "id"],
-                     keep_absent=True)
-    return order_timeline(stored.select(*plan.TIMELINE_COLUMNS), "published_at", ["person_id", "id"])
+    merged = upsert_table(spark, data_dir, "video_timeline", _timeline(spark, data_dir), ["person_id", "id"])
+    return order_timeline(merged.select(*plan.TIMELINE_COLUMNS), "published_at", ["person_id", "id"])
 
 
 def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +103,12 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched entries of the history per person, channel and month."""
     return plan.watch_counts(read(spark, data_dir, "watch_history"))
+
+
+def load_responses(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """Land saved responses of the likes and subscriptions endpoints as one ordered item table.
+
+    ``folder`` holds ``person_id=<id>/endpoint=<likes or subscriptions>/page=<n>/``, one JSON
+    document each.
+    """
+    return publish(spark, data_dir, "video_items", plan.response_items(scan_json_pages(spark, folder, plan.RESPONSE_ITEM)))

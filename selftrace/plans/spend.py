@@ -29,6 +29,17 @@ LOAD_COLUMNS = ["transaction_id", "person_id", "category_a", "category_b", "outl
 COMPARED = ["category_a", "category_b", "outlet", "description", "amount", "date", "period"]
 DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy")
 
+# The sheet of a spending workbook and its columns; dates are cells of any kind.
+SHEET = "Spending Data"
+WORKBOOK_SCHEMA = ("TransactionID BIGINT, CategoryA STRING, CategoryB STRING, Outlet STRING, Description STRING, "
+                   "Amount DOUBLE, Date STRING, Period STRING")
+
+
+def workbook_rows(scanned: DataFrame) -> DataFrame:
+    """Rows of scanned workbooks with the person and export that the file's name gives."""
+    named = lambda group: F.regexp_extract("path", r"-(\d+)-(\d+)\.xls[xm]$", group).cast("long")
+    return scanned.select(named(1).alias("person_id"), named(2).alias("export_id"), "row_no", *SOURCE_COLUMNS)
+
 
 def clean_rows(rows: DataFrame, min_non_null: int = 3) -> DataFrame:
     """Drop sparse rows, clean column names, type the date."""

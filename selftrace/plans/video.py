@@ -251,3 +251,18 @@ def likes_flat(items: DataFrame, min_non_null: int = 5) -> DataFrame:
 def raw_union(likes_items: DataFrame, subscription_items: DataFrame) -> DataFrame:
     """Likes then subscriptions, flattened, aligned by name; absent columns are NULL."""
     return union_evolving([flat_items(likes_items), flat_items(subscription_items)])
+
+
+# What the landed item table needs of an item of either endpoint.
+RESPONSE_ITEM = ("id STRING, snippet STRUCT<publishedAt: STRING, title: STRING, "
+                 "resourceId: STRUCT<videoId: STRING, channelId: STRING>>")
+
+
+def response_items(items: DataFrame) -> DataFrame:
+    """Items of saved responses with their place on the page and what they point to, all text as written."""
+    resource = F.col("snippet.resourceId")
+    target = F.when(F.col("endpoint") == "likes", resource["videoId"]).otherwise(resource["channelId"])
+    return items.select(
+        F.col("person_id").cast("long").alias("person_id"), "endpoint", F.col("page").cast("int").alias("page"),
+        F.col("position").alias("item_no"), "id", F.col("snippet.publishedAt").alias("published_at"),
+        F.col("snippet.title").alias("title"), target.alias("target_id"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from selftrace.operators.load import compare_keys
+from selftrace.operators.load import compare_keys, upsert
 from selftrace.session import materialize
 from selftrace.sources.store import list_children
 
@@ -64,14 +64,8 @@ class KeyedTable:
          .partitionBy(BUCKET).parquet(self.path))
         self.exists = True
 
-    def replace(self, rows: DataFrame) -> Changes:
-        """Make the table hold exactly ``rows``; keys that they lack go."""
-        fresh = materialize(self._tagged(rows))
-        stored = self._stored()
-        if stored is None:
-            self._write(fresh, {0})  # an empty table keeps its columns, too
-            n = fresh.count()
-            return Changes(n, 0, 0, n)
+    def _apply(self, fresh: DataFrame, stored: DataFrame) -> Changes:
+        """Write the buckets of ``fresh`` that differ from ``stored``."""
         part = [*self.keys, BUCKET, F.col(DIGEST).alias("digest")]
         per_bucket = {b[BUCKET]: b for b in compare_keys(stored.select(*part), fresh.select(*part), self.keys, (BUCKET,)).collect()}
         rows = {b[BUCKET]: b["count"] for b in fresh.groupBy(BUCKET).count().collect()}
@@ -80,3 +74,25 @@ class KeyedTable:
             self._write(fresh.where(F.col(BUCKET).isin(touched)), {n for n in touched if n not in rows})
         total = lambda name: sum(b[name] for b in per_bucket.values())
         return Changes(total("extra"), total("missing"), total("changed"), sum(rows.values()))
+
+    def replace(self, rows: DataFrame) -> Changes:
+        """Make the table hold exactly ``rows``; keys that they lack go."""
+        fresh = materialize(self._tagged(rows))
+        if self.exists:
+            return self._apply(fresh, self._stored())
+        self._write(fresh, {0})  # an empty table keeps its columns, too
+        n = fresh.count()
+        return Changes(n, 0, 0, n)
+
+    def upsert(self, batch: DataFrame, order: list[str] | None = None) -> Changes:
+        """Insert the new keys of ``batch`` and overwrite the known ones; other keys stay.
+
+        With ``order`` a stored row goes only for one that is not below it in these columns.
+        Only buckets that the batch touches are read; ``rows`` counts those.
+        """
+        if not self.exists:
+            return self.replace(batch)
+        buckets = [b[0] for b in self._tagged(batch).select(BUCKET).distinct().collect()]
+        stored = self._stored().where(F.col(BUCKET).isin(buckets))
+        merged = upsert(stored.drop(DIGEST, BUCKET), batch, self.keys, order, batch_unique=True)
+        return self._apply(materialize(self._tagged(merged)), stored)

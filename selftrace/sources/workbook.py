@@ -2,8 +2,9 @@
 
 Files are listed and read by Spark's ``binaryFile`` source, so many workbooks spread
 over tasks; each is decoded in ``mapInPandas`` with the standard library (a workbook
-is a zip of XML parts).  Cells come out as text, dates in ISO form, and are typed by Spark
-afterwards.
+is a zip of XML parts).  A sheet is read as a stream and passed on in pieces of
+``PIECE_ROWS`` rows, so its length doesn't matter.  Cells come out as text, dates in ISO
+form, and are typed by Spark afterwards; no step depends on the session's time zone.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PIECE_ROWS = 5000
+
 
 def _decoder(sheet: str, columns: list[str]):
     """Per-batch workbook decoder, built as a closure so workers need only the standard library."""
@@ -27,6 +30,7 @@ def _decoder(sheet: str, columns: list[str]):
         import pandas as pandas_lib
 
         main = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+        escaped = re.compile("_x([0-9A-Fa-f]{4})_")  # how the format writes control characters
         rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
         pkg = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
@@ -54,6 +58,21 @@ def _decoder(sheet: str, columns: list[str]):
             at = first_day + datetime.timedelta(seconds=round(float(serial) * 86400))
             return at.isoformat(" ") if at.time() != datetime.time() else at.date().isoformat()
 
+        def text_of(node):
+            return escaped.sub(lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in node.iter(f"{main}t")))
+
+        def elements(file, tag):
+            """Elements of an XML file one at a time; what was read is dropped."""
+            above = []
+            for event, node in ET.iterparse(file, events=("start", "end")):
+                if event == "start":
+                    above.append(node)
+                    continue
+                above.pop()
+                if node.tag == f"{main}{tag}":
+                    yield node
+                    above[-1].clear()
+
         def sheet_rows(content):
             book = zipfile.ZipFile(io.BytesIO(content))
             names = set(book.namelist())
@@ -63,7 +82,7 @@ def _decoder(sheet: str, columns: list[str]):
                 if node.get("name") == sheet:
                     rid = node.get(f"{rel_ns}id")
             if rid is None:
-                return []
+                return
             rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
             target = next(r.get("Target") for r in rels.iter(f"{pkg}Relationship") if r.get("Id") == rid)
             part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}")
@@ -72,43 +91,38 @@ def _decoder(sheet: str, columns: list[str]):
             first_day = datetime.datetime(1904, 1, 1) if counts_from_1904 else datetime.datetime(1899, 12, 30)
             shared = []
             if "xl/sharedStrings.xml" in names:
-                for item in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{main}si"):
-                    shared.append("".join(t.text or "" for t in item.iter(f"{main}t")))
-            rows = []
-            for row in ET.fromstring(book.read(part)).iter(f"{main}row"):
-                cells = {}
-                for cell in row.iter(f"{main}c"):
-                    kind = cell.get("t")
-                    if kind == "inlineStr":
-                        value = "".join(t.text or "" for t in cell.iter(f"{main}t"))
-                    else:
-                        v = cell.find(f"{main}v")
+                with book.open("xl/sharedStrings.xml") as file:
+                    shared = [text_of(item) for item in elements(file, "si")]
+            with book.open(part) as file:
+                for row in elements(file, "row"):
+                    cells = {}
+                    for cell in row.iter(f"{main}c"):
+                        kind, v = cell.get("t"), cell.find(f"{main}v")
                         value = None if v is None else v.text
-                        if kind == "s" and value is not None:
+                        if kind == "inlineStr":
+                            value = text_of(cell)
+                        elif kind == "s" and value is not None:
                             value = shared[int(value)]
                         elif kind in (None, "n") and value is not None and cell.get("s") in dated:
                             value = iso_date(value, first_day)
-                    cells[column_index(cell.get("r"))] = value
-                rows.append((int(row.get("r")), cells))
-            return rows
+                        cells[column_index(cell.get("r"))] = value
+                    yield int(row.get("r")), cells
 
+        fields = ["path", "row_no", *columns]
         for batch in batches:
-            out = {"path": [], "row_no": [], **{c: [] for c in columns}}
+            held = []
             for path, content in zip(batch["path"], batch["content"]):
                 rows = sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = {i: (name or "").strip() for i, name in rows[0][1].items()}
-                position = {name: i for i, name in header.items()}
-                for number, cells in rows[1:]:
-                    if not any(v not in (None, "") for v in cells.values()):
-                        continue
-                    out["path"].append(path)
-                    out["row_no"].append(number - 1)
-                    for c in columns:
-                        out[c].append(cells.get(position[c]) if c in position else None)
-            if out["path"]:
-                yield pandas_lib.DataFrame(out)
+                header = next(rows, (0, {}))[1]
+                position = {(name or "").strip(): i for i, name in header.items()}
+                for number, cells in rows:
+                    if any(v not in (None, "") for v in cells.values()):
+                        held.append((path, number - 1, *(cells.get(position.get(c)) for c in columns)))
+                    if len(held) >= PIECE_ROWS:
+                        yield pandas_lib.DataFrame(held, columns=fields)
+                        held = []
+            if held:
+                yield pandas_lib.DataFrame(held, columns=fields)
 
     return decode
 

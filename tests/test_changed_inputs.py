@@ -13,11 +13,14 @@ from selftrace.plans.video import parse_entries
 def test_published_table_follows_a_shrunk_input(spark, tmp_path):
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "k long, v string")
     args = spark, str(tmp_path), "shrinking"
-    assert common.publish(*args, rows((1, "a"), (2, "b")), ["k"]).count() == 2
-    assert [tuple(r) for r in common.publish(*args, rows((2, "c")), ["k"]).collect()] == [(2, "c")]
-    kept = common.publish(*args, rows((3, "d")), ["k"], keep_absent=True)
+    assert common.publish(*args, rows((1, "a"), (2, "b"))).count() == 2
+    assert [tuple(r) for r in common.publish(*args, rows((2, "c"))).collect()] == [(2, "c")]
+    common.upsert_table(*args, rows((2, "c")), ["k"])
+    kept = common.upsert_table(*args, rows((3, "d")), ["k"])
     assert [tuple(r) for r in kept.collect()] == [(3, "d")]
-    assert {tuple(r) for r in common.table(*args).read().collect()} == {(2, "c"), (3, "d")}
+    assert {tuple(r) for r in common.keyed_table(*args, ["k"]).read().collect()} == {(2, "c"), (3, "d")}
+    common.upsert_table(*args, rows((2, "b")), ["k"], ["v"])  # an older row changes nothing
+    assert {tuple(r) for r in common.keyed_table(*args, ["k"]).read().collect()} == {(2, "c"), (3, "d")}
     assert upsert(None, rows((1, "a")), ["k"], batch_unique=True).count() == 1
 
 

@@ -1,7 +1,7 @@
 """Whole jobs run twice on the same input: same report, no table changes."""
 
 from selftrace.jobs import health, journal, workouts
-from selftrace.jobs.common import table
+from selftrace.jobs.common import keyed_table, table
 from selftrace.plans.health import HEALTH_TABLE_KEYS
 
 
@@ -25,7 +25,7 @@ def test_health_export_rerun_changes_nothing(spark, sf_small):
 def test_workout_and_journal_reruns_add_no_rows(spark, sf_small):
     a = workouts.tables(spark, sf_small).count()
     b = workouts.tables(spark, sf_small).count()
-    assert a == b == _snapshot(spark, sf_small, "workout_events").__len__()
+    assert a == b == keyed_table(spark, sf_small, "workout_events", ["activity_id"]).read().count()
     m1 = journal.tables(spark, sf_small).count()
     m2 = journal.tables(spark, sf_small).count()
     assert m1 == m2
