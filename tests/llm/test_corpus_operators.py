@@ -167,3 +167,18 @@ def test_vector_search_recall_and_odd_vectors(spark):
         hits += len({i for _, i, _ in own} & set(exact))
     assert hits >= 54
     assert sorted(r.vec_id for r in found if r.query_id == 100) == list(range(101, 111))
+
+
+def test_columns_with_the_names_of_working_columns_pass_through(spark):
+    """Made-up rows whose extra columns are named as the operators name their own."""
+    from selftrace.llm.line_dedup import new_text_only, without_repeated_passages
+    from selftrace.llm.near_duplicates import one_of_each
+
+    passage = "\n".join(" ".join(f"{tag}{i}" for i in range(20)) for tag in "abc")
+    rows = [(1, passage, 10, "x", 1, 5), (2, f"{passage}\nand a last line", 20, "y", 2, 6), (2, f"{passage}\nand a last line", 20, "y", 2, 6), (3, None, 30, "z", 3, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key long, copies string, rest int, n_rows int")
+    assert [tuple(r) for r in one_of_each(docs).orderBy("doc_id").collect()] == [rows[0], rows[3]]
+    cut = without_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text, r.text_key, r.copies, r.rest) for r in cut] == [
+        rows[0][:5], *[(2, "and a last line", 20, "y", 2)] * 2, rows[3][:5]]
+    assert sorted(new_text_only(docs).select("doc_id", "copies").collect()) == [(1, "x"), (2, "y"), (2, "y"), (3, "z")]
