@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from selftrace.jobs import health as health_jobs
 from selftrace.jobs.common import read
+from selftrace.jobs.video import merged_timeline as video_timeline
 from selftrace.plans import daily as daily_plan
 from selftrace.plans import health as health_plan
 from selftrace.plans import journal as journal_plan
@@ -97,6 +98,19 @@ def daily_life_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_plan.correlations(_daily_life(spark, data_dir, scale=None))
 
 
+def journal_mood_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every mood entry, the sleep, steps, workouts and video activity of the day before it."""
+    records, ranks = read(spark, data_dir, "health_records"), read(spark, data_dir, "source_ranks")
+    sleep = health_plan.sleep_daily(health_plan.health_facts(records, ranks, ["SleepAnalysis"]))
+    steps = health_plan.best_source_samples(records, ranks, ["StepCount"])
+    wide = workout_plan.wide_table(read(spark, data_dir, "workouts"), ["person_id", "activity_id", "start_date"])
+    moment = lambda df, ts, *more: df.select("person_id", F.col(ts).alias("ts"), *more)
+    return journal_plan.mood_context(
+        journal_plan.mood_table(journal_plan.entries(read(spark, data_dir, "journal_entries"))),
+        moment(sleep, "awake_time", "date", "total_sleep"), moment(steps, "end_ts", "value"), moment(wide, "start_date"),
+        moment(video_timeline(spark, data_dir), "published_at"))
+
+
 def table_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean spending table in every format and read it back.
 

@@ -88,3 +88,8 @@ def vanished_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every transaction across the exports, to read the books as of any export."""
     return plan.transaction_history(read(spark, data_dir, "spending"))
+
+
+def recurring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills and memberships: payments that return every month."""
+    return plan.recurring_payments(load(spark, data_dir))

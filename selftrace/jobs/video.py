@@ -72,19 +72,20 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.backfill_rows(*_inputs(spark, data_dir))
 
 
-def _timeline(spark, data_dir) -> DataFrame:
+def merged_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline's rows, not stored."""
     return plan.timeline(*_inputs(spark, data_dir))
 
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged timeline upserted by (person_id, id), and exported newest first."""
-    merged = upsert_table(spark, data_dir, "video_timeline", _timeline(spark, data_dir), ["person_id", "id"])
+    merged = upsert_table(spark, data_dir, "video_timeline", merged_timeline(spark, data_dir), ["person_id", "id"])
     return order_timeline(merged.select(*plan.TIMELINE_COLUMNS), "published_at", ["person_id", "id"])
 
 
 def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes, dislikes, saves and first subscription per person and channel of the timeline."""
-    return plan.channel_activity(_timeline(spark, data_dir))
+    return plan.channel_activity(merged_timeline(spark, data_dir))
 
 
 def likes_flat(spark: SparkSession, data_dir: str) -> DataFrame:

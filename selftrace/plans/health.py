@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from selftrace.functions.numbers import to_number
 from selftrace.functions.text import strip_whitespace, suffix_after
 from selftrace.functions.time import local_date_hour, parse_offset_timestamp, wall_clock_date
-from selftrace.operators.cleaning import drop_sparse_rows
+from selftrace.operators.cleaning import drop_sparse_rows, filter_types
 from selftrace.operators.ranking import select_priority_source
 from selftrace.operators.rollup import (
     merge_facts,
@@ -68,7 +68,7 @@ def enrich_samples(records: DataFrame) -> DataFrame:
 
 def best_source_samples(records: DataFrame, ranks: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Samples of rollup metrics, keeping per person, metric and day the best-ranked source."""
-    enriched = enrich_samples(records).where(F.col("metric").isin(metrics or ROLLUP_METRICS))
+    enriched = filter_types(enrich_samples(records), "metric", metrics or ROLLUP_METRICS)
     return best_of(enriched, ranks)
 
 
@@ -95,7 +95,7 @@ def best_source_facts(enriched: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def health_facts(records: DataFrame, ranks: DataFrame, metrics: list[str] | None = None) -> DataFrame:
-    enriched = enrich_samples(records).where(F.col("metric").isin(metrics or ROLLUP_METRICS))
+    enriched = filter_types(enrich_samples(records), "metric", metrics or ROLLUP_METRICS)
     return best_source_facts(enriched, ranks)
 
 
@@ -206,7 +206,7 @@ def source_coverage(records: DataFrame, ranks: DataFrame) -> DataFrame:
     and samples but never win.  Samples are counted per source and day map-side first;
     the per-day choice then runs over those few rows per day.
     """
-    enriched = enrich_samples(records).where(F.col("metric").isin(ROLLUP_METRICS))
+    enriched = filter_types(enrich_samples(records), "metric", ROLLUP_METRICS)
     per_day = enriched.groupBy(*ENTITY, "metric", "date", "source").agg(F.count(F.lit(1)).alias("n"))
     ranked = per_day.join(ranks.select(F.col("source_name").alias("source"), "priority"), "source", "left")
     best = F.min("priority").over(Window.partitionBy(*ENTITY, "metric", "date"))
@@ -227,7 +227,7 @@ def late_samples(records: DataFrame, ranks: DataFrame, late_after_hours: float =
     recompute when late rows arrive.  Samples are aggregated per source and day
     map-side before the per-day choice, so no raw rows are shuffled.
     """
-    enriched = enrich_samples(records).where(F.col("metric").isin(ROLLUP_METRICS))
+    enriched = filter_types(enrich_samples(records), "metric", ROLLUP_METRICS)
     lag_hours = (F.unix_seconds("created_ts") - F.unix_seconds("end_ts")) / F.lit(3600.0)
     flagged = enriched.withColumn("late", F.coalesce(lag_hours > F.lit(late_after_hours), F.lit(False)))
     per_source = (flagged.groupBy(*ENTITY, "metric", "date", "source")

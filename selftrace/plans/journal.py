@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from selftrace.functions.text import combine_date_time, split_to_columns, strip_whitespace
 from selftrace.functions.time import localise_to_utc
-from selftrace.operators.cleaning import drop_sparse_rows, explode_delimited
+from selftrace.operators.cleaning import drop_sparse_rows, explode_delimited, union_evolving
 from selftrace.operators.ranking import assign_sequence_id, dedupe_keep_first
 
 TEXT_COLUMNS = ["full_date", "date", "weekday", "time", "mood", "activities", "note_title", "note"]
@@ -90,3 +90,26 @@ def tag_moods(parsed: DataFrame) -> DataFrame:
     return with_tag.join(totals, F.col("person_id").eqNullSafe(F.col("owner"))).select(
         "person_id", "tag", "n_with", "mood_with", n_without.alias("n_without"), mood_without.alias("mood_without"),
         (F.col("mood_with") - mood_without).alias("difference"))
+
+
+def mood_context(moods: DataFrame, sleep: DataFrame, steps: DataFrame, workouts: DataFrame, videos: DataFrame,
+                 hours: int = 24) -> DataFrame:
+    """What the ``hours`` up to each mood entry held: last waking, sleep, steps, workouts and video activity.
+
+    ``sleep`` has person_id, ts (waking), date and total_sleep, ``steps`` person_id, ts and
+    value, the others person_id and ts.  All are stacked and cut into buckets of ``hours``:
+    an entry meets the events of its own bucket and the one before, and the exact span decides.
+    """
+    bucket = lambda ts: F.floor(F.unix_seconds(ts) / (hours * 3600))
+    parts = {"sleep": sleep, "steps": steps, "workouts": workouts, "videos": videos}
+    events = union_evolving([df.withColumn("kind", F.lit(kind)) for kind, df in parts.items()]).withColumn("bucket", bucket("ts"))
+    spans = moods.select("person_id", "date_time", F.explode(F.array(bucket("date_time"), bucket("date_time") - 1)).alias("bucket"))
+    within = (F.col("ts") <= F.col("date_time")) & (F.col("ts") > F.col("date_time") - F.expr(f"INTERVAL {hours} HOURS"))
+    of = lambda kind, value: F.when(F.col("kind") == kind, value)
+    found = spans.join(events, ["person_id", "bucket"]).where(within).groupBy("person_id", "date_time").agg(
+        F.max(of("sleep", F.struct("ts", "date", "total_sleep"))).alias("night"), F.sum(of("steps", F.col("value"))).alias("steps"),
+        F.count(of("workouts", F.lit(1))).alias("workouts"), F.count(of("videos", F.lit(1))).alias("videos"))
+    awake = (F.unix_micros("date_time") - F.unix_micros("night.ts")) / 3.6e9
+    return moods.join(found, ["person_id", "date_time"], "left").select(
+        "person_id", "date_time", "mood_score", awake.alias("hours_awake"), "night.total_sleep", "steps",
+        F.coalesce("workouts", F.lit(0)).alias("workouts"), F.coalesce("videos", F.lit(0)).alias("videos"))

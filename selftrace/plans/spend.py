@@ -189,3 +189,26 @@ def transaction_history(rows: DataFrame) -> DataFrame:
     versions = begun.withColumn("version", F.sum("begins").over(history)).groupBy("person_id", "transaction_id", "version").agg(
         F.min("export_id").alias("from_export"), F.max_by("following", "number").alias("to_export"), F.min_by("content", "number").alias("content"))
     return versions.select("person_id", "transaction_id", "from_export", "to_export", "content.*")
+
+
+def recurring_payments(loaded: DataFrame, min_months: int = 3) -> DataFrame:
+    """Outlets that a person pays in at least ``min_months`` months running, with cost and whether it goes on.
+
+    Payments are summed per month before anything else, so only a row per person, outlet and
+    month is compared with its neighbours.  A series is ``active`` if it reaches the person's
+    latest month with any payment, or the month before.
+    """
+    paid = loaded.where((F.col("amount") > 0) & (F.col("amount") < float("inf")))
+    number = F.year("date") * 12 + F.month("date")
+    monthly = paid.groupBy("person_id", F.lower(strip_whitespace("outlet")).alias("outlet"), number.alias("month")).agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("spent"))
+    run = F.col("month") - F.row_number().over(Window.partitionBy("person_id", "outlet").orderBy("month"))
+    series = monthly.withColumn("run", run).groupBy("person_id", "outlet", "run").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.count("*").cast("int").alias("months"),
+        F.sum("payments").alias("payments"), F.sum("spent").alias("total"),
+        F.min("spent").alias("lowest_month"), F.max("spent").alias("highest_month")).where(F.col("months") >= min_months)
+    latest = monthly.groupBy("person_id").agg(F.max("month").alias("latest"))
+    first_day = lambda c: F.make_date(F.floor((F.col(c) - 1) / 12).cast("int"), (F.col(c) - 1) % 12 + 1, F.lit(1))
+    return series.join(latest, "person_id").select(
+        "person_id", "outlet", first_day("first").alias("first_month"), first_day("last").alias("last_month"), "months",
+        "payments", "total", "lowest_month", "highest_month", (F.col("last") >= F.col("latest") - 1).alias("active"))

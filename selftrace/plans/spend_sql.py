@@ -137,3 +137,17 @@ runs AS (  -- consecutive exports with the same content share number - rank
 SELECT person_id, transaction_id, min(export_id) AS from_export, arg_max(struct_pack(f := following), number).f AS to_export,
        category_a, category_b, outlet, description, amount, date, period
 FROM runs GROUP BY person_id, transaction_id, run, category_a, category_b, outlet, description, amount, date, period"""
+
+SPEND_RECURRING_SQL = f"""WITH loaded AS ({SPEND_LOAD_SQL}),
+monthly AS (
+  SELECT person_id, lower(regexp_replace(outlet, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g')) AS outlet,
+         date_trunc('month', date)::DATE AS month, count(*) AS payments, sum(amount) AS spent
+  FROM loaded WHERE amount > 0 AND isfinite(amount) GROUP BY ALL
+),
+runs AS (
+  SELECT *, month - to_months(row_number() OVER (PARTITION BY person_id, outlet ORDER BY month)::INT) AS run FROM monthly
+)
+SELECT person_id, outlet, min(month) AS first_month, max(month) AS last_month, count(*)::INT AS months,
+       sum(payments)::BIGINT AS payments, sum(spent) AS total, min(spent) AS lowest_month, max(spent) AS highest_month,
+       max(month) >= (SELECT max(month) FROM monthly m WHERE m.person_id = runs.person_id) - INTERVAL 1 MONTH AS active
+FROM runs GROUP BY person_id, outlet, run HAVING count(*) >= 3"""

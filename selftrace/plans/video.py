@@ -20,13 +20,14 @@ from selftrace.functions.text import (
     defang_text,
     extract_channel_id,
     extract_content_id,
+    first_available,
     html_unescape,
     nullif_empty,
     strip_tags,
     strip_whitespace,
 )
 from selftrace.functions.time import format_iso_utc, parse_timestamp, utc_date
-from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs, union_evolving
+from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs, project_mapping, union_evolving
 from selftrace.operators.rollup import value_counts
 
 WATCH_URL = "https://www.vidtube.example/watch?v="
@@ -38,6 +39,9 @@ LINK = r'(?s)<a\s+href="([^"]*)"[^>]*>(.*?)</a>'
 # Leading verbs of the entries kept as activities.
 KEPT_VERBS = ["Liked", "Disliked", "Subscribed", "Voted", "Saved"]
 
+# Thumbnail sizes, largest first; items have some of them.
+THUMBNAIL_URLS = [f"snippet.thumbnails.{size}.url" for size in ("maxres", "standard", "high", "medium", "default")]
+
 LIKE_COLUMNS = ["person_id", "source", "activity_type", "published_at", "content_id", "content_title",
                 "content_desc", "content_url", "content_thumbnail", "channel_id", "channel_title", "channel_url"]
 SUB_COLUMNS = ["person_id", "source", "activity_type", "published_at", "channel_id", "channel_title",
@@ -56,7 +60,6 @@ def _clean_text(c: Column) -> Column:
 def likes_clean(items: DataFrame) -> DataFrame:
     """Liked-video items to like activities; keeps ``page`` and ``position`` for ordering."""
     s = F.col("snippet")
-    thumbs = s.getField("thumbnails")
     content_id = s.getField("resourceId").getField("videoId")
     channel_id = s.getField("videoOwnerChannelId")
     return items.dropDuplicates().select(
@@ -68,8 +71,7 @@ def likes_clean(items: DataFrame) -> DataFrame:
         nullif_empty(s.getField("title")).alias("content_title"),
         _clean_text(s.getField("description")).alias("content_desc"),
         build_url(WATCH_URL, content_id).alias("content_url"),
-        F.coalesce(*[thumbs.getField(k).getField("url") for k in ["maxres", "standard", "high", "medium", "default"]]
-                   ).alias("content_thumbnail"),
+        first_available(items, THUMBNAIL_URLS).alias("content_thumbnail"),
         channel_id.alias("channel_id"),
         s.getField("videoOwnerChannelTitle").alias("channel_title"),
         build_url(CHANNEL_URL, channel_id).alias("channel_url"),
@@ -79,7 +81,6 @@ def likes_clean(items: DataFrame) -> DataFrame:
 def subscriptions_clean(items: DataFrame) -> DataFrame:
     """Subscription items to subscription activities; keeps ``page`` and ``position``."""
     s = F.col("snippet")
-    thumbs = s.getField("thumbnails")
     channel_id = s.getField("resourceId").getField("channelId")
     return items.dropDuplicates().select(
         "person_id", "page", "position",
@@ -90,8 +91,7 @@ def subscriptions_clean(items: DataFrame) -> DataFrame:
         nullif_empty(s.getField("title")).alias("channel_title"),
         _clean_text(s.getField("description")).alias("channel_desc"),
         build_url(CHANNEL_URL, channel_id).alias("channel_url"),
-        F.coalesce(*[thumbs.getField(k).getField("url") for k in ["high", "medium", "default"]]
-                   ).alias("channel_thumbnail"),
+        first_available(items, THUMBNAIL_URLS).alias("channel_thumbnail"),
     )
 
 
@@ -261,8 +261,7 @@ RESPONSE_ITEM = ("id STRING, snippet STRUCT<publishedAt: STRING, title: STRING,
 def response_items(items: DataFrame) -> DataFrame:
     """Items of saved responses with their place on the page and what they point to, all text as written."""
     resource = F.col("snippet.resourceId")
-    target = F.when(F.col("endpoint") == "likes", resource["videoId"]).otherwise(resource["channelId"])
-    return items.select(
-        F.col("person_id").cast("long").alias("person_id"), "endpoint", F.col("page").cast("int").alias("page"),
-        F.col("position").alias("item_no"), "id", F.col("snippet.publishedAt").alias("published_at"),
-        F.col("snippet.title").alias("title"), target.alias("target_id"))
+    return project_mapping(items, {
+        "person_id": F.col("person_id").cast("long"), "endpoint": "endpoint", "page": F.col("page").cast("int"),
+        "item_no": "position", "id": "id", "published_at": "snippet.publishedAt", "title": "snippet.title",
+        "target_id": F.when(F.col("endpoint") == "likes", resource["videoId"]).otherwise(resource["channelId"])})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from selftrace.functions.text import strip_whitespace
 from selftrace.functions.time import parse_offset_timestamp, parse_timestamp, wall_clock_date
+from selftrace.operators.cleaning import split_vertical
 from selftrace.plans import health, journal, spend, video, workouts
 from selftrace.session import materialize
 
@@ -33,8 +34,7 @@ def output_tables(read: Reader) -> dict[str, DataFrame]:
         **health.health_tables(facts, read("activity_summaries")),
         "journal_tables": journal.mood_table(entries),
         "journal_tags": journal.tag_table(entries),
-        "workout_events": workouts.events(wide),
-        "workout_metrics": workouts.metrics(wide),
+        **split_vertical(wide, workouts.TABLES),
         "video_timeline": video.timeline(history, likes, subscriptions).select(*video.TIMELINE_COLUMNS),
         "spend_load": spend.load_winners(spend.clean_rows(read("spending"))).select(*spend.LOAD_COLUMNS),
     }

@@ -11,10 +11,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from selftrace.functions.numbers import round_half_even
+from selftrace.functions.numbers import round_floats
 from selftrace.functions.text import recode, split_camel_case
 from selftrace.functions.time import parse_timestamp, seconds_to_minutes, utc_wall_clock
-from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs, non_null_count
+from selftrace.operators.cleaning import drop_sparse_rows, flatten_structs, non_null_count, split_vertical
 from selftrace.operators.load import check_foreign_key, conform_to_schema, latest_per_key
 from selftrace.session import materialize
 from selftrace.sources.files import append_evolving, archive_snapshot
@@ -33,8 +33,8 @@ WIDE_COLUMNS = ["person_id", "activity_id", "external_id", "device_name", "gear_
                 "sport_type", "start_date", "distance", "moving_time", "elapsed_time", "average_speed", "max_speed",
                 "elev_high", "elev_low", "average_cadence", "average_heartrate", "max_heartrate", "calories",
                 "suffer_score", "private_note", "map_polyline"]
-_DOUBLES = ["distance", "moving_time", "elapsed_time", "average_speed", "max_speed", "elev_high", "elev_low",
-            "average_cadence", "average_heartrate", "max_heartrate", "calories", "suffer_score"]
+# The two tables that the wide one is split into; both keep its key.
+TABLES = {"workout_events": EVENT_COLUMNS, "workout_metrics": METRIC_COLUMNS}
 
 
 def clean_sport_type(c) -> F.Column:
@@ -72,17 +72,16 @@ def wide_table(raw: DataFrame, columns: list[str] = WIDE_COLUMNS) -> DataFrame:
         "private_note",
         F.col("map.polyline").alias("map_polyline"),
     )
-    cleaned = projected.select("fetched_at", *[
-        round_half_even(F.col(c), 2).alias(c) if c in _DOUBLES else F.col(c) for c in columns])
+    cleaned = round_floats(projected.select("fetched_at", *columns))
     return latest_per_key(cleaned, ["activity_id"], ["fetched_at"]).select(*columns)
 
 
 def events(wide: DataFrame) -> DataFrame:
-    return wide.select(*EVENT_COLUMNS)
+    return split_vertical(wide, TABLES)["workout_events"]
 
 
 def metrics(wide: DataFrame) -> DataFrame:
-    return wide.select(*METRIC_COLUMNS)
+    return split_vertical(wide, TABLES)["workout_metrics"]
 
 
 def conform_metrics(metric_rows: DataFrame) -> DataFrame:

@@ -104,3 +104,27 @@ def test_correlations_use_unrounded_days(spark, sf_mid):
     for person, part in both:
         if got[person][1] is not None:
             assert got[person][1] == pytest.approx(part["steps"].corr(part["total_sleep"]), abs=1e-2)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_mood_context_equals_a_plain_search(spark, request, which):
+    from selftrace.jobs import health, journal, video, workouts
+    data_dir = request.getfixturevalue(which)
+    day = datetime.timedelta(hours=24)
+    rows = lambda df: df.where("person_id IN (SELECT person_id FROM moods)").collect()
+    moods = journal.tables(spark, data_dir)
+    moods.createOrReplaceTempView("moods")
+    sleep = rows(health.sleep_daily(spark, data_dir))
+    steps = rows(health.best_source(spark, data_dir).where("metric = 'StepCount'"))
+    starts, videos = rows(workouts.tables(spark, data_dir)), rows(video.timeline(spark, data_dir))
+    got = {(r.person_id, r.date_time): r for r in quality.journal_mood_context(spark, data_dir).collect()}
+    moods = moods.collect()
+    assert len(got) == len(moods)
+    for m in moods:
+        near = lambda part, ts: [r for r in part if r.person_id == m.person_id and r[ts] is not None and m.date_time - day < r[ts] <= m.date_time]
+        nights, walked, r = near(sleep, "awake_time"), near(steps, "end_ts"), got[m.person_id, m.date_time]
+        night = max(nights, key=lambda n: (n.awake_time, n.date), default=None)
+        assert r.mood_score == m.mood_score
+        assert (r.hours_awake, r.total_sleep) == ((pytest.approx((m.date_time - night.awake_time).total_seconds() / 3600), night.total_sleep) if night else (None, None))
+        assert r.steps == (pytest.approx(sum(s.value for s in walked)) if walked else None)
+        assert (r.workouts, r.videos) == (len(near(starts, "start_date")), len(near(videos, "published_at")))

@@ -17,6 +17,7 @@ CASES = [
     ("export_reconcile", "SPEND_EXPORT_RECONCILE_SQL"),
     ("vanished_transactions", "SPEND_VANISHED_TRANSACTIONS_SQL"),
     ("transaction_history", "SPEND_TRANSACTION_HISTORY_SQL"),
+    ("recurring", "SPEND_RECURRING_SQL"),
 ]
 
 
