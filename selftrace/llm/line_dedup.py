@@ -93,8 +93,12 @@ def cut(text: str, firsts: str, lasts: str) -> Column:
     return rest(text, firsts, lasts)
 
 
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with repeated passages cut out of the text, and ``n_removed_lines``."""
+def without_repeated_passages(docs: DataFrame, few_copies: bool = False) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with repeated passages cut out of the text, and ``n_removed_lines``.
+
+    ``few_copies`` says that near duplicates have gone before.  What is left to cut is then
+    staged first, so that Spark knows its size and need not shuffle all texts to meet it.
+    """
     own = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("document")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", own)
     passages = staged(keyed.select("doc_id", "text_key", F.inline(passages_of("text"))), "line-passages")
@@ -109,8 +113,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         passages.join(repeated, "digest").where(apart)
         .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first_line", "last_line")).alias("copies"))
     )
-    # Once staged, the copies have a known size; if they are few, the texts need not be shuffled to meet them.
-    copies = staged(copies, "line-copies")
+    if few_copies:
+        copies = staged(copies, "line-copies")
     found = keyed.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id AND d.text_key = c.text_key"), "left")
     rest = found.select("document", "text", "copies", cut("text", "copies.first_line", "copies.last_line").alias("rest"))
     text = F.when(F.col("copies").isNotNull(), F.col("rest.text")).otherwise(F.col("text")).alias("text")
@@ -126,5 +130,5 @@ def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_text_only(docs: DataFrame) -> DataFrame:
     """Documents without repeated passages; those of which nothing is left go."""
     packed = docs.select("doc_id", "text", F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("document"))
-    cleaned = without_repeated_passages(packed).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = without_repeated_passages(packed, few_copies=True).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
