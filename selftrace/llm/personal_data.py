@@ -16,7 +16,9 @@ Null and empty texts hold nothing.  Positions count characters; ends are exclusi
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -294,12 +296,18 @@ def all_spans(texts: list[str], field: ShapeField) -> list[tuple[list, list]]:
     """For each text the spans of the patterns, and these with what the field adds."""
     result = []
     for text, extra in zip(texts, field.spans(texts)):
-        base = pattern_spans(text)
-        added = [s for s in extra if not any(s[0] < b[2] and b[0] < s[2] for b in base)]
-        result.append((sorted(base), sorted(base + added)))
+        base = sorted(pattern_spans(text))
+        result.append((base, sorted(base + apart_from(base, extra))))
     return result
 
 
+def apart_from(base: list[tuple[int, int, int]], extra: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans of ``extra`` that overlap none of ``base``, which is sorted."""
+    starts, reach = [s[0] for s in base], list(accumulate((s[2] for s in base), max))
+    # Of the base spans that begin before the end of a span, one that ends latest decides.
+    return [s for s in extra if not (at := bisect_left(starts, s[2])) or reach[at - 1] <= s[0]]
+
+
 def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``found``: array of (kind, start, end, by_pattern), in order of start and kind."""
 
@@ -308,9 +316,10 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         field = ShapeField()
         for batch in texts:
             rows = all_spans([one or "" for one in batch], field)
+            known = [set(base) for base, _ in rows]
             yield pd.Series([
-                [{"kind": KINDS[k], "start": a, "end": b, "by_pattern": (a, k, b) in set(base)} for a, k, b in spans]
-                for base, spans in rows
+                [{"kind": KINDS[k], "start": a, "end": b, "by_pattern": (a, k, b) in base} for a, k, b in spans]
+                for base, (_, spans) in zip(known, rows)
             ], dtype=object)
 
     return docs.withColumn("found", searched(text))

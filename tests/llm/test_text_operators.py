@@ -156,3 +156,12 @@ def test_bands_suffice_for_the_notice_that_shares_least_with_its_window():
         own = length // 2 + 1
         common = own * license_scan.PERCENT / 100
         assert (1 - common / (2 * length + own - common)) ** license_scan.BANDS < 1e-5
+
+
+def test_spans_apart_equal_a_comparison_of_all_pairs():
+    draw = random.Random(3)
+    for _ in range(300):
+        spans = lambda n: [(a, draw.randrange(4), a + draw.randint(1, 12)) for a in (draw.randrange(60) for _ in range(n))]
+        base, extra = sorted(spans(draw.randrange(6))), spans(8)
+        plain = [s for s in extra if not any(s[0] < b[2] and b[0] < s[2] for b in base)]
+        assert personal_data.apart_from(base, extra) == plain
