@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from selftrace.jobs.common import publish, read, upsert_table
 from selftrace.operators.ranking import order_timeline
+from selftrace.plans import suggestions
 from selftrace.plans import video as plan
 from selftrace.session import materialize, run_dir
 from selftrace.sources.files import append_evolving, read_evolving, scan_json_pages
@@ -88,6 +89,11 @@ def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.channel_activity(merged_timeline(spark, data_dir))
 
 
+def channel_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten channels for each person that are new to them and liked by people of similar taste."""
+    return suggestions.channel_suggestions(merged_timeline(spark, data_dir))
+
+
 def likes_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw like items flattened to snake-case leaf columns, sparse rows dropped."""
     return plan.likes_flat(read(spark, data_dir, "video_likes"))
