@@ -9,6 +9,9 @@ window holds ``PERCENT``, has the least in common with it: 3/17 of their shingle
 verified exactly: at least ``PERCENT`` of the template's shingles must be in the window.
 
 Templates are a parameter; their number is checked, as they are sent to all executors.
+SPDX tags name their licence themselves, so they are read as they stand, also for licences
+without a template.
+
 Punctuation at the edges of words does not count, so comment signs and quotes around a
 notice do no harm.  Null and empty texts hold no notice.  A notice that is found in two windows counts once.
 """
@@ -16,6 +19,7 @@ notice do no harm.  Null and empty texts hold no notice.  A notice that is found
 from __future__ import annotations
 
 import pkgutil
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,12 +47,13 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-BSD = """
+BSD_2 = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
 conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
 this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+distribution."""
+BSD_3 = BSD_2 + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
 BSD_WARRANTY = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
@@ -68,6 +73,27 @@ MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 CC_HEADER = "This work is licensed under a Creative Commons Attribution{0} 4.0 International License."
+ISC = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies."""
+UNLICENSE = "This is free and unencumbered software released into the public domain."
+#: What stands before a licence's name in a sentence that grants it.
+GRANTS = ("licensed under the", "released under the", "distributed under the", "available under the", "the terms of the")
+#: Names as sentences give them.
+NAMES = (
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("MIT", "MIT License"),
+    ("BSD-2-Clause", "2-Clause BSD License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "3-Clause BSD License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("ISC", "ISC License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+)
+#: How sentences name the version of a GNU licence.
+GNU_VERSIONS = (("2.0", "version 2"), ("2.0", "v2.0"), ("2.0", "v2"), ("3.0", "version 3"), ("3.0", "v3.0"), ("3.0", "v3"))
+SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([(\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(\w.+-]+)*)")
 #: Licences whose whole text lies in the folder ``licences``.
 WHOLE = ("Apache-2.0", "GPL-3.0", "GPL-2.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0")
 #: Short notices, standard headers and whole texts by the SPDX id of their licence.
@@ -88,14 +114,23 @@ NOTICES = (
     ("GPL-3.0", "This program" + GNU_HEADER.format("", 3)),
     ("GPL-2.0", "This program" + GNU_HEADER.format("", 2)),
     ("LGPL-3.0", "This library" + GNU_HEADER.format("Lesser ", 3)),
+    ("AGPL-3.0", "This program" + GNU_HEADER.format("Affero ", 3)),
     ("MIT", MIT),
     ("MIT", MIT + MIT_WARRANTY),
-    ("BSD-3-Clause", BSD),
-    ("BSD-3-Clause", BSD + BSD_WARRANTY),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-2-Clause", BSD_2 + BSD_WARRANTY),
+    ("BSD-3-Clause", BSD_3),
+    ("BSD-3-Clause", BSD_3 + BSD_WARRANTY),
+    ("ISC", ISC),
+    ("Unlicense", UNLICENSE),
     ("MPL-2.0", MPL_HEADER),
     ("CC-BY-4.0", CC_HEADER.format("")),
     ("CC-BY-SA-4.0", CC_HEADER.format("-ShareAlike")),
     ("CC-BY-NC-4.0", CC_HEADER.format("-NonCommercial")),
+    *((name, f"{grant} {title}") for name, title in NAMES for grant in GRANTS),
+    *((f"GPL-{number}", f"GNU General Public License {version}") for number, version in GNU_VERSIONS),
+    *((f"LGPL-{number}", f"Lesser General Public License {version}") for number, version in GNU_VERSIONS if number == "3.0"),
+    *((f"AGPL-{number}", f"Affero General Public License {version}") for number, version in GNU_VERSIONS if number == "3.0"),
     *((name, pkgutil.get_data(__package__, f"licences/{name}.txt").decode()) for name in WHOLE),
 )
 
@@ -114,6 +149,16 @@ def bare_shingles(text: str | None) -> np.ndarray:
     return shingle_sequence(word_hashes(b" ".join(bare_words(text)).decode()))
 
 
+def spdx_tags(text: str | None) -> list[tuple[str, int, int]]:
+    """(licence, first word, 0) for each licence that an SPDX tag names; exceptions after WITH are none."""
+    found = []
+    for tag in SPDX_TAG.finditer(text or ""):
+        at = len(words_of(text[: tag.start()]))
+        names = re.split(r"[ \t]+(?:AND|OR)[ \t]+", tag[1])
+        found += [(name.split()[0].lstrip("("), at, 0) for name in names]
+    return found
+
+
 class Templates:
     """Shingles and MinHash bands of the templates, by length class."""
 
@@ -156,7 +201,7 @@ class Templates:
         """For each text its notices: (licence, first word, shingles that match), in order.
 
         The texts are laid end to end for the search; the exact check looks at each by itself.
-        Where notices overlap, the one with the largest share of its template counts.
+        Where notices overlap, the one that matches most shingles counts.
         """
         texts = list(texts)
         parts = [bare_shingles(text) for text in texts]
@@ -174,7 +219,7 @@ class Templates:
                     common = len(np.unique(shingles[places]))
                     if 100 * common >= PERCENT * len(own):
                         first = int(places[0] - ends[k] + len(parts[k]))
-                        matches[k].append((-common / len(own), -len(own), first, first + int(places[-1] - places[0]), name, common))
+                        matches[k].append((-common, len(own), first, first + int(places[-1] - places[0]), name, common))
         found = []
         for text, own_matches in zip(texts, matches):
             best: list[tuple] = []
@@ -182,7 +227,7 @@ class Templates:
                 if all(match[3] < other[2] or match[2] > other[3] for other in best):
                     best.append(match)
             places = [at for at, word in enumerate(bare_words(text)) if word] if best else []
-            found.append(sorted((m[4], places[m[2]], m[5]) for m in best))
+            found.append(sorted([(m[4], places[m[2]], m[5]) for m in best] + spdx_tags(text)))
         return found
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -111,6 +112,31 @@ def test_patterns_and_field_find_personal_data():
     ]
 
 
+#: Texts that the field was not trained on, all made up: [kind|words] marks personal data that no pattern covers.
+HELD_OUT = (
+    "please phone [phone|(718) 555-0126] for a table", "our line [phone|617-555-0190] is open from 8", "fax number [phone|808.555.0111]",
+    "tel. [phone|020 7946 0655]", "he gave [phone|07700 900 129] as contact", "call toll free [phone|1-877-555-0150] now",
+    "Telefon: [phone|040 66969 123]", "dial [phone|0033 1 99 00 45 67] from abroad", "sms to [phone|4155550173] please",
+    "reach the desk at [phone|(206)555-0112] or room 14", "mobile [phone|702 555 0188], ask for Kim",
+    "schreib an [email|grüße@straße.example.de] bis 12 Uhr", "mail [email|andré@café.example.fr]", "my card [card|4222_2222_2222_2220_00] is lost",
+    "100 200 300 400", "the years 1990 1995 2000 2005", "pages 33-48, 90-112 and 201-230", "we sold 450 000 units in 2011 and 1 200 000 in 2012",
+    "released on 2018-11-02 at 14:05:33", "order no. 5512345678901 arrived", "isbn 978-0-14-044913-6", "weights 12.5 13.5 14.5 15.5",
+    "temperatures of 18 21 25 30 19 22 degrees", "error 404 at line 1200 of 3500", "a total of 1,250,300 votes", "user id 99120034512",
+)
+
+
+def test_field_on_held_out_texts():
+    field, right, wanted, added = personal_data.ShapeField(), 0, 0, 0
+    for example in HELD_OUT:
+        text = re.sub(r"\[\w+\|([^]]*)\]", r"\1", example)
+        want = {(kind, words) for kind, words in re.findall(r"\[(\w+)\|([^]]*)\]", example)}
+        found = {(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.all_spans([text], field)[0][1]}
+        if found != want:
+            print(example, found)
+        right, wanted, added = right + len(want & found), wanted + len(want), added + len(found - want)
+    assert right >= 0.8 * wanted and added <= 1
+
+
 def test_field_finds_every_number_of_a_list_and_foreign_addresses():
     """All data here are made up."""
     numbers = ["(212) 555-0143", "(646) 555-0119", "(415) 555-0102", "(303) 555-0150"]
@@ -151,6 +177,34 @@ def test_standard_headers_are_found_in_comments():
     assert found[3] == [("MIT", 4, 1)]
 
 
+def test_usual_wordings_and_tags_name_their_licence():
+    wordings = {
+        "This project is licensed under the MIT License - see LICENSE.md": ["MIT"],
+        "Licensed under the MIT license.": ["MIT"],
+        "You may use it under the terms of the MIT license": ["MIT"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Distributed under the BSD 2-Clause License.": ["BSD-2-Clause"],
+        license_scan.BSD_2 + license_scan.BSD_WARRANTY: ["BSD-2-Clause"],
+        "under the GNU Affero General Public License v3.0 or later": ["AGPL-3.0"],
+        "under the GNU Lesser General Public License version 3": ["LGPL-3.0"],
+        "the GNU General Public License v2": ["GPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"],
+        "# SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0)": ["GPL-2.0-only", "MIT"],
+        "He was released under the old rules, and the terms of the deal were public.": [],
+        "SPDX-License-Identifier:": [],
+    }
+    found = license_scan.Templates(license_scan.NOTICES).find(wordings)
+    assert [[hit[0] for hit in hits] for hits in found] == list(wordings.values())
+    assert license_scan.spdx_tags("a b SPDX-License-Identifier: MIT")[0] == ("MIT", 2, 0)
+
+
+def test_an_altered_licence_text_is_not_taken_for_those_it_mentions():
+    whole = next(text for name, text in reversed(license_scan.NOTICES) if name == "MPL-2.0").split()
+    altered = " ".join("x" if at % 200 == 50 else word for at, word in enumerate(whole))
+    assert [hit[0] for hit in license_scan.Templates(license_scan.NOTICES).find([altered])[0]] == ["MPL-2.0"]
+
+
 def test_bands_suffice_for_the_notice_that_shares_least_with_its_window():
     for length in (2**k for k in range(1, 14)):
         own = length // 2 + 1
