@@ -4,7 +4,7 @@ Patterns (leftmost, not overlapping within a kind) find e-mail addresses, IPv4 a
 payment cards (14 to 19 digits with a right check digit) and international phone numbers (10
 to 15 digits).  A linear-chain conditional random field labels the words of a text by
 their shapes and those of their neighbours.  It is trained on the small table EXAMPLES when
-a job starts and adds the spans that no pattern covers, such as phone numbers without a
+a job is planned and adds the spans that no pattern covers, such as phone numbers without a
 plus or addresses with a domain beyond ASCII; they must pass the same checks of their
 digits, and neighbouring words of one kind are split into the numbers that they hold.  Words without a digit or an ``@``
 are never personal data to the model, so it decodes only the runs between them, which
@@ -63,6 +63,44 @@ EXAMPLES = (
     "follow @someone or @other42 there",
     "at 10:15 the train 4711 left track 7",
     "license CC BY-NC 4.0 and id 20230514-0001",
+    "ring [phone|020 7946 0321] after 6 or leave a note",
+    "office [phone|01632 960 118], fax [phone|01632 960 119]",
+    "telefon [phone|030 23125 042] von 8 bis 16 Uhr",
+    "appelez le [phone|01 99 00 12 34] avant 18 h",
+    "whatsapp [phone|0049 30 23125 118] or sms",
+    "for help dial [phone|1-800-555-0177] at any time",
+    "toll free [phone|1 (888) 555-0123], press 2",
+    "contact number [phone|6505550142] is new",
+    "cell: [phone|(503)555-0164]",
+    "my phone [phone|07700 900 461] rings",
+    "text me on [phone|07700900773] tonight",
+    "T. [phone|212/555-0136] F. [phone|212/555-0137]",
+    "account card no. [card|6011-1111-1111-1117] is blocked",
+    "card number: [card|5105.1051.0510.5100] cvv 123",
+    "mastercard [card|5555_5555_5555_4444] was used",
+    "write an [email|jürgen@köln.example.de] today",
+    "e-mail [email|maría.lópez@correo.example] or visit us",
+    "send it to [email|info@bücher.example.com] by 5",
+    "the numbers 200 300 400 500 are round",
+    "lines 10 20 30 40 50 of the table",
+    "scores were 120 135 142 160 this week",
+    "values 1000 2000 3000 4000 in the chart",
+    "populations of 120 000 340 000 and 560 000",
+    "a row 0.12 0.55 0.31 0.98 of weights",
+    "between 1914-1918 and 1939-1945 the town grew",
+    "from 2019-03-04 12:30:45 to 2019-03-05 08:15:00",
+    "timestamp 1589712345678 in the log",
+    "tracking 00340434161094015902 was sent",
+    "invoice 2021-000123-77 of 12.03.2021",
+    "coordinates 52.520008 13.404954 on the map",
+    "serial 8839-2210-4471 on the back",
+    "part no. 445-881-2093-1 is out of stock",
+    "population 8,336,817 in 2020",
+    "price was 12.500.000 pesos in 1998",
+    "the score was 3-2 and then 4-4 after 120 minutes",
+    "isbn 0-306-40615-2 and issn 2049-3630",
+    "size 1920x1080 at 60 hz",
+    "id=48213377120 status=200 bytes=5120",
 )
 EPOCHS = 60
 STEP = 0.3
@@ -222,7 +260,6 @@ class ShapeField:
         self.number = {name: k for k, name in enumerate(names)}
         n = len(LABELS)
         self.weights, self.moves = np.zeros((len(names) + 1, n)), np.zeros((n, n))
-        self.cache: dict[tuple, np.ndarray] = {}
         grown, grown_moves = np.full_like(self.weights, 1e-8), np.full_like(self.moves, 1e-8)
         coded = [([[self.number[f] for f in row] for row in rows], tags) for rows, tags in sequences]
         for _ in range(EPOCHS):
@@ -310,10 +347,10 @@ def apart_from(base: list[tuple[int, int, int]], extra: list[tuple[int, int, int
 
 def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``found``: array of (kind, start, end, by_pattern), in order of start and kind."""
+    field = ShapeField()
 
     @F.pandas_udf("array<struct<kind string, start int, end int, by_pattern boolean>>")
     def searched(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        field = ShapeField()
         for batch in texts:
             rows = all_spans([one or "" for one in batch], field)
             known = [set(base) for base, _ in rows]
