@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 from selftrace.plans import health as plan
 from selftrace.sources.tables import SCHEMAS
-from selftrace.streaming.common import file_stream, read_batches, run_batches, write_batch
+from selftrace.streaming.common import MERGE_EVERY, file_stream, merge_batches, read_batches, read_current, run_batches, write_batch
 
 METRIC = "StepCount"
 DAY = ["person_id", "date"]
 
 
-def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target: str):
+def newest(days: DataFrame) -> DataFrame:
+    """Each person-day as the newest batch has it."""
+    return days.groupBy(*DAY).agg(F.max_by("hours", "batch").alias("hours"), F.max("batch").alias("batch"))
+
+
+def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target: str, merge_every: int = MERGE_EVERY):
     def handle(batch: DataFrame, batch_id: int) -> None:
         steps = (plan.enrich_samples(batch).where(F.col("metric") == METRIC)
                  .withColumn("month", F.trunc("date", "month")))
@@ -35,21 +40,21 @@ def batch_handler(spark: SparkSession, ranks: DataFrame, raw_store: str, target:
         # A touched day without hours is stored too: it hides what earlier batches say of it.
         days = fresh.select(*DAY, hour).unionByName(touched.select(*DAY), allowMissingColumns=True)
         write_batch(days.groupBy(*DAY).agg(F.collect_list("hour_row").alias("hours")), target, batch_id)
+        merge_batches(spark, target, batch_id, newest, merge_every)
 
     return handle
 
 
 def read_steps(spark: SparkSession, target: str) -> DataFrame:
     """Each person-day as the newest batch has it, one row per hour."""
-    days = spark.read.parquet(target)
-    return days.groupBy(*DAY).agg(F.max_by("hours", "batch").alias("hours")).select(*DAY, F.inline("hours"))
+    return newest(read_current(spark, target)).select(*DAY, F.inline("hours"))
 
 
 def stream_steps(spark: SparkSession, source: str, ranks: DataFrame, root: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Run the stream over everything available; return the hourly step table."""
     target = f"{root}/health_steps_hourly"
     stream = file_stream(spark, source, SCHEMAS["health_records"], max_files_per_trigger)
-    run_batches(stream, batch_handler(spark, ranks, f"{root}/raw", target),
+    run_batches(stream, batch_handler(spark, ranks, f"{root}/raw", target, merge_every),
                 f"{root}/_checkpoint").awaitTermination()
     return read_steps(spark, target)

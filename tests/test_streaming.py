@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from selftrace.jobs import health, spend, workouts
 from selftrace.jobs.common import read
+from selftrace.streaming.common import merge_batches, read_current, write_batch
 from selftrace.streaming.health_steps import stream_steps
 from selftrace.streaming.spend import stream_upsert
 from selftrace.streaming.workouts import stored_ledger, stream_ingest
@@ -34,12 +35,12 @@ def test_spend_stream_with_restart_and_replay(spark, sf_small, tmp_path):
     for e in exports[:half]:
         _land(rows.where(F.col("export_id") == e), str(source), f"export-{e:05d}")
     root = str(tmp_path / "state")
-    stream_upsert(spark, str(source), root, max_files_per_trigger=1)
+    stream_upsert(spark, str(source), root, max_files_per_trigger=1, merge_every=2)
     for e in exports[half:]:
         _land(rows.where(F.col("export_id") == e), str(source), f"export-{e:05d}")
     # An old export arriving again must change nothing.
     _land(rows.where(F.col("export_id") == exports[0]), str(source), "export-replayed")
-    got = stream_upsert(spark, str(source), root, max_files_per_trigger=1)
+    got = stream_upsert(spark, str(source), root, max_files_per_trigger=1, merge_every=2)
     want = spend.load(spark, sf_small)
     cols = want.columns
     assert _rows(got, cols) == _rows(want, cols)
@@ -53,9 +54,9 @@ def test_workout_stream_takes_each_id_once(spark, sf_small, tmp_path):
         _land(rows.where(F.col("_part") == part).drop("_part"), str(source), f"part-{part}")
     root = str(tmp_path / "state")
     ledger = read(spark, sf_small, "workout_ledger")
-    stream_ingest(spark, str(source), ledger, root, max_files_per_trigger=1)
+    stream_ingest(spark, str(source), ledger, root, max_files_per_trigger=1, merge_every=2)
     _land(rows.where(F.col("_part") == 2).drop("_part"), str(source), "part-2")
-    got = stream_ingest(spark, str(source), ledger, root, max_files_per_trigger=1)
+    got = stream_ingest(spark, str(source), ledger, root, max_files_per_trigger=1, merge_every=2)
     raw = read(spark, sf_small, "workouts")
     from selftrace.plans import workouts as plan
     want = plan.landed_rows(raw, plan.new_ids(raw, ledger)).select("id").distinct()
@@ -76,9 +77,9 @@ def test_steps_stream_equals_batch_table(spark, sf_small, tmp_path):
     ranks = read(spark, sf_small, "source_ranks")
     for part in range(2):
         _land(rows.where(F.col("_part") == part).drop("_part"), str(source), f"part-{part}")
-    stream_steps(spark, str(source), ranks, root, max_files_per_trigger=1)
+    stream_steps(spark, str(source), ranks, root, max_files_per_trigger=1, merge_every=2)
     _land(rows.where(F.col("_part") == 2).drop("_part"), str(source), "part-2")
-    got = stream_steps(spark, str(source), ranks, root, max_files_per_trigger=1)
+    got = stream_steps(spark, str(source), ranks, root, max_files_per_trigger=1, merge_every=2)
     want = health.steps_hourly(spark, sf_small)
     cols = ["person_id", "date", "hour", "step_count"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -115,3 +116,24 @@ def test_ingest_with_a_state_folder_takes_each_row_in_once(spark, sf_small, tmp_
     assert workouts.incremental_ingest(spark, sf_small, state).count() == 0
     archives = [d for _, dirs, _ in os.walk(os.path.join(state, "archive")) for d in dirs if d.startswith("snapshot=")]
     assert len(archives) == 1
+
+
+def test_merged_batches_are_read_no_more(spark, tmp_path):
+    path = str(tmp_path / "table")
+    newest = lambda rows: rows.groupBy("key").agg(F.max_by("value", "batch").alias("value"), F.max("batch").alias("batch"))
+    state = {}
+    for batch_id in range(8):
+        rows = {batch_id % 3: batch_id, 10 + batch_id: batch_id}
+        write_batch(spark.createDataFrame(list(rows.items()), "key int, value int"), path, batch_id)
+        for _ in range(2):  # a replay merges nothing anew
+            merge_batches(spark, path, batch_id, newest, every=3)
+        state |= rows
+        current = read_current(spark, path)
+        assert {r.key: r.value for r in newest(current).collect()} == state
+    assert {f.rsplit("/", 2)[1] for f in current.inputFiles()} == {"upto=5", "batch=6", "batch=7"}
+    # Without its end mark a merged folder does not count: the one before it and the batches do.
+    os.replace(f"{path}_merged/upto=5/_SUCCESS", tmp_path / "mark")
+    current = read_current(spark, path)
+    assert {r.key: r.value for r in newest(current).collect()} == state
+    assert "upto=2" in {f.rsplit("/", 2)[1] for f in current.inputFiles()}
+    assert {r.key: r.value for r in newest(read_current(spark, path, before=1)).collect()} == {0: 0, 10: 0}
