@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selftrace.jobs import health as health_jobs
-from selftrace.jobs.common import read
+from selftrace.jobs.common import read, run_concurrently
 from selftrace.jobs.video import merged_timeline as video_timeline
 from selftrace.plans import daily as daily_plan
 from selftrace.plans import health as health_plan
@@ -121,11 +121,15 @@ def table_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = materialize(spend_plan.clean_rows(read(spark, data_dir, "spending")))
     schema = clean.schema
     written = clean.count()
-    rows = []
-    for fmt in FORMATS:
+
+    def round_trip(fmt: str) -> tuple:
         path = f"{root}/spend_clean.{fmt}"
         write_table(clean, path, fmt)
-        back = read_written(spark, path, fmt, schema)
-        same = back.exceptAll(clean).isEmpty() and clean.exceptAll(back).isEmpty()
-        rows.append((fmt, written, back.count(), same))
+        # Equal rows of both sides cancel out, in one shuffle.
+        sides = clean.withColumn("_side", F.lit(1)).unionByName(read_written(spark, path, fmt, schema).withColumn("_side", F.lit(-1)))
+        per_row = sides.groupBy(*clean.columns).agg(F.sum("_side").alias("surplus"), F.count_if(F.col("_side") < 0).alias("n_read"))
+        n_read, n_differ = per_row.agg(F.coalesce(F.sum("n_read"), F.lit(0)), F.count_if(F.col("surplus") != 0)).first()
+        return (fmt, written, n_read, n_differ == 0)
+
+    rows = list(run_concurrently({fmt: lambda fmt=fmt: round_trip(fmt) for fmt in FORMATS}).values())
     return spark.createDataFrame(rows, "format string, rows_written bigint, rows_read bigint, round_trip boolean")

@@ -1,8 +1,8 @@
 """Spark session defaults and the shared working folder.
 
 Every job that cuts lineage or writes intermediate tables does so under the folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent (a laptop,
-a test) does :func:`work_dir` create a private folder and register it as the
+cluster names in ``spark.checkpoint.dir``.  Only on a single machine without that setting
+(a laptop, a test) does :func:`work_dir` create a private folder and register it as the
 checkpoint directory.
 """
 
@@ -48,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables; creates a private one only when unset.
+    """Shared folder for intermediate tables; where none is set, a private one on a single machine, an error on a cluster.
 
     A folder named only in the session's settings is registered with the Spark
     context, so ``checkpoint()`` writes there too.
@@ -60,6 +60,8 @@ def work_dir(spark: SparkSession) -> str:
     if found:
         spark.sparkContext.setCheckpointDir(found)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="selftrace-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
