@@ -1,12 +1,16 @@
 """Operators that compare documents, URLs or vectors with each other, against brute force on small made-up rows."""
 
 import random
+import time
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 
 from selftrace.llm import line_dedup, mixture, near_duplicates, url_rules, vector_search
 from selftrace.llm.components import connected_components
+from selftrace.session import work_dir
 
 
 def test_urls_take_the_longest_fitting_rule(spark):
@@ -72,6 +76,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_document_components_leave_only_the_result_on_disk(spark, tmp_path):
+    """Made-up texts, some of them near copies, so that every step has rows."""
+    texts = [" ".join(f"w{n}x{k}" for k in range(90)) for n in range(20)]
+    docs = [(i, text + end) for i, (text, end) in enumerate((t, e) for t in texts for e in ("", " and more", " or less"))]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    runs, local = Path(urlparse(work_dir(spark)).path, "runs"), spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = lambda: {p.name for p in runs.glob("*")}
+    shuffled = lambda: {p for name in local.getAllFiles().mkString("\n").split("\n") if (p := Path(name)).match("shuffle_*.data") and p.exists()}
+    known, before = folders(), shuffled()
+    found = near_duplicates.document_components(spark, str(tmp_path))
+    assert [name.rpartition("-")[0] for name in folders() - known] == ["near-components"]
+    time.sleep(2)  # Spark removes them in the background
+    # What is left are counts, a row for each task.
+    assert all(p.stat().st_size < 500 for p in shuffled() - before)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 3 * 3 for i in range(60)}
+
+
 def test_repeated_passages_go_and_the_first_copy_stays(spark):
     line = lambda tag, n: " ".join(f"{tag}{i}" for i in range(n))
     passage = line("p", 60)
