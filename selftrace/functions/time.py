@@ -37,6 +37,9 @@ def _col(c) -> Column:
 _ISO_STAMPED = (r"^\d{4}-\d{1,2}-\d{1,2}(T\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?| \d{1,2}:\d{1,2}:\d{1,2})"
                 r" [+-]\d{2}:\d{2}$")
 
+# The layouts of machine-written texts, zone included, which Spark's cast reads as they stand.
+_PLAIN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2} ?([+-]\d{2}:?\d{2}|Z)\z"
+
 # Wall-clock text, then an optional trailing zone token.
 _ZONE_SPLIT = r"^(.*?)\s*(Z|GMT|UTC|BST|[+-]\d{2}:?\d{2})?$"
 
@@ -58,14 +61,17 @@ def parse_timestamp(c) -> Column:
     A trailing ``Z``/``GMT``/``UTC`` means +00:00, ``BST`` +01:00, ``+hhmm`` or
     ``+hh:mm`` that offset (minutes honoured); no token means UTC.  U+202F counts
     as a space.  Texts that fit no layout give NULL.  The normalised text is bound
-    once (through a one-element array) so the layouts do not each re-derive it.
+    once (through a one-element array) so the layouts do not each re-derive it; most
+    texts are plain enough to need neither.
     """
+    text = _col(c)
     def try_layouts(stamped: Column) -> Column:
         iso = F.when(stamped.rlike(_ISO_STAMPED), stamped.try_cast("timestamp"))
         return F.coalesce(iso, *[F.try_to_timestamp(stamped, F.lit(f"{layout} XXX")) for layout in TIMESTAMP_LAYOUTS])
 
-    parsed = F.element_at(F.transform(F.array(_stamped_text(c)), try_layouts), 1)
-    return F.date_trunc("second", parsed)
+    plain = F.when(text.rlike(_PLAIN), text.try_cast("timestamp"))
+    parsed = F.element_at(F.transform(F.array(_stamped_text(text)), try_layouts), 1)
+    return F.date_trunc("second", F.coalesce(plain, parsed))
 
 
 # Date, 24-hour time and a numeric offset: the health export layout (``yyyy-MM-dd HH:mm:ss

@@ -3,15 +3,19 @@
 import datetime
 import itertools
 import random
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from selftrace.functions.text import clean_column_name
+from selftrace.functions.time import parse_timestamp
 from selftrace.jobs import quality
 from selftrace.plans import quality_sql
 from selftrace.plans.daily import MEASURES, correlations
+from selftrace.session import materialize
 from tests.oracle import assert_same_rows
 
 
@@ -128,3 +132,18 @@ def test_mood_context_equals_a_plain_search(spark, request, which):
         assert (r.hours_awake, r.total_sleep) == ((pytest.approx((m.date_time - night.awake_time).total_seconds() / 3600), night.total_sleep) if night else (None, None))
         assert r.steps == (pytest.approx(sum(s.value for s in walked)) if walked else None)
         assert (r.workouts, r.videos) == (len(near(starts, "start_date")), len(near(videos, "published_at")))
+
+
+def test_plain_timestamps_are_read_about_as_fast_as_by_a_cast(spark):
+    """Made-up texts of the health export layout; the layouts are for those that Spark's cast cannot read."""
+    texts = materialize(spark.range(400_000).select(F.date_format(F.timestamp_seconds(F.col("id") * 61), "yyyy-MM-dd HH:mm:ss +0100").alias("text")))
+
+    def seconds(read) -> float:
+        def once():
+            began = time.perf_counter()
+            texts.select(read).write.format("noop").mode("overwrite").save()
+            return time.perf_counter() - began
+        return min(once() for _ in range(3))
+
+    assert seconds(parse_timestamp("text")) < 0.5 + 5 * seconds(F.col("text").try_cast("timestamp"))
+    assert texts.where(~parse_timestamp("text").eqNullSafe(F.col("text").try_cast("timestamp"))).isEmpty()
