@@ -21,14 +21,14 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts out passages that an earlier document has.
 
-    Near copies go first, while they are whole: of a copy with a few altered lines the cut
-    would leave just these, which resemble no document any more.
+    Near copies of a document that keeps its text stay whole for the next stage: of a copy
+    with a few altered lines the cut would leave just these, which resemble no document any more.
     """
-    return line_dedup.new_text_only(staged(near_duplicates.one_of_each(docs), "corpus-whole-texts"))
+    return line_dedup.new_text_only(docs, near_duplicates.near_copies(docs))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group that the cuts have made near duplicates."""
+    """Keeps one document of each group of near duplicates."""
     return near_duplicates.one_of_each(docs)
 
 
