@@ -76,6 +76,7 @@ def parse_timestamp(c) -> Column:
 
 # Date, 24-hour time and a numeric offset: the health export layout (``yyyy-MM-dd HH:mm:ss
 # +hhmm``), unpadded fields and ``+hh:mm`` included.
+_PLAIN_OFFSET = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 _OFFSET_LAYOUT = r"^\s*\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\s*[+-]\d{2}:?\d{2}\s*$"
 
 
@@ -87,20 +88,24 @@ def parse_offset_timestamp(c) -> Column:
     NULL, as does text without the layout.
     """
     text = _col(c)
-    return F.when(text.rlike(_OFFSET_LAYOUT), F.trim(text).try_cast("timestamp"))
+    plain = F.when(text.rlike(_PLAIN_OFFSET), text.try_cast("timestamp"))
+    return plain.when(text.rlike(_OFFSET_LAYOUT), F.trim(text).try_cast("timestamp"))
 
 
 def wall_clock_date(c) -> Column:
     """Calendar date of a ``yyyy-MM-dd ...`` text as written, ignoring its offset."""
     text = _col(c)
-    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}(\s|$)"),
-                  F.regexp_extract(text, r"^\s*(\S+)", 1).try_cast("date"))
+    padded = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} "), F.substring(text, 1, 10).try_cast("date"))
+    return padded.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}(\s|$)"),
+                       F.regexp_extract(text, r"^\s*(\S+)", 1).try_cast("date"))
 
 
 def wall_clock_hour(c) -> Column:
     """Hour of a ``yyyy-MM-dd HH:mm:ss ...`` text as written, ignoring its offset."""
-    hour = F.regexp_extract(_col(c), r"^\s*\S+\s+(\d{1,2}):", 1)
-    return F.when(hour != "", hour.cast("int"))
+    text = _col(c)
+    hour = F.regexp_extract(text, r"^\s*\S+\s+(\d{1,2}):", 1)
+    padded = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:"), F.substring(text, 12, 2).cast("int"))
+    return padded.when(hour != "", hour.cast("int"))
 
 
 def local_date_hour(created, start) -> tuple[Column, Column]:

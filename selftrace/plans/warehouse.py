@@ -12,7 +12,7 @@ from selftrace.functions.text import strip_whitespace
 from selftrace.functions.time import parse_offset_timestamp, parse_timestamp, wall_clock_date
 from selftrace.operators.cleaning import split_vertical
 from selftrace.plans import health, journal, spend, video, workouts
-from selftrace.session import materialize
+from selftrace.session import materialize, run_concurrently
 
 #: Reads a landed source by its name.
 Reader = Callable[[str], DataFrame]
@@ -22,14 +22,19 @@ def output_tables(read: Reader) -> dict[str, DataFrame]:
     """The fifteen output tables, each as its own job defines it.
 
     What several tables share (metric facts, journal entries, wide workouts, clean video
-    rows) is computed once and checkpointed.
+    rows) is computed once and checkpointed, side by side: most sources have too few files
+    to keep a cluster busy alone.
     """
-    facts = materialize(health.health_facts(read("health_records"), read("source_ranks")))
-    entries = materialize(journal.entries(read("journal_entries")))
-    wide = materialize(workouts.wide_table(read("workouts")))
-    history = materialize(video.history_clean(read("watch_history")))
-    likes = materialize(video.likes_clean(read("video_likes")))
-    subscriptions = materialize(video.subscriptions_clean(read("video_subscriptions")))
+    shared = {
+        "facts": health.health_facts(read("health_records"), read("source_ranks")),
+        "entries": journal.entries(read("journal_entries")),
+        "wide": workouts.wide_table(read("workouts")),
+        "history": video.history_clean(read("watch_history")),
+        "likes": video.likes_clean(read("video_likes")),
+        "subscriptions": video.subscriptions_clean(read("video_subscriptions")),
+    }
+    done = run_concurrently({name: lambda rows=rows: materialize(rows) for name, rows in shared.items()})
+    facts, entries, wide, history, likes, subscriptions = (done[name] for name in shared)
     return {
         **health.health_tables(facts, read("activity_summaries")),
         "journal_tables": journal.mood_table(entries),

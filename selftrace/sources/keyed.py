@@ -77,11 +77,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> Changes:
         """Make the table hold exactly ``rows``; keys that they lack go."""
-        fresh = materialize(self._tagged(rows))
+        fresh = self._tagged(rows)
         if self.exists:
-            return self._apply(fresh, self._stored())
+            return self._apply(materialize(fresh), self._stored())
         self._write(fresh, {0})  # an empty table keeps its columns, too
-        n = fresh.count()
+        n = self._stored().count()
         return Changes(n, 0, 0, n)
 
     def upsert(self, batch: DataFrame, order: list[str] | None = None) -> Changes:

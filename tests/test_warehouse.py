@@ -1,6 +1,8 @@
 """All output tables together: keyed tables, the recurring refresh, the typed load."""
 
 import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -40,6 +42,14 @@ def test_keyed_table_writes_only_what_differs(spark, tmp_path):
     assert KeyedTable(spark, str(tmp_path), ["id"]).replace(frame(first)) == Changes(201, 0, 0, 201)
 
 
+def test_a_new_table_is_written_once(spark, tmp_path):
+    """Without a second copy of its rows in the checkpoint folder; made-up rows."""
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*"))
+    assert KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(50)) == Changes(50, 0, 0, 50)
+    assert set(folder.glob("rdd-*")) == before
+
+
 def test_parents_load_first():
     order = load_order(WAREHOUSE)
     assert sorted(order) == sorted(WAREHOUSE) and len(order) == 15
