@@ -76,6 +76,44 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def altered_copies(draw, copies, edits):
+    """A made-up text and copies of it with ``edits`` words altered in each, far from each other."""
+    words = [f"w{k}" for k in range(150)]
+    texts = [list(words) for _ in range(copies + 1)]
+    for text in texts[1:]:
+        for at in draw.sample(range(5, 145, 7), edits):
+            text[at] = f"x{draw.randrange(10 ** 9)}"
+    return [" ".join(text) for text in texts]
+
+
+def test_copies_are_compared_with_the_text_in_their_middle(spark, monkeypatch):
+    """Each copy links with the unaltered text only; that is found without comparing all with all."""
+    draw, compared, verified = random.Random(5), [], near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    docs = spark.createDataFrame(list(enumerate(altered_copies(draw, 120, 3))), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(docs).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 121
+    assert compared[-1] == 0 and sum(compared) < 2 * 121
+
+
+def test_texts_that_share_many_keys_meet_once(spark):
+    """Copies with two altered words all link with each other; crowded keys lose none of these links."""
+    rows = []
+    for text in altered_copies(random.Random(6), 20, 2):
+        shingles = near_duplicates.shingle_set(text)
+        keys = near_duplicates.join_keys(shingles).view(np.int64).tolist()
+        rows.append((near_duplicates.set_key(shingles), len(shingles), keys, near_duplicates.parity_sketch(shingles).tolist()))
+    nodes = spark.createDataFrame(rows, "node long, n_shingles long, keys array<long>, sketch array<long>")
+    by_id = sorted(row[0] for row in rows)
+    every = [(a, b) for a in by_id for b in by_id if a < b]
+    open_nodes = nodes.selectExpr("node", "node AS component", "n_shingles", "sketch", "keys AS among", "CAST(array() AS array<long>) AS crowded")
+    assert sorted(map(tuple, near_duplicates.meeting(open_nodes, nodes).collect())) == every
+    crowded = open_nodes.selectExpr(
+        "node", "component", "n_shingles", "sketch", "filter(among, k -> k % 2 = 0) AS among", "filter(among, k -> k % 2 <> 0) AS crowded"
+    )
+    assert {tuple(pair) for pair in near_duplicates.meeting(crowded, nodes).collect()} == set(every)
+
+
 def test_document_components_leave_only_the_result_on_disk(spark, tmp_path):
     """Made-up texts, some of them near copies, so that every step has rows."""
     texts = [" ".join(f"w{n}x{k}" for k in range(90)) for n in range(20)]
