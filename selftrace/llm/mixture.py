@@ -88,21 +88,22 @@ def _per(column: str):
 def rake(cells: DataFrame, targets: DataFrame) -> DataFrame:
     """``cells`` (source, lang, topic, tokens) with ``weight``: token shares that meet the targets."""
     everything = cells.agg(F.sum("tokens")).first()[0] or 1
-    fitted = staged(cells.withColumn("weight", F.col("tokens") / everything), "mixture-fit")
+    fitted = cells.withColumn("weight", F.col("tokens") / everything)
+    for name in DIMENSIONS:
+        wanted = targets.where(F.col("dimension") == name).select(F.col("value").alias(name), F.col("share").alias(f"{name}_share"))
+        fitted = fitted.join(wanted, name, "left").fillna(0.0, [f"{name}_share"])
+    fitted = staged(fitted, "mixture-fit")
     for _ in range(MAX_SWEEPS):
+        # Sums over windows: joined sums would read the cells twice for each dimension, eight times in all.
         for name in DIMENSIONS:
-            sums = fitted.groupBy(name).agg(F.sum("weight").alias("present"))
-            wanted = targets.where(F.col("dimension") == name).select(F.col("value").alias(name), "share")
-            factor = F.when(F.col("present") > 0, F.coalesce("share", F.lit(0.0)) / F.col("present")).otherwise(1.0)
-            factors = sums.join(wanted, name, "left").select(name, factor.alias("factor"))
-            fitted = fitted.join(factors, name).withColumn("weight", F.col("weight") * F.col("factor"))
-            fitted = fitted.withColumnRenamed("factor", f"{name}_factor")
+            fitted = fitted.withColumn("present", F.sum("weight").over(_per(name)))
+            factor = F.when(F.col("present") > 0, F.col(f"{name}_share") / F.col("present")).otherwise(1.0)
+            fitted = fitted.withColumn(f"{name}_factor", factor).withColumn("weight", F.col("weight") * F.col(f"{name}_factor"))
         fitted = staged(fitted, "mixture-fit")
         change = fitted.agg(*[F.max(F.when(F.col("weight") > 0, F.abs(F.col(f"{d}_factor") - 1))) for d in DIMENSIONS]).first()
-        fitted = fitted.select(*DIMENSIONS, "tokens", "weight")
         if max([x or 0.0 for x in change]) < TOLERANCE:
             break
-    return fitted
+    return fitted.select(*DIMENSIONS, "tokens", "weight")
 
 
 def keep_probabilities(placed: DataFrame, targets: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 
-from selftrace.llm import line_dedup, mixture, near_duplicates, url_rules, vector_search
+from selftrace.llm import components, line_dedup, mixture, near_duplicates, url_rules, vector_search
 from selftrace.llm.components import connected_components
 from selftrace.session import work_dir
 
@@ -47,6 +47,27 @@ def test_components_are_named_by_their_smallest_node(spark):
     assert found == {x: root(x) for link in links if link[0] != link[1] for x in link}
 
 
+def test_components_grow_by_the_new_links_alone(spark, monkeypatch):
+    """The links of a known component are not followed again, and only the result stays on disk."""
+    draw, written, staged = random.Random(4), [], components.staged
+    monkeypatch.setattr(components, "staged", lambda df, name: written.append(staged(df, name)) or written[-1])
+    runs = Path(urlparse(work_dir(spark)).path, "runs")
+    table = lambda links: spark.createDataFrame(links, "a long, b long")
+    old = [(k, k + 1) for k in range(0, 400) if k % 20 < 18] + [(draw.randrange(1000, 1300), draw.randrange(1000, 1300)) for _ in range(150)]
+    new = [(5, 25), (47, 1001), (2000, 2001), (2001, 399), (3000, 3000), (3, 7)]
+    rows = lambda found: sorted(map(tuple, found.collect()))
+    folders = {p.name for p in runs.glob("*")}
+    known = connected_components(table(old))
+    assert [p.name.rpartition("-")[0] for p in runs.glob("*") if p.name not in folders] == ["components"]
+    assert rows(connected_components(table([]), known)) == rows(known)
+    # Stars are seen as such at once: their links and the smallest neighbour of each node are all that is written.
+    written.clear()
+    stars = connected_components(table([(1, k) for k in range(2, 9)]))
+    assert len(written) == 2 and rows(stars) == [(k, 1) for k in range(1, 9)]
+    both = connected_components(table(new), known)
+    assert rows(both) == rows(connected_components(table(old + new[:4] + new[5:])))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(3)
     texts = []
@@ -202,6 +223,16 @@ def test_raking_meets_all_targets(spark):
             assert abs(sum(r.weight for r in fitted if r[name] == value) - share) < 0.002
 
 
+def test_each_sweep_of_the_fitting_reads_the_cells_once(spark, monkeypatch):
+    read, staged = [], mixture.staged
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(mixture, "staged", lambda df, name: read.append(plan(df).count("parquet")) or staged(df, name))
+    cells = [(s, l, t, 10 + 7 * k) for k, (s, l, t) in enumerate((s, l, t) for s in "ab" for l in "xy" for t in "mn")]
+    targets = spark.createDataFrame([(d, v, 0.5) for d, of in zip(mixture.DIMENSIONS, ("ab", "xy", "mn")) for v in of], "dimension string, value string, share double")
+    assert mixture.rake(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long"), targets).count() == 8
+    assert len(read) > 1 and set(read[1:]) == {1}
+
+
 def test_mixing_handles_nulls_and_keeps_columns(spark):
     docs = spark.createDataFrame([(1, "some longer words here", None, "s", 1), (None, None, "en", None, 2)], "doc_id long, text string, lang string, source string, topic int")
     assert mixture.mixed(docs).columns == docs.columns
